@@ -1,0 +1,38 @@
+"""Join helpers that broadcast a side only after checking its size.
+
+Key sets such as "completed (dir, stem) pairs" or "paths in the ledger" grow
+with the corpus, so they cannot be broadcast blindly.  ``join_keys`` counts
+the key side first (a cheap job over a few narrow columns) and broadcasts it
+only under a row limit; above the limit it falls back to a shuffled join,
+which adaptive execution can still split when one key is hot.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a key side that may be broadcast: a few hundred MB at most for
+# narrow key columns.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def fits_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``row_limit`` rows; stops counting just above it."""
+    return df.limit(row_limit + 1).count() <= row_limit
+
+
+def join_keys(
+    big: DataFrame,
+    keys: DataFrame,
+    on: list[str] | str,
+    how: str,
+    row_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``big`` with a key side, broadcasting the key side only when it is small.
+
+    ``how`` is any join type whose right side may be broadcast (inner, left,
+    left_semi, left_anti).
+    """
+    side = F.broadcast(keys) if fits_broadcast(keys, row_limit) else keys
+    return big.join(side, on, how)
