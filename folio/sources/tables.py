@@ -44,3 +44,14 @@ class Tables:
 
     def path(self, name: str) -> str:
         return table_path(self.folder, name)
+
+
+def read_table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One raw table of ``folder`` as a stream of arriving files.
+
+    The file stream source needs a folder or a glob; the bracket glob matches
+    the table's own file or folder name exactly and nothing beside it.  The
+    schema is taken from the table as it stands, since streams do not infer it.
+    """
+    schema = read_table(spark, folder, name).schema
+    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{name}[.]parquet")
