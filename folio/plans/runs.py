@@ -71,7 +71,7 @@ class CollectOutputs:
     store: str
 
 
-def get_run(ledger_lines: DataFrame, polls: DataFrame, store: str, ledger_out: str) -> CollectOutputs:
+def get_run(ledger_lines: DataFrame, polls: DataFrame, store: str, ledger_out: str, replace_ledger: bool = False) -> CollectOutputs:
     """Collect mode: reconcile, store finished results, then write the new ledger.
 
     ``store`` is the result store (appended to, never overwritten) and
@@ -88,10 +88,21 @@ def get_run(ledger_lines: DataFrame, polls: DataFrame, store: str, ledger_out: s
 
     finished = writers.finished_results(reconciled, polls)
     writers.write_results(finished, store)
-    writers.write_ledger(reconciled.filter(~F.col("finished")), ledger_out)
+    writers.write_ledger(reconciled.filter(~F.col("finished")), ledger_out, replace=replace_ledger)
     return CollectOutputs(get_run_rows(reconciled), jobs.pending_summary(reconciled), ledger_out, store)
 
 
+def resume_collection(ledger_lines: DataFrame, polls: DataFrame, store: str, ledger_out: str) -> CollectOutputs:
+    """Restart a collection that stopped part-way, ending as if it had run once.
+
+    Results the stopped run already stored are found in the store and not
+    written again; a ledger snapshot it may have started is replaced whole,
+    and only after all results are stored.  Restarting any number of times
+    gives the same store and ledger.
+    """
+    return get_run(ledger_lines, polls, store, ledger_out, replace_ledger=True)
+
+
 def get_run_rows(reconciled: DataFrame) -> DataFrame:
     """Jobs of a collection with their stored result path (null while pending)."""
     path = writers.result_path_for(F.col("path"), F.col("job_id"), F.col("state"))

@@ -183,13 +183,15 @@ def read_csv_export(spark: SparkSession, out: str) -> DataFrame:
 # --- ledger snapshots --------------------------------------------------------------
 
 
-def write_ledger(pending: DataFrame, out: str) -> DataFrame:
+def write_ledger(pending: DataFrame, out: str, replace: bool = False) -> DataFrame:
     """Write a ledger snapshot of ``<job_id> <path>`` lines to a new folder.
 
     The snapshot is written even when no job is pending; the folder read from
-    is never the folder written to.
+    is never the folder written to.  ``replace`` overwrites a snapshot an
+    interrupted run left at ``out``.
     """
-    pending.select(F.concat_ws(" ", "job_id", "path").alias("value")).write.mode("errorifexists").text(out)
+    mode = "overwrite" if replace else "errorifexists"
+    pending.select(F.concat_ws(" ", "job_id", "path").alias("value")).write.mode(mode).text(out)
     return pending.select("job_id", "path")
 
 
