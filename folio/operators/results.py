@@ -38,23 +38,32 @@ def parse_results(result_files: DataFrame, carry: tuple[str, ...] = ()) -> DataF
     Columns: result_path, origin_document_name, pages_processed, records,
     parse_error, then the input columns named in ``carry``.
     """
+    # Each parse stage is produced by a one-row generator.  Filters written
+    # downstream (on parse_error, or inferred from exploding the records) can
+    # then not be pushed beneath the parse and repeat it once per reference.
     top = parse_top_level("body")
-    staged = result_files.select("result_path", top.alias("top"), *carry)
+    staged = result_files.select("result_path", *carry, F.explode(F.array(top)).alias("top"))
     ok = is_json_object(F.col("top"))
     response_text = F.col("top.response")
     has_response = ok & F.coalesce(response_text.startswith("{"), F.lit(False))
     response = F.when(has_response, F.from_json(response_text, RESPONSE_SCHEMA))
-    elements = response["result"]["RESULT"]
+    parsed = staged.select(
+        "result_path",
+        *carry,
+        F.when(~ok, F.lit("invalid_json")).when(~has_response, F.lit("no_response")).alias("parse_error"),
+        F.explode(F.array(response)).alias("response"),
+    )
+    elements = F.col("response.result.RESULT")
     records = F.transform(
         F.filter(elements, lambda e: e.startswith("{")),
         lambda e: F.from_json(e, RECORD),
     )
-    return staged.select(
+    return parsed.select(
         "result_path",
-        name_of(response["processedDocument"]["name"]).alias("origin_document_name"),
-        response["result"]["METADATA"]["pagesProcessed"].alias("pages_processed"),
-        records.alias("records"),
-        F.when(~ok, F.lit("invalid_json")).when(~has_response, F.lit("no_response")).alias("parse_error"),
+        name_of(F.col("response.processedDocument.name")).alias("origin_document_name"),
+        F.col("response.result.METADATA.pagesProcessed").alias("pages_processed"),
+        F.explode(F.array(records)).alias("records"),
+        "parse_error",
         *carry,
     )
 

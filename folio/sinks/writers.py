@@ -120,6 +120,16 @@ def csv_rows(ranked: DataFrame, extra_cols: list[str] | None = None) -> DataFram
     )
 
 
+def _output_partitions(df: DataFrame) -> int:
+    """Partitions for a file-per-key write: at least the session's shuffle width.
+
+    A fixed count keeps adaptive execution from coalescing the write into a
+    few tasks, each then writing thousands of small files one after another.
+    """
+    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions") or "200"
+    return max(int(conf), df.sparkSession.sparkContext.defaultParallelism)
+
+
 def _file_columns(rows: DataFrame) -> list[str]:
     return [c for c in rows.columns if c not in ("result_path", "position")]
 
@@ -133,7 +143,7 @@ def write_document_csv(rows: DataFrame, out: str) -> DataFrame:
     keyed = rows.withColumn("result", F.sha2("result_path", 256))
     keyed.select("result", "result_path").distinct().write.mode("overwrite").parquet(f"{out}/manifest")
     (
-        keyed.repartition("result")
+        keyed.repartition(_output_partitions(keyed), "result")
         .sortWithinPartitions("result", "position")
         .select("result", *_file_columns(rows))
         .write.mode("overwrite")
@@ -155,13 +165,13 @@ def pid_rows(document_rows: DataFrame) -> DataFrame:
 def write_pid_csv(rows: DataFrame, out: str) -> DataFrame:
     """Write one CSV per (result, pid), keeping the pid column in the file.
 
-    The pid folder is ``pid=p<hex of the pid text>``, so "", "7" and "a/b" each
-    get their own folder without changing the layout.
+    The encounter folder is ``encounter=p<hex of the pid text>``, so "", "7"
+    and "a/b" each get their own folder without changing the layout.
     """
     keyed = rows.withColumn("result", F.sha2("result_path", 256)).withColumn("encounter", F.concat(F.lit("p"), F.hex("pid")))
     keyed.select("result", "encounter", "result_path", "pid").distinct().write.mode("overwrite").parquet(f"{out}/manifest")
     (
-        keyed.repartition("result", "encounter")
+        keyed.repartition(_output_partitions(keyed), "result", "encounter")
         .sortWithinPartitions("result", "encounter", "position")
         .select("result", "encounter", *_file_columns(rows))
         .write.mode("overwrite")
