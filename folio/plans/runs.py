@@ -172,16 +172,14 @@ def convert_results(result_files: DataFrame, root: str, out: str, split_pid: boo
     malformed = parsed.filter(F.col("parse_error").isNotNull()).select("result_path", "parse_error", "chars")
     malformed.write.mode("errorifexists").parquet(f"{out}/malformed")
     extractions = results.flatten_extractions(parsed)
-    rows = writers.csv_rows(results.sort_extractions(extractions), extra_cols)
-    writers.write_document_csv(rows, f"{out}/documents")
+    rows = writers.write_document_csv(writers.csv_rows(results.sort_extractions(extractions), extra_cols), f"{out}/documents")
     missing = audits.missing_pages(parsed)
     missing.write.mode("errorifexists").parquet(f"{out}/pages_without_predictions")
     no_pid = audits.pages_without_pid(extractions)
     no_pid.write.mode("errorifexists").parquet(f"{out}/pages_without_pid")
     split = None
     if split_pid:
-        split = writers.pid_rows(rows)
-        writers.write_pid_csv(split, f"{out}/encounters")
+        split = writers.write_pid_csv(writers.pid_rows(rows), f"{out}/encounters")
         audits.pages_by_pid(extractions).write.mode("errorifexists").parquet(f"{out}/pages_by_pid")
     return ConvertOutputs(rows, split, spark.read.parquet(f"{out}/pages_without_predictions"), spark.read.parquet(f"{out}/pages_without_pid"), spark.read.parquet(f"{out}/malformed"))
 

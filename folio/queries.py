@@ -480,29 +480,7 @@ def write_document_csv(spark: SparkSession, folder: str) -> DataFrame:
     from folio.sinks import writers
 
     out = work_folder(spark, "document_csv")
-    writers.write_document_csv(_csv_rows(Tables(spark, folder)), out)
-    return _csv_read_back(spark, out)
-
-
-def _csv_read_back(spark: SparkSession, out: str) -> DataFrame:
-    """Rows of a CSV export as typed columns, positions rebuilt from file order."""
-    from pyspark.sql import Window
-
-    from folio.sinks import writers
-
-    data = writers.read_csv_export(spark, out).withColumn("_seq", F.monotonically_increasing_id())
-    key = ["result_path", "pid"] if "encounter" in data.columns else ["result_path"]
-    w = Window.partitionBy(*[c if c != "pid" else "encounter" for c in key]).orderBy("_seq")
-    return data.select(
-        "result_path",
-        (F.row_number().over(w) - 1).cast("int").alias("position"),
-        F.col("OriginDocumentPage").cast("int").alias("OriginDocumentPage"),
-        "label",
-        F.col("confidence").cast("double").alias("confidence"),
-        "pid",
-        "value",
-        "OriginDocumentName",
-    )
+    return writers.write_document_csv(_csv_rows(Tables(spark, folder)), out)
 
 
 def write_pid_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -511,9 +489,7 @@ def write_pid_csv(spark: SparkSession, folder: str) -> DataFrame:
     from folio.sinks import writers
 
     out = work_folder(spark, "pid_csv")
-    rows = writers.pid_rows(_csv_rows(Tables(spark, folder)))
-    writers.write_pid_csv(rows, out)
-    return rows
+    return writers.write_pid_csv(writers.pid_rows(_csv_rows(Tables(spark, folder))), out)
 
 
 def write_ledger(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,9 @@ Outputs are Spark datasets under an output root, not files beside the inputs:
   ``modified_at``, ``body``), partitioned by ``state``, so they read back
   through ``read_results`` and ``index_results`` unchanged;
 * CSV exports: one folder per result (``result=<sha-256 of result_path>``)
-  holding exactly one CSV, plus a ``manifest`` table mapping keys to paths;
-  the key is a digest because result paths are longer than a folder name may be;
+  holding exactly one CSV, plus a ``rows`` table that maps keys to paths and
+  holds the exported rows; the key is a digest because result paths are
+  longer than a folder name may be;
 * ledger snapshots: text files of ``<job_id> <path>`` lines in a new folder;
 * bundles: Parquet of document bytes with their result JSON.
 """
@@ -134,24 +135,42 @@ def _file_columns(rows: DataFrame) -> list[str]:
     return [c for c in rows.columns if c not in ("result_path", "position")]
 
 
-def write_document_csv(rows: DataFrame, out: str) -> DataFrame:
-    """Write one CSV per result file, rows in position order, null-pid rows kept.
+def _stage_rows(rows: DataFrame, out: str, keys: dict) -> DataFrame:
+    """Write the rows once as a Parquet table keyed for the CSV folders, and read it back.
 
-    Rows are hash-partitioned by result so each result lands in one task and
-    one file; the sort inside the partition gives the file its order.
+    The table is the export's manifest (folder keys next to result paths) and
+    the source of the CSV files, so the sorted rows are computed once and the
+    returned DataFrame does not recompute them.
     """
-    keyed = rows.withColumn("result", F.sha2("result_path", 256))
-    keyed.select("result", "result_path").distinct().write.mode("overwrite").parquet(f"{out}/manifest")
+    keyed = rows
+    for name, expr in keys.items():
+        keyed = keyed.withColumn(name, expr)
+    keyed.write.mode("overwrite").parquet(f"{out}/rows")
+    return rows.sparkSession.read.parquet(f"{out}/rows")
+
+
+def _write_csv_files(table: DataFrame, out: str, keys: list[str], file_columns: list[str]) -> None:
     (
-        keyed.repartition(_output_partitions(keyed), "result")
-        .sortWithinPartitions("result", "position")
-        .select("result", *_file_columns(rows))
+        table.repartition(_output_partitions(table), *keys)
+        .sortWithinPartitions(*keys, "position")
+        .select(*keys, *file_columns)
         .write.mode("overwrite")
         .options(**CSV_OPTIONS)
-        .partitionBy("result")
+        .partitionBy(*keys)
         .csv(f"{out}/csv")
     )
-    return rows
+
+
+def write_document_csv(rows: DataFrame, out: str) -> DataFrame:
+    """Write one CSV per result file, rows in position order, null-pid rows kept.
+
+    Rows are hash-partitioned by result so each result lands in one task and
+    one file; the sort inside the partition gives the file its order.
+    Returns the rows as stored in the export's row table.
+    """
+    table = _stage_rows(rows, out, {"result": F.sha2("result_path", 256)})
+    _write_csv_files(table, out, ["result"], _file_columns(rows))
+    return table.select(*rows.columns)
 
 
 def pid_rows(document_rows: DataFrame) -> DataFrame:
@@ -167,26 +186,19 @@ def write_pid_csv(rows: DataFrame, out: str) -> DataFrame:
 
     The encounter folder is ``encounter=p<hex of the pid text>``, so "", "7"
     and "a/b" each get their own folder without changing the layout.
+    Returns the rows as stored in the export's row table.
     """
-    keyed = rows.withColumn("result", F.sha2("result_path", 256)).withColumn("encounter", F.concat(F.lit("p"), F.hex("pid")))
-    keyed.select("result", "encounter", "result_path", "pid").distinct().write.mode("overwrite").parquet(f"{out}/manifest")
-    (
-        keyed.repartition(_output_partitions(keyed), "result", "encounter")
-        .sortWithinPartitions("result", "encounter", "position")
-        .select("result", "encounter", *_file_columns(rows))
-        .write.mode("overwrite")
-        .options(**CSV_OPTIONS)
-        .partitionBy("result", "encounter")
-        .csv(f"{out}/csv")
-    )
-    return rows
+    keys = {"result": F.sha2("result_path", 256), "encounter": F.concat(F.lit("p"), F.hex("pid"))}
+    table = _stage_rows(rows, out, keys)
+    _write_csv_files(table, out, ["result", "encounter"], _file_columns(rows))
+    return table.select(*rows.columns)
 
 
 def read_csv_export(spark: SparkSession, out: str) -> DataFrame:
     """Read a CSV export back as text columns, with the result path from the manifest."""
     data = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(f"{out}/csv")
-    manifest = spark.read.parquet(f"{out}/manifest")
-    keys = [c for c in ("result", "encounter") if c in data.columns and c in manifest.columns]
+    keys = [c for c in ("result", "encounter") if c in data.columns]
+    manifest = spark.read.parquet(f"{out}/rows").select(*keys, "result_path").distinct()
     return data.join(manifest, keys)
 
 

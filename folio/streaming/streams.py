@@ -156,7 +156,11 @@ def stream_state_counts(
 
 
 def convert_batch(batch: DataFrame, out: str, batch_id: int, extra_cols: list[str] | None = None) -> None:
-    """Convert one micro-batch of result files: rows table, per-result CSV, quarantine list."""
+    """Convert one micro-batch of result files: per-result CSV with its row table, quarantine list.
+
+    Everything goes to folders named after the batch id and is overwritten, so
+    a batch replayed after a failure replaces its own output.
+    """
     tag = f"batch={batch_id}"
     sized = batch.select("result_path", "body", F.char_length("body").cast("bigint").alias("chars"))
     parsed_path = f"{out}/parsed/{tag}"
@@ -166,8 +170,7 @@ def convert_batch(batch: DataFrame, out: str, batch_id: int, extra_cols: list[st
         f"{out}/malformed/{tag}"
     )
     rows = writers.csv_rows(results.sort_extractions(results.flatten_extractions(parsed)), extra_cols)
-    rows.write.mode("overwrite").parquet(f"{out}/rows/{tag}")
-    writers.write_document_csv(batch.sparkSession.read.parquet(f"{out}/rows/{tag}"), f"{out}/documents/{tag}")
+    writers.write_document_csv(rows, f"{out}/documents/{tag}")
 
 
 def stream_results_to_csv(
@@ -185,4 +188,5 @@ def stream_results_to_csv(
         .foreachBatch(lambda batch, batch_id: convert_batch(batch, out, batch_id, extra_cols))
     )
     _run(writer, trigger, timeout_s)
-    return results_stream.sparkSession.read.parquet(f"{out}/rows").drop("batch")
+    columns = ["result_path", "position", "OriginDocumentPage", "label", "confidence", "pid", "value", "OriginDocumentName"]
+    return results_stream.sparkSession.read.parquet(f"{out}/documents/batch=*/rows").select(*columns)
