@@ -61,3 +61,28 @@ def as_double(text: Column) -> Column:
     t = F.trim(text)
     value = F.when(t.rlike(NUMBER_TEXT), t.try_cast("double"))
     return F.nanvl(value, F.lit(None).cast("double"))
+
+
+# Java prints doubles below 1e-3 in E-notation ("9.0E-4") where the JSON text
+# and most producers write "0.0009".  Nested arrays and objects re-serialised by
+# the JSON reader are rewritten to that common notation: plain decimals down
+# to 1e-4, then "5e-05" style.  Only numbers in value position of compact JSON
+# (after ':', ',' or '[' and before ',', ']' or '}') are touched.
+_BEFORE = r"(?<=[:,\[])"
+_AFTER = r"(?=[,\]}])"
+_NUMBER_NOTATION = [
+    (_BEFORE + r"(-?)(\d)\.0E-4" + _AFTER, "$10.000$2"),
+    (_BEFORE + r"(-?)(\d)\.(\d+)E-4" + _AFTER, "$10.000$2$3"),
+    (_BEFORE + r"(-?)(\d)\.0E-([5-9])" + _AFTER, "$1$2e-0$3"),
+    (_BEFORE + r"(-?)(\d)\.(\d+)E-([5-9])" + _AFTER, "$1$2.$3e-0$4"),
+    (_BEFORE + r"(-?)(\d)\.0E-(\d\d+)" + _AFTER, "$1$2e-$3"),
+    (_BEFORE + r"(-?)(\d)\.(\d+)E-(\d\d+)" + _AFTER, "$1$2.$3e-$4"),
+]
+
+
+def plain_number_notation(json_text: Column) -> Column:
+    """Compact JSON text with small numbers written as decimals, not Java E-notation."""
+    out = json_text
+    for pattern, replacement in _NUMBER_NOTATION:
+        out = F.regexp_replace(out, pattern, replacement)
+    return F.when(json_text.rlike(r"\dE-\d"), out).otherwise(json_text)

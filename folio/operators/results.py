@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.functions.jsonfields import as_double, as_int, is_json_object, parse_top_level
+from folio.functions.jsonfields import as_double, as_int, is_json_object, parse_top_level, plain_number_notation
 from folio.functions.paths import name_of
 from folio.functions.redact import leak_count
 
@@ -56,7 +56,7 @@ def parse_results(result_files: DataFrame, carry: tuple[str, ...] = ()) -> DataF
     elements = F.col("response.result.RESULT")
     records = F.transform(
         F.filter(elements, lambda e: e.startswith("{")),
-        lambda e: F.from_json(e, RECORD),
+        lambda e: F.transform_values(F.from_json(e, RECORD), lambda k, v: plain_number_notation(v)),
     )
     return parsed.select(
         "result_path",
