@@ -26,6 +26,15 @@ def parse_top_level(body: Column | str) -> Column:
     return F.from_json(b, TOP_LEVEL_SCHEMA, _PERMISSIVE)
 
 
+def with_top_level(df, body: str = "body", name: str = "_top"):
+    """``df`` with the parsed top level of ``body`` added as column ``name``.
+
+    The parse is produced by a one-row generator, so predicates written on its
+    members later are not pushed beneath it and never repeat the parse.
+    """
+    return df.select("*", F.explode(F.array(parse_top_level(body))).alias(name))
+
+
 def is_json_object(parsed: Column) -> Column:
     """True when ``parse_top_level`` read exactly one JSON object."""
     return parsed.isNotNull() & parsed[CORRUPT].isNull()

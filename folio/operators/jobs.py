@@ -12,14 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.functions.jsonfields import is_json_object, parse_top_level
+from folio.functions.jsonfields import is_json_object, with_top_level
 
 TERMINAL = ("completed", "error")
 
 
 def _reply_fields(replies: DataFrame) -> DataFrame:
-    top = parse_top_level("body")
-    return replies.withColumn("_top", top).withColumn("_ok", is_json_object(F.col("_top")))
+    return with_top_level(replies).withColumn("_ok", is_json_object(F.col("_top")))
 
 
 def _reply_id_text() -> Column:
@@ -61,9 +60,9 @@ def submission_outcome_summary(replies: DataFrame) -> DataFrame:
     )
 
 
-def response_state(http_status: Column, body: Column) -> Column:
-    """Job state of one status response: 404error, completed, error or inprogress."""
-    top = parse_top_level(body)
+def response_state(http_status: Column, top: Column) -> Column:
+    """Job state of one status response from its status and parsed body (``with_top_level``):
+    404error, completed, error or inprogress."""
     said = F.when(is_json_object(top), F.lower(top["state"]))
     return (
         F.when(http_status == 404, F.lit("404error"))
@@ -82,7 +81,8 @@ def classify_responses(polls: DataFrame, keep_body: bool = False) -> DataFrame:
     """
     cols = ["poll_id", "job_id", "http_status", "polled_at"]
     extra = ["body"] if keep_body else []
-    return polls.select(*cols, response_state(F.col("http_status"), F.col("body")).alias("state"), *extra).dropDuplicates(["poll_id"])
+    parsed = with_top_level(polls.select(*cols, "body"))
+    return parsed.select(*cols, response_state(F.col("http_status"), F.col("_top")).alias("state"), *extra).dropDuplicates(["poll_id"])
 
 
 def _is_terminal(state: Column) -> Column:

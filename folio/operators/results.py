@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.functions.jsonfields import as_double, as_int, is_json_object, parse_top_level, plain_number_notation
+from folio.functions.jsonfields import as_double, as_int, is_json_object, parse_top_level, plain_number_notation, with_top_level
 from folio.functions.paths import name_of
 from folio.functions.redact import leak_count
 
@@ -175,8 +175,7 @@ def result_name_body_mismatch(result_files: DataFrame) -> DataFrame:
     """
     from folio.sources.files import index_results
 
-    top = parse_top_level("body")
-    named = index_results(result_files.select("result_path", top.alias("top")), keep=("top",))
+    named = index_results(with_top_level(result_files.select("result_path", "body"), name="top"), keep=("top",))
     obj = is_json_object(F.col("top"))
     checked = named.filter(F.col("state").isNotNull()).select(
         "result_path",

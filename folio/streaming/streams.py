@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from folio.functions.jsonfields import with_top_level
 from folio.operators import intake, jobs, results
 from folio.sinks import writers
 from folio.sources import files as src
@@ -113,8 +114,8 @@ def _first_outcome(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
 
 def job_outcomes(polls_stream: DataFrame) -> DataFrame:
     """Terminal responses reduced to one row per job, the first to arrive."""
-    classified = polls_stream.select(
-        "job_id", "poll_id", "polled_at", jobs.response_state(F.col("http_status"), F.col("body")).alias("state")
+    classified = with_top_level(polls_stream.select("job_id", "poll_id", "polled_at", "http_status", "body")).select(
+        "job_id", "poll_id", "polled_at", jobs.response_state(F.col("http_status"), F.col("_top")).alias("state")
     )
     terminal = classified.filter(F.col("state").isin(*jobs.TERMINAL))
     return terminal.groupBy("job_id").applyInPandasWithState(
