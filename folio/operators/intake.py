@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from folio.functions.paths import name_of
 from folio.operators.joins import join_keys
+from folio.operators.partitioning import spread
 from folio.sources.files import DEFAULT_TYPES, clean_types
 
 PLAN_COLUMNS = ["path", "dir", "stem", "ext"]
@@ -39,7 +40,7 @@ def payload_of(content: Column) -> Column:
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
     """Corpus manifest: size, hex MD5 and base64 upload payload of each document's bytes."""
-    return documents.select(
+    return spread(documents).select(
         "path",
         F.col("size_bytes"),
         F.md5("content").alias("md5"),
@@ -257,7 +258,7 @@ def build_requests(
     Columns: path, name, mime_type, model, confidence, size_bytes, md5, data_key, request_json.
     """
     keys = latest_upload_key(locations).select("path", "data_key")
-    docs = documents.select("path", "name", "ext", "size_bytes", F.md5("content").alias("md5"))
+    docs = spread(documents).select("path", "name", "ext", "size_bytes", F.md5("content").alias("md5"))
     joined = docs.join(keys, "path", "left")
     document = F.struct(
         F.col("name").alias("name"),

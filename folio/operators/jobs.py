@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions.jsonfields import is_json_object, with_top_level
+from folio.operators.partitioning import spread
 
 TERMINAL = ("completed", "error")
 
@@ -81,7 +82,7 @@ def classify_responses(polls: DataFrame, keep_body: bool = False) -> DataFrame:
     """
     cols = ["poll_id", "job_id", "http_status", "polled_at"]
     extra = ["body"] if keep_body else []
-    parsed = with_top_level(polls.select(*cols, "body"))
+    parsed = with_top_level(spread(polls.select(*cols, "body")))
     return parsed.select(*cols, response_state(F.col("http_status"), F.col("_top")).alias("state"), *extra).dropDuplicates(["poll_id"])
 
 

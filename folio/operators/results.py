@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from folio.functions.jsonfields import as_double, as_int, is_json_object, parse_top_level, plain_number_notation, with_top_level
 from folio.functions.paths import name_of
+from folio.operators.partitioning import spread
 from folio.functions.redact import leak_count
 
 RECORD = "MAP<STRING, STRING>"
@@ -42,7 +43,7 @@ def parse_results(result_files: DataFrame, carry: tuple[str, ...] = ()) -> DataF
     # downstream (on parse_error, or inferred from exploding the records) can
     # then not be pushed beneath the parse and repeat it once per reference.
     top = parse_top_level("body")
-    staged = result_files.select("result_path", *carry, F.explode(F.array(top)).alias("top"))
+    staged = spread(result_files).select("result_path", *carry, F.explode(F.array(top)).alias("top"))
     ok = is_json_object(F.col("top"))
     response_text = F.col("top.response")
     has_response = ok & F.coalesce(response_text.startswith("{"), F.lit(False))
@@ -161,7 +162,7 @@ def record_fields(parsed: DataFrame) -> DataFrame:
 
 def secret_leak_audit(result_files: DataFrame) -> DataFrame:
     """Stored files whose text still holds an unmasked API key, with the count."""
-    counted = result_files.select("result_path", leak_count(F.col("body")).cast("bigint").alias("occurrences"))
+    counted = spread(result_files).select("result_path", leak_count(F.col("body")).cast("bigint").alias("occurrences"))
     return counted.filter(F.col("occurrences") > 0)
 
 

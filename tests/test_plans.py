@@ -35,9 +35,10 @@ def test_planning_never_reads_document_bytes(spark, sf_mid):
         assert not any(node in plan for node in PAIRWISE_NODES), job.__name__
 
 
-def test_page_audits_need_no_shuffle(spark, sf_mid):
+def test_page_audits_need_no_keyed_shuffle(spark, sf_mid):
+    # A round-robin spread of a single-partition input is allowed; a shuffle by key is not.
     for job in (Q.pages_without_predictions, Q.pages_without_predictions_last, Q.page_coverage, Q.parse_results):
-        assert "Exchange" not in plan_of(job(spark, sf_mid)), job.__name__
+        assert "Exchange hashpartitioning" not in plan_of(job(spark, sf_mid)), job.__name__
 
 
 def test_each_body_is_parsed_once(spark, sf_mid):
