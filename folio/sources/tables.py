@@ -46,7 +46,12 @@ class Tables:
         return table_path(self.folder, name)
 
 
-def read_table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+# Files taken per micro-batch: an initial run over a large backlog proceeds in
+# bounded batches instead of one batch holding everything.
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """One raw table of ``folder`` as a stream of arriving files.
 
     The file stream source needs a folder or a glob; the bracket glob matches
@@ -54,4 +59,8 @@ def read_table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema is taken from the table as it stands, since streams do not infer it.
     """
     schema = read_table(spark, folder, name).schema
-    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{name}[.]parquet")
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(f"{folder.rstrip('/')}/{name}[.]parquet")
+    )
