@@ -156,3 +156,32 @@ def approx_distinct_encounters(extractions: DataFrame) -> DataFrame:
             F.approx_count_distinct(F.xxhash64("result_path", "pid"), DISTINCT_RSD).cast("double").alias("encounters_estimate"),
         )
     )
+
+
+def encounter_label_counts(extractions: DataFrame) -> DataFrame:
+    """Rows per (result, encounter, label), to spot encounters that lack a required field.
+
+    Null pids are left out; a null label is a group of its own.
+    Columns: result_path, pid, label, records.
+    """
+    return (
+        extractions.filter(F.col("pid").isNotNull())
+        .groupBy("result_path", "pid", "label")
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+
+
+def review_queue(extractions: DataFrame, threshold: float = 0.9) -> DataFrame:
+    """Results with extractions below the confidence threshold, for human review.
+
+    A null confidence counts as below the threshold, since nothing vouches for
+    it.  One row per result with at least one such extraction.
+    Columns: result_path, records, below_threshold, share_below.
+    """
+    below = F.coalesce(F.col("confidence") < F.lit(float(threshold)), F.lit(True))
+    return (
+        extractions.groupBy("result_path")
+        .agg(F.count(F.lit(1)).alias("records"), F.count_if(below).alias("below_threshold"))
+        .filter(F.col("below_threshold") > 0)
+        .withColumn("share_below", F.col("below_threshold") / F.col("records"))
+    )

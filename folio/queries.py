@@ -145,6 +145,16 @@ def approx_distinct_encounters(spark: SparkSession, folder: str) -> DataFrame:
     return audits.approx_distinct_encounters(_extractions(Tables(spark, folder)))
 
 
+def encounter_label_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extractions per encounter and label, for completeness review."""
+    return audits.encounter_label_counts(_extractions(Tables(spark, folder)))
+
+
+def review_queue(spark: SparkSession, folder: str, threshold: float = 0.9) -> DataFrame:
+    """Results holding extractions below the confidence threshold."""
+    return audits.review_queue(_extractions(Tables(spark, folder)), threshold)
+
+
 # --- sources ----------------------------------------------------------------------
 
 

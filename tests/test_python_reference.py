@@ -230,3 +230,58 @@ def test_malformed_and_fields(spark, folder, reference):
                     fields[k] += 1
                     results[k].add(p)
     check(Q.record_fields(spark, folder), [(k, n, len(results[k])) for k, n in fields.items()], ["field", "records", "results"])
+
+
+def test_added_audits(spark, folder, reference):
+    counts = Counter()
+    per_result, below = Counter(), Counter()
+    for e in reference["flat"]:
+        if e["pid"] is not None:
+            counts[(e["result_path"], e["pid"], e["label"])] += 1
+        per_result[e["result_path"]] += 1
+        if e["confidence"] is None or e["confidence"] < 0.9:
+            below[e["result_path"]] += 1
+    check(Q.encounter_label_counts(spark, folder), [(*k, n) for k, n in counts.items()], ["result_path", "pid", "label", "records"])
+    queue = [(p, per_result[p], n, n / per_result[p]) for p, n in below.items()]
+    check(Q.review_queue(spark, folder), queue, ["result_path", "records", "below_threshold", "share_below"])
+
+
+LEAK = re.compile(r'"apiKey"[ \t\r\n]*:[ \t\r\n]*"((?:[^"\\]|\\.)*)"')
+
+
+def test_more_result_jobs(spark, folder, reference):
+    cols = ["result_path", "ordinal", "OriginDocumentName", "OriginDocumentPage", "label", "confidence", "pid"]
+    kept = [tuple(e[c] for c in cols) for e in reference["flat"] if e["confidence"] is not None and e["confidence"] >= 0.9]
+    check(Q.filter_confidence(spark, folder), kept, cols)
+
+    pids = defaultdict(set)
+    for e in reference["flat"]:
+        if e["pid"] is not None and e["OriginDocumentPage"] is not None:
+            pids[(e["result_path"], e["OriginDocumentPage"])].add(e["pid"])
+    shared = [(p, page, tuple(sorted(s))) for (p, page), s in pids.items() if len(s) >= 2]
+    check(Q.shared_pages(spark, folder), shared, ["result_path", "page", "pids"])
+
+    leaks = []
+    for f in reference["files"]:
+        n = sum(1 for m in LEAK.finditer(f["body"]) if m.group(1) != "hidden" and not m.group(1).endswith("..."))
+        if n:
+            leaks.append((f["result_path"], n))
+    check(Q.secret_leak_audit(spark, folder), leaks, ["result_path", "occurrences"])
+
+    name_re = re.compile(r"^(.*)_([^_]+)\.([A-Za-z0-9_]+)\.json$")
+    mismatches = []
+    for f in reference["files"]:
+        m = name_re.match(f["result_path"].rsplit("/", 1)[-1])
+        if not m:
+            continue
+        try:
+            d = json.loads(f["body"])
+        except ValueError:
+            d = None
+        d = d if isinstance(d, dict) else {}
+        body_state = as_text(d.get("state"))
+        body_id = as_text(d.get("id"))
+        state, job = m.group(3), m.group(2)
+        if (body_state is None or state.lower() != body_state.lower()) or job != body_id:
+            mismatches.append((f["result_path"], state, body_state, job, body_id))
+    check(Q.result_name_body_mismatch(spark, folder), mismatches, ["result_path", "state", "body_state", "job_id", "body_job_id"])
