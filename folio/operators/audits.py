@@ -31,8 +31,8 @@ def _page_range(pages_processed: Column, include_last: bool) -> Column:
 def missing_pages(parsed: DataFrame, include_last_page: bool = False) -> DataFrame:
     """Pages of each result's range that no extraction names.
 
-    The range is 1 .. pages_processed-1, following the original tool, or
-    1 .. pages_processed with ``include_last_page``.  Computed per row from the
+    The range is 1 .. pages_processed-1 by default, which leaves the last
+    processed page unchecked, or 1 .. pages_processed with ``include_last_page``.  Computed per row from the
     result's own records.  Columns: result_path, page.
     """
     ok = parsed.filter(F.col("parse_error").isNull())

@@ -90,9 +90,13 @@ def prefix_completion_keys(result_files: DataFrame, stem_lengths: list[int]) ->
 
 
 def skip_completed_prefix(documents: DataFrame, result_files: DataFrame) -> DataFrame:
-    """Documents kept under the original tool's rule: no completed result in the
+    """Documents kept under the legacy prefix rule: no completed result in the
     folder or below whose file name starts with the document's stem.
 
+    The rule is looser than ``skip_completed``: ``scan10_7.completed.json``
+    also hides ``scan1.pdf``.  It exists to check parity before switching a
+    corpus from the legacy rule to exact matching.
+
     The set of stem lengths is collected to the driver; it is bounded by the
     file-name length limit, not by the corpus.
     """
