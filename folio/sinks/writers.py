@@ -106,8 +106,24 @@ def read_result_store(spark: SparkSession, store: str) -> DataFrame:
 # --- CSV exports -------------------------------------------------------------------
 
 
-def csv_rows(ranked: DataFrame, extra_cols: list[str] | None = None) -> DataFrame:
-    """Sorted extraction rows in CSV column order, with chosen ``extra`` fields as columns."""
+def corpus_extra_fields(extractions: DataFrame) -> list[str]:
+    """Every ``extra`` field name used in the corpus, sorted, for a corpus-wide CSV header.
+
+    One distinct pass over the field names; the list returned to the driver is
+    the record vocabulary, not the data.
+    """
+    names = extractions.select(F.explode(F.map_keys("extra")).alias("field")).distinct().collect()
+    return sorted(r.field for r in names)
+
+
+def csv_rows(ranked: DataFrame, extra_cols: list[str] | str | None = None) -> DataFrame:
+    """Sorted extraction rows in CSV column order, with chosen ``extra`` fields as columns.
+
+    ``extra_cols`` names the fields of ``extra`` that become columns after
+    ``pid`` (default ``["value"]``); "all" takes every field the corpus uses.
+    """
+    if extra_cols == "all":
+        extra_cols = corpus_extra_fields(ranked)
     extra_cols = ["value"] if extra_cols is None else list(extra_cols)
     return ranked.select(
         "result_path",

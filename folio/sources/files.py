@@ -106,7 +106,10 @@ def read_results(result_files: DataFrame, root: str = "/data/intake", recursive:
     files included.  Columns: result_path, dir, body.
     """
     d = dir_of("result_path")
-    in_scope = name_of("result_path").endswith(".json") & under_folder(d, root, recursive)
+    prefix = root.rstrip("/") + "/"
+    # The prefix test is implied by the folder test; it is stated separately
+    # because the Parquet reader can prune row groups with it.
+    in_scope = F.col("result_path").startswith(prefix) & name_of("result_path").endswith(".json") & under_folder(d, root, recursive)
     in_scope = in_scope | (F.col("result_path") == F.lit(root))
     return result_files.filter(in_scope).select("result_path", d.alias("dir"), "body")
 

@@ -168,3 +168,13 @@ def test_stream_new_documents_matches_batch_plan(spark, scratch):
     listing.filter("path >= '/in/c'").write.parquet(f"{source}/2")
     got = streams.stream_new_documents(read(), src.index_results(res), led, out, ck)
     assert sorted(r.path for r in got.collect()) == ["/in/c.png"]
+
+
+def test_all_extra_fields_become_columns(spark):
+    records = [{"label": "a", "value": "x"}, {"label": "b", "bbox": [1, 2]}]
+    body = json.dumps({"response": {"result": {"METADATA": {"pagesProcessed": 1}, "RESULT": records}}})
+    df = spark.createDataFrame([("/in/e_1.completed.json", body)], "result_path string, body string")
+    ranked = results.sort_extractions(results.flatten_extractions(results.parse_results(df)))
+    rows = writers.csv_rows(ranked, "all")
+    assert rows.columns == ["result_path", "position", "OriginDocumentPage", "label", "confidence", "pid", "bbox", "value", "OriginDocumentName"]
+    assert sorted((r.label, r.bbox, r.value) for r in rows.collect()) == [("a", None, "x"), ("b", "[1,2]", None)]
