@@ -11,9 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.operators import audits, intake, jobs, results
+from folio.functions.redact import redact
+from folio.operators import audits, bundles, extraction, intake, jobs, results
+from folio.plans import runs
+from folio.session import work_folder
+from folio.sinks import writers
 from folio.sources import files as src
-from folio.sources.tables import Tables
+from folio.sources.tables import Tables, read_table_stream
+from folio.streaming import streams
 
 INTAKE_ROOT = "/data/intake"
 
@@ -306,24 +311,18 @@ def classify_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def redact_credentials(spark: SparkSession, folder: str) -> DataFrame:
     """Status responses with every API key hidden."""
-    from folio.functions.redact import redact
-
     polls = Tables(spark, folder).status_polls.dropDuplicates(["poll_id"])
     return polls.select("poll_id", "job_id", "http_status", redact(F.col("body")).alias("body"), "polled_at")
 
 
 def redact_credentials_prefix(spark: SparkSession, folder: str) -> DataFrame:
     """Status responses with API keys cut to a 15-character prefix, short keys hidden."""
-    from folio.functions.redact import redact
-
     polls = Tables(spark, folder).status_polls.dropDuplicates(["poll_id"])
     return polls.select("poll_id", "job_id", "http_status", redact(F.col("body"), "prefix").alias("body"), "polled_at")
 
 
 def redact_submission_replies(spark: SparkSession, folder: str) -> DataFrame:
     """Submission replies with every API key hidden."""
-    from folio.functions.redact import redact
-
     replies = Tables(spark, folder).submission_replies
     return replies.select("reply_id", "path", "http_status", redact(F.col("body")).alias("body"), "replied_at")
 
@@ -405,31 +404,23 @@ def pending_by_pass(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each result file with the PDF it belongs to and whether it exists."""
-    from folio.operators import bundles
-
     t = Tables(spark, folder)
     return bundles.match_documents(t.result_files, t.scan_files)
 
 
 def orphan_results(spark: SparkSession, folder: str) -> DataFrame:
     """Result files without a PDF, and why."""
-    from folio.operators import bundles
-
     t = Tables(spark, folder)
     return bundles.orphan_results(bundles.match_documents(t.result_files, t.scan_files))
 
 
 def current_results(spark: SparkSession, folder: str) -> DataFrame:
     """The result that counts for each document folder and stem."""
-    from folio.operators import bundles
-
     return bundles.current_results(src.index_results(Tables(spark, folder).result_files))
 
 
 def bundle_results(spark: SparkSession, folder: str) -> DataFrame:
     """Each PDF with its bytes and its chosen result's JSON."""
-    from folio.operators import bundles
-
     t = Tables(spark, folder)
     return bundles.bundle_results(t.result_files, t.scan_files)
 
@@ -443,9 +434,6 @@ def upsert_result_catalog(spark: SparkSession, folder: str, cutoff: str = CATALO
     The catalog and its member list are stored as versions under a work
     folder; the merge writes the next version and returns it.
     """
-    from folio.operators import bundles
-    from folio.session import work_folder
-
     t = Tables(spark, folder)
     index = src.index_results(t.result_files, keep=("modified_at",))
     at = F.to_timestamp(F.lit(cutoff))
@@ -467,9 +455,6 @@ def upsert_result_catalog(spark: SparkSession, folder: str, cutoff: str = CATALO
 
 def write_results(spark: SparkSession, folder: str) -> DataFrame:
     """Store the redacted deciding response of every finished job; return the stored rows."""
-    from folio.session import work_folder
-    from folio.sinks import writers
-
     t = Tables(spark, folder)
     store = work_folder(spark, "results")
     writers.write_results(writers.finished_results(_reconciled(t), t.status_polls), store)
@@ -478,7 +463,6 @@ def write_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _csv_rows(t: Tables, root: str = INTAKE_ROOT) -> DataFrame:
-    from folio.sinks import writers
 
     scoped = src.read_results(t.result_files, root, recursive=True)
     return writers.csv_rows(results.sort_extractions(results.flatten_extractions(results.parse_results(scoped))))
@@ -486,27 +470,18 @@ def _csv_rows(t: Tables, root: str = INTAKE_ROOT) -> DataFrame:
 
 def write_document_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write one sorted CSV per result file; return the rows written."""
-    from folio.session import work_folder
-    from folio.sinks import writers
-
     out = work_folder(spark, "document_csv")
     return writers.write_document_csv(_csv_rows(Tables(spark, folder)), out)
 
 
 def write_pid_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write one sorted CSV per result and encounter; return the rows written."""
-    from folio.session import work_folder
-    from folio.sinks import writers
-
     out = work_folder(spark, "pid_csv")
     return writers.write_pid_csv(writers.pid_rows(_csv_rows(Tables(spark, folder))), out)
 
 
 def write_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Write the pending jobs as a new ledger snapshot and read it back."""
-    from folio.session import work_folder
-    from folio.sinks import writers
-
     out = work_folder(spark, "ledger")
     writers.write_ledger(_reconciled(Tables(spark, folder)).filter(~F.col("finished")), out)
     return src.read_ledger(src.read_ledger_text(spark, out)).select("job_id", "path")
@@ -514,10 +489,6 @@ def write_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_bundles(spark: SparkSession, folder: str, overwrite: bool = False) -> DataFrame:
     """Store bundles outside the intake tree and return the stored rows."""
-    from folio.operators import bundles
-    from folio.session import work_folder
-    from folio.sinks import writers
-
     t = Tables(spark, folder)
     out = work_folder(spark, "bundles")
     return writers.write_bundles(bundles.bundle_results(t.result_files, t.scan_files), out, overwrite, intake_root=INTAKE_ROOT)
@@ -525,26 +496,18 @@ def write_bundles(spark: SparkSession, folder: str, overwrite: bool = False) ->
 
 def post_run(spark: SparkSession, folder: str) -> DataFrame:
     """Submit mode end to end: one request per document neither completed nor pending."""
-    from folio.plans import runs
-    from folio.session import work_folder
-
     t = Tables(spark, folder)
     return runs.post_run(t.scan_files, t.result_files, t.ledger_lines, t.upload_locations, work_folder(spark, "post_run")).requests
 
 
 def reprocess_run(spark: SparkSession, folder: str) -> DataFrame:
     """Requests for every document again, ignoring results and the ledger."""
-    from folio.plans import runs
-
     t = Tables(spark, folder)
     return runs.reprocess_run(t.scan_files, t.upload_locations)
 
 
 def get_run(spark: SparkSession, folder: str) -> DataFrame:
     """Collect mode end to end: store finished results, rewrite the ledger."""
-    from folio.plans import runs
-    from folio.session import work_folder
-
     t = Tables(spark, folder)
     root = work_folder(spark, "get_run")
     return runs.get_run(t.ledger_lines, t.status_polls, f"{root}/results", f"{root}/ledger").jobs
@@ -552,54 +515,36 @@ def get_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def both_run(spark: SparkSession, folder: str) -> DataFrame:
     """Collect, then submit against the refreshed results and ledger."""
-    from folio.plans import runs
-    from folio.session import work_folder
-
     t = Tables(spark, folder)
     return runs.both_run(t.scan_files, t.result_files, t.ledger_lines, t.status_polls, t.upload_locations, work_folder(spark, "both_run"))
 
 
 def submit_and_enqueue(spark: SparkSession, folder: str) -> DataFrame:
     """Record accepted submissions in a new ledger; keep rejected replies aside."""
-    from folio.plans import runs
-    from folio.session import work_folder
-
     t = Tables(spark, folder)
     return runs.submit_and_enqueue(t.ledger_lines, t.submission_replies, work_folder(spark, "submit_and_enqueue"))
 
 
 def convert_results_to_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Convert every result under the intake root to sorted CSV, with page reports."""
-    from folio.plans import runs
-    from folio.session import work_folder
-
     t = Tables(spark, folder)
     return runs.convert_results(t.result_files, INTAKE_ROOT, work_folder(spark, "convert")).rows
 
 
 def convert_results_split_pid(spark: SparkSession, folder: str) -> DataFrame:
     """Convert results to CSV and split each by predicted encounter."""
-    from folio.plans import runs
-    from folio.session import work_folder
-
     t = Tables(spark, folder)
     return runs.convert_results(t.result_files, INTAKE_ROOT, work_folder(spark, "convert_pid"), split_pid=True).pid_rows
 
 
 def embed_results_in_pdfs(spark: SparkSession, folder: str) -> DataFrame:
     """Bundle every PDF with its result JSON, reporting results without a PDF."""
-    from folio.plans import runs
-    from folio.session import work_folder
-
     t = Tables(spark, folder)
     return runs.embed_results_in_pdfs(t.scan_files, t.result_files, INTAKE_ROOT, work_folder(spark, "embed")).bundles
 
 
 def run_extraction(spark: SparkSession, folder: str) -> DataFrame:
     """Run the page-count model over every planned document; return stored responses."""
-    from folio.operators import extraction
-    from folio.session import work_folder
-
     t = Tables(spark, folder)
     documents = src.scan_documents(t.scan_files)
     planned = intake.plan_submissions(documents.drop("content"), src.index_results(t.result_files), _ledger(t))
@@ -614,10 +559,6 @@ def run_extraction(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_new_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents emitted once each as the listing arrives, unless completed or pending."""
-    from folio.session import work_folder
-    from folio.sources.tables import read_table_stream
-    from folio.streaming import streams
-
     t = Tables(spark, folder)
     root = work_folder(spark, "stream_new_documents")
     return streams.stream_new_documents(
@@ -627,20 +568,12 @@ def stream_new_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_job_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Each job once, on its first terminal response to arrive."""
-    from folio.session import work_folder
-    from folio.sources.tables import read_table_stream
-    from folio.streaming import streams
-
     root = work_folder(spark, "stream_job_outcomes")
     return streams.stream_job_outcomes(read_table_stream(spark, folder, "status_polls"), f"{root}/out", f"{root}/checkpoint")
 
 
 def stream_state_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of finished jobs per outcome over the response stream."""
-    from folio.session import work_folder
-    from folio.sources.tables import read_table_stream
-    from folio.streaming import streams
-
     root = work_folder(spark, "stream_state_counts")
     streams.stream_job_outcomes(read_table_stream(spark, folder, "status_polls"), f"{root}/outcomes", f"{root}/checkpoint-outcomes")
     return streams.stream_state_counts(spark, f"{root}/outcomes", f"{root}/counts", f"{root}/checkpoint-counts")
@@ -648,9 +581,5 @@ def stream_state_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_results_to_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Result files converted to sorted CSV rows as they arrive, each once."""
-    from folio.session import work_folder
-    from folio.sources.tables import read_table_stream
-    from folio.streaming import streams
-
     root = work_folder(spark, "stream_results_to_csv")
     return streams.stream_results_to_csv(read_table_stream(spark, folder, "result_files"), f"{root}/out", f"{root}/checkpoint")

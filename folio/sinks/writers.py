@@ -16,7 +16,7 @@ Outputs are Spark datasets under an output root, not files beside the inputs:
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folio.functions.paths import dir_of, name_of, stem_of
@@ -191,8 +191,6 @@ def write_document_csv(rows: DataFrame, out: str) -> DataFrame:
 
 def pid_rows(document_rows: DataFrame) -> DataFrame:
     """Rows of the per-encounter files: non-null pids, positions renumbered per (result, pid)."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy("result_path", "pid").orderBy("position")
     return document_rows.filter(F.col("pid").isNotNull()).withColumn("position", (F.row_number().over(w) - 1).cast("int"))
 
