@@ -47,6 +47,14 @@ def has_hidden_part(path: Column | str) -> Column:
     return _col(path).rlike(r"(^|/)[_.]")
 
 
+def decoded_path(path: Column | str) -> Column:
+    """A file path as stored, from the percent-encoded form file metadata reports.
+
+    ``+`` is protected first, since URL decoding would turn it into a space.
+    """
+    return F.url_decode(F.regexp_replace(_col(path), r"\+", "%2B"))
+
+
 def under_folder(dir_col: Column | str, root: str, recursive: bool) -> Column:
     """True when ``dir_col`` is ``root`` or, with ``recursive``, any folder below it."""
     d = _col(dir_col)

@@ -14,10 +14,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.functions.paths import dir_of, ext_of, has_hidden_part, name_of, stem_of, under_folder
+from folio.functions.paths import decoded_path, dir_of, ext_of, has_hidden_part, name_of, stem_of, under_folder
 
 DEFAULT_TYPES = "pdf,png,jpg"
 
+# Columns of Spark's binaryFile source; streams must be given them up front.
+BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 def clean_types(types: str | list[str] = DEFAULT_TYPES) -> list[str]:
     """Split a comma list of file types, trim each entry, drop empty and repeated ones."""
@@ -49,6 +52,25 @@ def list_document_files(spark: SparkSession, root: str, types: str | list[str] =
     )
 
 
+def stream_document_files(spark: SparkSession, root: str, types: str | list[str] = DEFAULT_TYPES, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Files of the requested types arriving below ``root``, as a stream.
+
+    The streaming twin of ``list_document_files``: each file is seen once,
+    in bounded micro-batches.
+    """
+    wanted = clean_types(types)
+    glob = "*.{" + ",".join(wanted) + "}" if wanted else "*"
+    return (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .load(root)
+        .withColumnRenamed("modificationTime", "modification_time")
+    )
+
+
 def scan_documents(files: DataFrame, types: str | list[str] = DEFAULT_TYPES) -> DataFrame:
     """Documents of the requested types in a listing, with their bytes and path parts.
 
@@ -83,7 +105,7 @@ def read_result_files(spark: SparkSession, root: str, recursive: bool = False) -
     ``root`` may be one file, a folder (its ``*.json`` files) or, with
     ``recursive``, a whole tree.  Columns: result_path, modified_at, body.
     """
-    reader = spark.read.option("wholetext", "true")
+    reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
         source = root
@@ -91,8 +113,8 @@ def read_result_files(spark: SparkSession, root: str, recursive: bool = False) -
         source = root
     else:
         source = root.rstrip("/") + "/*.json"
-    return reader.text(source).select(
-        F.col("_metadata.file_path").alias("result_path"),
+    return reader.text(source, wholetext=True).select(
+        decoded_path(F.col("_metadata.file_path")).alias("result_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("body"),
     )
@@ -181,12 +203,12 @@ def read_ledger_text(spark: SparkSession, path: str) -> DataFrame:
     host and stay small.
     """
     try:
-        raw = spark.read.option("wholetext", "true").text(path)
+        raw = spark.read.text(path, wholetext=True)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], "ledger_file string, line_no bigint, value string")
         raise
     return raw.select(
-        F.col("_metadata.file_path").alias("ledger_file"),
+        decoded_path(F.col("_metadata.file_path")).alias("ledger_file"),
         F.posexplode(F.split(F.col("value"), "\n")).alias("line_no", "value"),
     ).select("ledger_file", (F.col("line_no") + 1).cast("bigint").alias("line_no"), "value")
