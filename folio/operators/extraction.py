@@ -23,6 +23,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folio.operators.joins import join_keys
+
 # Functions of this module run inside Python workers.  Sending them by value
 # means executors need pandas and pyarrow, not an installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -73,7 +75,8 @@ def run_extraction(documents: DataFrame, requests: DataFrame, extractor: Extract
     ``md5`` and ``request_json`` (as ``build_requests`` gives them).
     Columns: job_id, path, http_status, body.
     """
-    work = requests.select("path", "md5", "request_json").join(documents.select("path", "content"), "path")
+    # The request side is broadcast when its size allows, so bytes stay where they are read.
+    work = join_keys(documents.select("path", "content"), requests.select("path", "md5", "request_json"), "path", "inner")
     work = work.select(
         F.sha2(F.concat_ws("|", "path", "md5", F.lit(run_id)), 256).alias("job_id"), "path", "content", "request_json"
     )

@@ -53,8 +53,9 @@ def post_run(
     intake.count_by_type(documents, types).write.mode("errorifexists").parquet(f"{out}/type_counts")
     keys = documents.drop("content")
     planned = intake.plan_submissions(keys, src.index_results(result_files), src.read_ledger(ledger_lines))
-    with_bytes = join_keys(documents, planned.select("path"), "path", "left_semi")
-    requests = intake.build_requests(with_bytes, locations, **request_options)
+    # Fingerprints are taken where the bytes are read; only the narrow request
+    # rows meet the plan, so document bytes never cross a shuffle.
+    requests = join_keys(intake.build_requests(documents, locations, **request_options), planned.select("path"), "path", "left_semi")
     requests.write.mode("errorifexists").parquet(f"{out}/requests")
     return SubmitOutputs(spark.read.parquet(f"{out}/requests"), spark.read.parquet(f"{out}/type_counts"))
 

@@ -18,6 +18,7 @@ up new arrivals.
 
 from __future__ import annotations
 
+import functools
 import sys
 from collections.abc import Iterator
 
@@ -81,14 +82,20 @@ OUTCOME_SCHEMA = "job_id string, state string, poll_id long, polled_at timestamp
 EMITTED_SCHEMA = "poll_id long"
 
 
-def _first_outcome(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _first_outcome(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, timeout_ms: int | None = None) -> Iterator[pd.DataFrame]:
     """Emit a job's earliest-arriving terminal response once, then only remember it.
 
     The batches of one job are read one Arrow chunk at a time, keeping only the
     best row so far, so a job with very many responses needs no more memory
-    than one chunk.
+    than one chunk.  With ``timeout_ms`` the memory of an emitted job is
+    dropped after that much processing time without new responses.
     """
+    if state.hasTimedOut:
+        state.remove()
+        return
     if state.exists:
+        if timeout_ms:
+            state.setTimeoutDuration(timeout_ms)
         for _ in batches:
             pass
         return
@@ -102,6 +109,8 @@ def _first_outcome(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     if best is None:
         return
     state.update((int(best["poll_id"]),))
+    if timeout_ms:
+        state.setTimeoutDuration(timeout_ms)
     yield pd.DataFrame(
         {
             "job_id": [key[0]],
@@ -112,22 +121,48 @@ def _first_outcome(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     )
 
 
-def job_outcomes(polls_stream: DataFrame) -> DataFrame:
-    """Terminal responses reduced to one row per job, the first to arrive."""
+def job_outcomes(polls_stream: DataFrame, state_timeout_ms: int | None = None) -> DataFrame:
+    """Terminal responses reduced to one row per job, the first to arrive.
+
+    Without ``state_timeout_ms`` every emitted job is remembered for good, so
+    no job is ever emitted twice.  With it, a job's memory is dropped after
+    that much processing time without new responses; a response arriving
+    later emits the job again.
+    """
     classified = with_top_level(polls_stream.select("job_id", "poll_id", "polled_at", "http_status", "body")).select(
         "job_id", "poll_id", "polled_at", jobs.response_state(F.col("http_status"), F.col("_top")).alias("state")
     )
     terminal = classified.filter(F.col("state").isin(*jobs.TERMINAL))
+    if state_timeout_ms:
+        return terminal.groupBy("job_id").applyInPandasWithState(
+            functools.partial(_first_outcome, timeout_ms=state_timeout_ms),
+            OUTCOME_SCHEMA,
+            EMITTED_SCHEMA,
+            "append",
+            GroupStateTimeout.ProcessingTimeTimeout,
+        )
     return terminal.groupBy("job_id").applyInPandasWithState(
         _first_outcome, OUTCOME_SCHEMA, EMITTED_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
 def stream_job_outcomes(
-    polls_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, timeout_s: float | None = None
+    polls_stream: DataFrame,
+    out: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    timeout_s: float | None = None,
+    state_timeout_ms: int | None = None,
 ) -> DataFrame:
-    """Emit each job once, on its first terminal response to arrive; returns all emitted."""
-    writer = job_outcomes(polls_stream).writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out).outputMode("append")
+    """Emit each job once, on its first terminal response to arrive; returns all emitted.
+
+    ``state_timeout_ms`` needs a continuously running stream (a
+    ``processingTime`` trigger with ``timeout_s``): the default
+    ``availableNow`` trigger would keep running batches for pending timeouts.
+    """
+    if state_timeout_ms and not (trigger and "processingTime" in trigger):
+        raise ValueError("state_timeout_ms needs a processingTime trigger")
+    writer = job_outcomes(polls_stream, state_timeout_ms).writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out).outputMode("append")
     _run(writer, trigger, timeout_s)
     return polls_stream.sparkSession.read.parquet(out)
 

@@ -178,3 +178,15 @@ def test_all_extra_fields_become_columns(spark):
     rows = writers.csv_rows(ranked, "all")
     assert rows.columns == ["result_path", "position", "OriginDocumentPage", "label", "confidence", "pid", "bbox", "value", "OriginDocumentName"]
     assert sorted((r.label, r.bbox, r.value) for r in rows.collect()) == [("a", None, "x"), ("b", "[1,2]", None)]
+
+
+def test_stream_job_outcomes_with_state_timeout(spark, scratch):
+    source = f"{scratch}/polls"
+    polls(spark).write.parquet(f"{source}/part1")
+    stream = spark.readStream.schema(polls(spark).schema).option("recursiveFileLookup", "true").parquet(source)
+    with pytest.raises(ValueError):
+        streams.stream_job_outcomes(stream, f"{scratch}/out", f"{scratch}/ck", state_timeout_ms=3_600_000)
+    emitted = streams.stream_job_outcomes(
+        stream, f"{scratch}/out", f"{scratch}/ck", trigger={"processingTime": "1 second"}, timeout_s=40, state_timeout_ms=3_600_000
+    ).collect()
+    assert sorted((r.job_id, r.state, r.poll_id) for r in emitted) == [("7", "completed", 2), ("9", "error", 4)]
