@@ -101,7 +101,9 @@ def skip_completed_prefix(documents: DataFrame, result_files: DataFrame) -> Data
     file-name length limit, not by the corpus.
     """
     lengths = [r[0] for r in documents.select(F.length("stem").alias("n")).distinct().collect() if r[0] is not None and r[0] > 0]
-    keys = prefix_completion_keys(result_files, lengths)
+    # Results in one tree share ancestors and short prefixes; removing repeats
+    # (partially, before the shuffle) keeps the key side near its distinct size.
+    keys = prefix_completion_keys(result_files, lengths).distinct()
     return documents.join(keys, ["dir", "stem"], "left_anti")
 
 
