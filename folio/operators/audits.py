@@ -48,10 +48,10 @@ def page_coverage(parsed: DataFrame) -> DataFrame:
     return ok.select(
         "result_path",
         "pages_processed",
-        F.coalesce(F.size("records"), F.lit(0)).cast("bigint").alias("records"),
+        F.when(F.col("records").isNull(), F.lit(0)).otherwise(F.size("records")).cast("bigint").alias("records"),
         F.size(F.array_distinct(pages)).cast("bigint").alias("pages_with_records"),
         F.size(gaps).cast("bigint").alias("missing_pages"),
-    ).withColumn("records", F.when(F.col("records") < 0, F.lit(0).cast("bigint")).otherwise(F.col("records")))
+    )
 
 
 def pages_by_pid(extractions: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from folio.functions.paths import dir_of, name_of, stem_of
 from folio.functions.redact import hide_keys
+from folio.operators.joins import join_keys
 
 CSV_OPTIONS = {
     "header": "true",
@@ -60,7 +61,9 @@ def finished_results(reconciled: DataFrame, polls: DataFrame) -> DataFrame:
     Columns: result_path, job_id, state, body.
     """
     finished = reconciled.filter(F.col("finished")).select("job_id", "path", "state", F.col("decided_poll_id").alias("poll_id"))
-    bodies = polls.select("poll_id", "body").join(finished.select("poll_id"), "poll_id", "left_semi").dropDuplicates(["poll_id"])
+    # The deciding poll ids are broadcast when their count allows, so poll
+    # bodies are filtered where they are read instead of being shuffled.
+    bodies = join_keys(polls.select("poll_id", "body"), finished.select("poll_id"), "poll_id", "left_semi").dropDuplicates(["poll_id"])
     return finished.join(bodies, "poll_id").select(
         result_path_for(F.col("path"), F.col("job_id"), F.col("state")).alias("result_path"),
         "job_id",
