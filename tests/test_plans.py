@@ -61,3 +61,27 @@ def test_job_decisions_aggregate_partially(spark, sf_mid):
 def test_no_python_in_relational_jobs(spark, sf_mid, name):
     plan = plan_of(getattr(Q, name)(spark, sf_mid))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_request_building_keeps_bytes_local(spark, sf_mid):
+    from folio.operators import intake
+    from folio.sources import files as src
+    from folio.sources.tables import Tables
+
+    t = Tables(spark, sf_mid)
+    documents = src.scan_documents(t.scan_files)
+    planned = intake.plan_submissions(documents.drop("content"), src.index_results(t.result_files), src.read_ledger(t.ledger_lines))
+    requests = intake.join_keys(intake.build_requests(documents, t.upload_locations), planned.select("path"), "path", "left_semi")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        requests.explain(mode="formatted")
+    lines = buf.getvalue().splitlines()
+    # Bytes are hashed where they are read: no keyed exchange takes the content
+    # column as input.  A round-robin spread of a single-partition scan may.
+    keyed = [
+        lines[i + 1]
+        for i, line in enumerate(lines[:-2])
+        if line.startswith("(") and " Exchange" in line and "hashpartitioning" in lines[i + 2]
+    ]
+    assert keyed
+    assert all("content" not in inputs for inputs in keyed), keyed
