@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import bpe, chat, quality_rules, simhash
+from folio.llm import bpe, chat, decontamination, licenses, line_dedup, main_text, quality_model, quality_rules, simhash, warc
+from folio.session import work_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +67,41 @@ def quality_measures(spark: SparkSession, folder: str) -> DataFrame:
     measured = quality_rules.apply_rules(quality_rules.measure(_table(spark, folder, "documents")))
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return measured.withColumns({"base_failed": base_failed, "kept": ~base_failed & (F.size("failed") == 0)}).drop("n_lines")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier document has too."""
+    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "removed_lines", "text")
+
+
+def stated_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document states, and the sentences that do so."""
+    return licenses.find_licenses(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = main_text.main_text(_table(spark, folder, "pages"), text_col="text")
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality, with a fifth of the labels held out of learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = quality_model.learn(docs, _table(spark, folder, "labels").filter(~held_out))
+    return quality_model.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, with where and how much of them."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page as a WARC record and list what the archives hold."""
+    pages = _table(spark, folder, "pages")
+    records = warc.read_archives(warc.write_archives(pages, work_folder(spark, "warc")))
+    number = lambda column: F.regexp_extract(column, r"(-?\d+)$", 1).cast(pages.schema["page_id"].dataType)
+    digest = F.when(F.col("record_type") == "response", F.sha1("payload")).otherwise(F.col("payload_digest"))
+    return records.select(number("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type", number("refers_to").alias("refers_to"))

@@ -9,12 +9,12 @@ variant that both reach.
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -22,6 +22,8 @@ from folio.llm.components import connected_components
 
 BITS = 64
 SEED = 42
+_BYTE_PLACES = np.arange(8, dtype=np.uint16) * 256
+_BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.int64)
 
 
 def fingerprint_text(text: str | None, shingle_words: int = 3) -> int:
@@ -34,18 +36,18 @@ def fingerprint_text(text: str | None, shingle_words: int = 3) -> int:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return 0
-    joined = memoryview(b" ".join(words))
-    ends = np.cumsum([len(w) + 1 for w in words]) - 1
-    starts = np.concatenate([[0], ends[:-1] + 1])
-    last = max(1, len(words) - shingle_words + 1)
-    digest = xxhash.xxh64_intdigest
-    spans = zip(starts[:last].tolist(), ends[min(shingle_words, len(words)) - 1 :].tolist())
-    hashes = np.array([digest(joined[s:e], SEED) for s, e in spans], dtype="<u8")
-    ones = np.zeros(BITS, dtype=np.int64)
-    for block in range(0, len(hashes), 1 << 16):
-        bits = np.unpackbits(hashes[block : block + (1 << 16)].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        ones += bits.sum(axis=0, dtype=np.int32)
-    return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view("<u8")[0])
+    joined = b" ".join(words)
+    ends = list(accumulate(map(len, words), lambda end, size: end + 1 + size))
+    starts = [0, *(end + 1 for end in ends)]
+    digest = xxhash.xxh64_digest
+    ones, count = np.zeros(BITS, dtype=np.int64), max(1, len(words) - shingle_words + 1)
+    for block in range(0, count, 1 << 16):
+        spans = zip(starts[block : min(count, block + (1 << 16))], ends[min(block + shingle_words, len(words)) - 1 :])
+        hashes = np.frombuffer(b"".join([digest(joined[s:e], SEED) for s, e in spans]), dtype=np.uint8)
+        # Count the values of each byte, then the ones in them: fewer steps than counting bits.
+        values = np.bincount((hashes.reshape(-1, 8) + _BYTE_PLACES).ravel(), minlength=8 * 256)
+        ones += (values.reshape(8, 256) @ _BITS_OF_BYTE).ravel()
+    return int.from_bytes(np.packbits(ones * 2 > count).tobytes(), "big")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -82,8 +84,9 @@ def _with_company(prints: DataFrame, radius: int) -> DataFrame:
         tag = sum(1 << p for p in inside[: part + 1])
         views += [(_signed(sum(1 << p for p in outside)), flip ^ _signed(tag)) for flip in _flips(outside, radius // 2)]
     emitted = prints.select("fp", F.explode(F.array(*[F.col("fp").bitwiseAND(F.lit(m)).bitwiseXOR(F.lit(f)) for m, f in views])).alias("variant"))
-    shared = emitted.groupBy("variant").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).filter("low < high")
-    return emitted.join(shared, "variant", "left_semi").select("fp").distinct()
+    met = Window.partitionBy("variant").orderBy("fp")
+    neighbours = emitted.select("fp", F.lag("fp").over(met).alias("lower"), F.lead("fp").over(met).alias("higher"))
+    return neighbours.filter("lower is not null or higher is not null").select("fp").distinct()
 
 
 def links_within(prints: DataFrame, radius: int) -> DataFrame:
@@ -96,16 +99,15 @@ def links_within(prints: DataFrame, radius: int) -> DataFrame:
     and whatever lies within the radius ends up connected.
     """
     near, far = radius // 2, radius - radius // 2
-    candidates = _with_company(prints, radius).checkpoint() if radius % 2 else prints
+    candidates = _with_company(prints, radius).repartition("fp") if radius % 2 else prints
     flips = F.array(*[F.lit(flip) for flip in _flips(range(BITS), far)])
     emitted = candidates.select("fp", F.explode(flips).alias("flip")).select(
         "fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("variant"), (F.bit_count("flip") <= near).alias("close")
     )
-    hubs = emitted.groupBy("variant").agg(F.min(F.when(F.col("close"), F.col("fp"))).alias("hub"), F.max("fp").alias("high"), F.min("fp").alias("low"))
+    hub = F.min(F.when(F.col("close"), F.col("fp"))).over(Window.partitionBy("variant"))
     return (
-        emitted.join(hubs.filter("hub is not null and low < high").select("variant", "hub"), "variant")
+        emitted.select("fp", hub.alias("hub"))
         .filter((F.col("fp") != F.col("hub")) & (F.bit_count(F.col("fp").bitwiseXOR(F.col("hub"))) <= radius))
-        .select("fp", "hub")
         .distinct()
     )
 
