@@ -80,9 +80,9 @@ def _normal(sentence: str) -> str:
 def _identifiers(text: Column, ends: str) -> Column:
     """Identifiers of the known sentences of a lower-case text, in order."""
     known = F.create_map(*[F.lit(part) for name, sentence in SENTENCES.items() for part in (_normal(sentence), name)])
-    # All marks but sentence ends become spaces at once; ends become line feeds.
-    plain = F.regexp_replace(F.regexp_replace(text, ends, "\n"), r"[^a-z0-9\n]+", " ")
-    return F.array_compact(F.transform(F.split(plain, "\n"), lambda s: F.try_element_at(known, F.trim(s))))
+    # Sentence ends become record separators, and all other marks spaces.
+    plain = F.regexp_replace(F.regexp_replace(text, ends, "\x1e"), r"[^a-z0-9\x1e]+", " ")
+    return F.array_compact(F.transform(F.split(plain, "\x1e"), lambda s: F.try_element_at(known, F.trim(s))))
 
 
 def _stated(identifiers: Column) -> Column:

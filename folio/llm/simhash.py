@@ -99,7 +99,10 @@ def links_within(prints: DataFrame, radius: int) -> DataFrame:
     and whatever lies within the radius ends up connected.
     """
     near, far = radius // 2, radius - radius // 2
-    candidates = _with_company(prints, radius).repartition("fp") if radius % 2 else prints
+    # A few small rows make very many variants: spread them by number, not by size.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = prints.repartition(tasks, "fp")
+    candidates = _with_company(spread, radius).repartition(tasks, "fp") if radius % 2 else spread
     flips = F.array(*[F.lit(flip) for flip in _flips(range(BITS), far)])
     emitted = candidates.select("fp", F.explode(flips).alias("flip")).select(
         "fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("variant"), (F.bit_count("flip") <= near).alias("close")
