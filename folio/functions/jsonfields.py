@@ -3,7 +3,7 @@
 Bodies are parsed with ``from_json`` and explicit schemas, so only the members
 that are needed are materialised.  Members whose JSON type may vary are read
 as ``STRING``: Spark then returns strings as their text and any other value as
-compact JSON, and a type mismatch can never be mistaken for broken JSON.
+compact JSON.
 """
 
 from __future__ import annotations
@@ -11,19 +11,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt_record"
+_OPTIONS = {"allowSingleQuotes": "false"}
 
-# Top level of a service body.  Every member is text, so the corrupt-record
-# column is set only by bodies that are not one JSON object.
-TOP_LEVEL_SCHEMA = f"id STRING, state STRING, response STRING, {CORRUPT} STRING"
 
-_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+def parse_object(body: Column, fields: str) -> Column:
+    """Struct of ``fields`` when the text is exactly one JSON object, else null.
+
+    The text is parsed as the first element of an array with one more after it.
+    Text behind the object, a second object or an early end then change the
+    number of elements or break the array, which a plain parse would not notice.
+    A member of another type than its field's is null.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), f"ARRAY<STRUCT<{fields}>>", _OPTIONS)
+    return F.transform(F.array(wrapped), lambda found: F.when(F.size(found) == 2, found[0]))[0]
 
 
 def parse_top_level(body: Column | str) -> Column:
-    """Struct of ``id``, ``state`` and ``response`` (all text) plus the corrupt flag."""
+    """Struct of ``id``, ``state`` and ``response`` (all text), null unless the body is one JSON object."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, TOP_LEVEL_SCHEMA, _PERMISSIVE)
+    return parse_object(b, "id: STRING, state: STRING, response: STRING")
 
 
 def with_top_level(df, body: str = "body", name: str = "_top"):
@@ -37,17 +43,18 @@ def with_top_level(df, body: str = "body", name: str = "_top"):
 
 def is_json_object(parsed: Column) -> Column:
     """True when ``parse_top_level`` read exactly one JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    return parsed.isNotNull()
 
 
 def is_json_text(body: Column | str) -> Column:
-    """True when the text is one JSON object or array.
+    """True when the text is exactly one JSON value.
 
-    Uses the key and length walkers, which tokenise the whole text but build
-    nothing, so it is cheaper than a typed parse.
+    Bare NaN counts as a number, as in parsing, and strings may hold unescaped
+    control characters: what some readers accept must not go unmasked.
     """
     b = F.col(body) if isinstance(body, str) else body
-    return F.json_object_keys(b).isNotNull() | F.json_array_length(b).isNotNull()
+    wrapped = F.from_json(F.concat(F.lit("["), b, F.lit(",0]")), "ARRAY<STRING>", _OPTIONS | {"allowUnquotedControlChars": "true"})
+    return F.coalesce(F.size(wrapped) == 2, F.lit(False))
 
 
 def member_text(parsed: Column, member: str) -> Column:
@@ -72,26 +79,24 @@ def as_double(text: Column) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
 
 
-# Java prints doubles below 1e-3 in E-notation ("9.0E-4") where the JSON text
-# and most producers write "0.0009".  Nested arrays and objects re-serialised by
-# the JSON reader are rewritten to that common notation: plain decimals down
-# to 1e-4, then "5e-05" style.  Only numbers in value position of compact JSON
-# (after ':', ',' or '[' and before ',', ']' or '}') are touched.
-_BEFORE = r"(?<=[:,\[])"
-_AFTER = r"(?=[,\]}])"
-_NUMBER_NOTATION = [
-    (_BEFORE + r"(-?)(\d)\.0E-4" + _AFTER, "$10.000$2"),
-    (_BEFORE + r"(-?)(\d)\.(\d+)E-4" + _AFTER, "$10.000$2$3"),
-    (_BEFORE + r"(-?)(\d)\.0E-([5-9])" + _AFTER, "$1$2e-0$3"),
-    (_BEFORE + r"(-?)(\d)\.(\d+)E-([5-9])" + _AFTER, "$1$2.$3e-0$4"),
-    (_BEFORE + r"(-?)(\d)\.0E-(\d\d+)" + _AFTER, "$1$2e-$3"),
-    (_BEFORE + r"(-?)(\d)\.(\d+)E-(\d\d+)" + _AFTER, "$1$2.$3e-$4"),
-]
-
-
-def plain_number_notation(json_text: Column) -> Column:
-    """Compact JSON text with small numbers written as decimals, not Java E-notation."""
-    out = json_text
-    for pattern, replacement in _NUMBER_NOTATION:
-        out = F.regexp_replace(out, pattern, replacement)
-    return F.when(json_text.rlike(r"\dE-\d"), out).otherwise(json_text)
+# A JSON reader turns numbers into its own notation (0.0005 into 5.0E-4).  To keep
+# them as written, each number is first made a string between two marks, a
+# character of the private use area.  The pattern walks over strings as a whole, so
+# digits within them are left alone.
+_MARK = "\ue000"
+_NUMBER = r'\G((?:[^"\-0-9NI]|"(?:[^"\\]|\\.)*+")*+)(-?(?:[0-9][0-9.eE+\-]*+|NaN|Infinity))'
+
+
+def mark_numbers(body: Column) -> Column:
+    """JSON text with every number as a marked string; see ``as_written``."""
+    return F.regexp_replace(body, _NUMBER, f'$1"{_MARK}$2{_MARK}"')
+
+
+def as_written(value: Column) -> Column:
+    """A value read from marked text, with its numbers as they stood in the body."""
+    return F.when(value.contains(_MARK), F.regexp_replace(value, f'"?{_MARK}([^{_MARK}]*+){_MARK}"?', "$1")).otherwise(value)
+
+
+def marked_int(value: Column) -> Column:
+    """The integer that a marked number stands for; null for strings and other numbers."""
+    return F.regexp_extract(value, f"^{_MARK}(-?[0-9]+){_MARK}$", 1).try_cast("int")

@@ -15,16 +15,17 @@ from folio.functions.jsonfields import is_json_text
 
 # JSON insignificant white space: space, tab, line feed, carriage return.
 _WS = r"[ \t\r\n]*"
-# One character of a JSON string body: anything but quote or backslash, or an escape.
-_CHAR = r'(?:[^"\\]|\\.)'
+# One character of a JSON string body: anything but quote or backslash, or an
+# escape.  A character outside the basic plane is escaped as a pair.
+_CHAR = r'(?:[^"\\]|\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}|\\u[0-9a-fA-F]{4}|\\[^u])'
 _MEMBER = rf'("apiKey"{_WS}:{_WS})'
 
 MASK = "hidden"
 PREFIX_CHARS = 15
 
-_ANY_KEY = rf'{_MEMBER}"{_CHAR}*"'
+_ANY_KEY = rf'{_MEMBER}"{_CHAR}*+"'
 _SHORT_KEY = rf'{_MEMBER}"{_CHAR}{{0,{PREFIX_CHARS}}}"'
-_LONG_KEY = rf'{_MEMBER}"({_CHAR}{{{PREFIX_CHARS}}}){_CHAR}+"'
+_LONG_KEY = rf'{_MEMBER}"({_CHAR}{{{PREFIX_CHARS}}}){_CHAR}++"'
 
 # An unmasked key: a string value that is neither "hidden" nor ends in "...".
 LEAK_PATTERN = rf'"apiKey"{_WS}:{_WS}"(?!{MASK}"){_CHAR}*+(?<!\.\.\.)"'

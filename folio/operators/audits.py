@@ -143,18 +143,20 @@ def approx_confidence_quantiles(extractions: DataFrame) -> DataFrame:
     )
 
 
-DISTINCT_RSD = 0.01
 
 
-def approx_distinct_encounters(extractions: DataFrame) -> DataFrame:
-    """Approximate distinct encounters and exact distinct results per folder of results."""
+def approx_distinct_encounters(parsed: DataFrame) -> DataFrame:
+    """Distinct encounters and results per folder of results.
+
+    An encounter belongs to one result, so counting distinct pids within each
+    result's records and adding up gives the exact number without a sketch.
+    """
+    pids = F.array_distinct(F.filter(F.transform("records", lambda r: r["pid"]), lambda pid: pid.isNotNull()))
     return (
-        extractions.filter(F.col("pid").isNotNull())
-        .groupBy(dir_of("result_path").alias("dir"))
-        .agg(
-            F.countDistinct("result_path").alias("results"),
-            F.approx_count_distinct(F.xxhash64("result_path", "pid"), DISTINCT_RSD).cast("double").alias("encounters_estimate"),
-        )
+        parsed.select(dir_of("result_path").alias("dir"), F.size(pids).alias("encounters"))
+        .filter("encounters > 0")
+        .groupBy("dir")
+        .agg(F.count(F.lit(1)).alias("results"), F.sum("encounters").cast("double").alias("encounters_estimate"))
     )
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.paths import dir_of, name_of
-from folio.operators.joins import join_keys
 from folio.sources.files import index_results
 
 
@@ -33,7 +32,7 @@ def match_documents(result_files: DataFrame, files: DataFrame) -> DataFrame:
         "result_path", pdf_path_of(F.col("result_path")).alias("pdf_path")
     )
     present = files.select(F.col("path").alias("pdf_path"), F.lit(True).alias("_hit"))
-    joined = join_keys(results, present, "pdf_path", "left")
+    joined = results.join(present, "pdf_path", "left")
     return joined.select("result_path", "pdf_path", F.coalesce("_hit", F.lit(False)).alias("matched"))
 
 
@@ -71,18 +70,20 @@ def current_results(index: DataFrame) -> DataFrame:
 def bundle_results(result_files: DataFrame, files: DataFrame) -> DataFrame:
     """One row per PDF with a result: its bytes and the chosen result's full JSON.
 
-    Index, PDF path and body are taken in one projection of the result files;
-    the choice is an aggregate; the bytes are joined once on the PDF path.
+    The choice is made on names alone; only the chosen results' bodies and only
+    the bytes of PDFs are fetched for it.
     Columns: path, result_path, content, result_json.
     """
-    indexed = index_results(result_files, keep=("body",)).withColumn("pdf_path", pdf_path_of(F.col("result_path")))
+    indexed = index_results(result_files).withColumn("pdf_path", pdf_path_of(F.col("result_path")))
     chosen = (
         indexed.filter(F.col("pdf_path").isNotNull())
         .groupBy("pdf_path")
-        .agg(F.max(choice_key("body")).alias("c"))
-        .select(F.col("pdf_path").alias("path"), F.col("c.result_path").alias("result_path"), F.col("c.body").alias("result_json"))
+        .agg(F.max(choice_key()).alias("c"))
+        .select(F.col("pdf_path").alias("path"), F.col("c.result_path").alias("result_path"))
     )
-    return chosen.join(files.select("path", "content"), "path").select("path", "result_path", "content", "result_json")
+    bodies = result_files.select("result_path", F.col("body").alias("result_json"))
+    pdfs = files.filter(F.col("path").endswith(".pdf")).select("path", "content")
+    return chosen.join(pdfs, "path").join(bodies, "result_path").select("path", "result_path", "content", "result_json")
 
 
 def merge_result_catalog(catalog: DataFrame, members: DataFrame, new_index: DataFrame) -> tuple[DataFrame, DataFrame]:

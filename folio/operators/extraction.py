@@ -23,7 +23,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.operators.joins import join_keys
 
 # Functions of this module run inside Python workers.  Sending them by value
 # means executors need pandas and pyarrow, not an installed copy of this package.
@@ -68,16 +67,14 @@ def _apply(extractor: Extractor) -> Callable[[Iterator[pd.DataFrame]], Iterator[
     return run
 
 
-def run_extraction(documents: DataFrame, requests: DataFrame, extractor: Extractor, run_id: str, partitions: int | None = None) -> DataFrame:
+def run_extraction(requests: DataFrame, extractor: Extractor, run_id: str, partitions: int | None = None) -> DataFrame:
     """One response per planned document: the model's envelope, or an error row.
 
-    ``documents`` holds ``path`` and ``content``; ``requests`` holds ``path``,
-    ``md5`` and ``request_json`` (as ``build_requests`` gives them).
+    ``requests`` holds ``path``, ``md5``, ``request_json`` and ``content``, as
+    ``build_requests`` gives them when told to carry the content.
     Columns: job_id, path, http_status, body.
     """
-    # The request side is broadcast when its size allows, so bytes stay where they are read.
-    work = join_keys(documents.select("path", "content"), requests.select("path", "md5", "request_json"), "path", "inner")
-    work = work.select(
+    work = requests.select(
         F.sha2(F.concat_ws("|", "path", "md5", F.lit(run_id)), 256).alias("job_id"), "path", "content", "request_json"
     )
     if partitions:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.paths import name_of
-from folio.operators.joins import join_keys
 from folio.operators.partitioning import spread
 from folio.sources.files import DEFAULT_TYPES, clean_types
 
@@ -59,7 +58,7 @@ def skip_completed(documents: DataFrame, index: DataFrame) -> DataFrame:
     Only names count: error results do not hide a document, and ``a.pdf`` and
     ``a.png`` share the stem ``a``.
     """
-    return join_keys(documents, completed_keys(index), ["dir", "stem"], "left_anti")
+    return documents.join(completed_keys(index), ["dir", "stem"], "left_anti")
 
 
 def _ancestors(dir_col: Column) -> Column:
@@ -109,7 +108,7 @@ def skip_completed_prefix(documents: DataFrame, result_files: DataFrame) -> Data
 
 def skip_pending(documents: DataFrame, ledger: DataFrame) -> DataFrame:
     """Documents whose path has no job in the ledger (exact, after the ledger's trimming)."""
-    return join_keys(documents, ledger.select("path"), "path", "left_anti")
+    return documents.join(ledger.select("path"), "path", "left_anti")
 
 
 def plan_submissions(documents: DataFrame, index: DataFrame, ledger: DataFrame, reprocess: bool = False) -> DataFrame:
@@ -255,17 +254,25 @@ def build_requests(
     job_name: str = DEFAULT_JOB_NAME,
     model: str = DEFAULT_MODEL,
     confidence: float = DEFAULT_CONFIDENCE,
+    planned: DataFrame | None = None,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """One extraction request per document, with its fingerprint and upload data key.
 
+    With ``planned``, only for the documents whose ``path`` it lists.  Plan and
+    data keys are joined first, so the bytes meet one narrow table, once.
+
     Request constants: ``dataType`` "blob", ``encodingType`` "base64/utf-8",
     ``isPerformOCR`` true; ``mimeType`` is the bare extension.  A missing data
     key is written as JSON null.
-    Columns: path, name, mime_type, model, confidence, size_bytes, md5, data_key, request_json.
+    Columns: path, name, mime_type, model, confidence, size_bytes, md5, data_key,
+    request_json, then the document columns named in ``carry``.
     """
     keys = latest_upload_key(locations).select("path", "data_key")
-    docs = spread(documents).select("path", "name", "ext", "size_bytes", F.md5("content").alias("md5"))
-    joined = docs.join(keys, "path", "left")
+    if planned is not None:
+        keys = planned.select("path").distinct().join(keys, "path", "left")
+    docs = documents.select("path", "name", "ext", "size_bytes", F.md5("content").alias("md5"), *carry)
+    joined = docs.join(keys, "path", "left" if planned is None else "inner")
     document = F.struct(
         F.col("name").alias("name"),
         F.lit("blob").alias("dataType"),
@@ -289,4 +296,5 @@ def build_requests(
         "md5",
         "data_key",
         F.to_json(request, {"ignoreNullFields": "false"}).alias("request_json"),
+        *carry,
     )

@@ -12,16 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.functions.jsonfields import as_double, as_int, is_json_object, parse_top_level, plain_number_notation, with_top_level
+from folio.functions.jsonfields import as_double, as_int, as_written, is_json_object, mark_numbers, marked_int, parse_object, with_top_level
 from folio.functions.paths import name_of
 from folio.operators.partitioning import spread
 from folio.functions.redact import leak_count
 from folio.sources.files import index_results
 
 RECORD = "MAP<STRING, STRING>"
-RESPONSE_SCHEMA = (
-    "processedDocument STRUCT<name: STRING>, "
-    "result STRUCT<METADATA: STRUCT<pagesProcessed: INT>, RESULT: ARRAY<STRING>>"
+ENVELOPE = (
+    "response: STRUCT<processedDocument: STRUCT<name: STRING>, "
+    "result: STRUCT<METADATA: STRUCT<pagesProcessed: STRING>, RESULT: ARRAY<STRING>>>"
 )
 
 # Record fields that flatten_extractions types; all others stay in ``extra``.
@@ -35,37 +35,37 @@ def parse_results(result_files: DataFrame, carry: tuple[str, ...] = ()) -> DataF
     "no_response" when it has no object member ``response``; the other columns
     are then null.  ``records`` keeps the object elements of
     ``response.result.RESULT`` in order, each as a map from field name to text
-    (strings as their text, other values as compact JSON, JSON null as null).
+    (strings as their text, numbers as written, other values as compact JSON, JSON
+    null as null).  ``ordinals`` has each record's 0-based position in that array.
 
     Columns: result_path, origin_document_name, pages_processed, records,
-    parse_error, then the input columns named in ``carry``.
+    parse_error, ordinals, then the input columns named in ``carry``.
     """
     # Each parse stage is produced by a one-row generator.  Filters written
     # downstream (on parse_error, or inferred from exploding the records) can
     # then not be pushed beneath the parse and repeat it once per reference.
-    top = parse_top_level("body")
-    staged = spread(result_files).select("result_path", *carry, F.explode(F.array(top)).alias("top"))
-    ok = is_json_object(F.col("top"))
-    response_text = F.col("top.response")
-    has_response = ok & F.coalesce(response_text.startswith("{"), F.lit(False))
-    response = F.when(has_response, F.from_json(response_text, RESPONSE_SCHEMA))
-    parsed = staged.select(
+    envelope = parse_object(mark_numbers(F.col("body")), ENVELOPE)
+    parsed = spread(result_files).select("result_path", *carry, F.explode(F.array(envelope)).alias("top"))
+    response = F.col("top.response")
+    elements = F.transform(
+        response["result"]["RESULT"], lambda e, i: F.struct(i.alias("ordinal"), F.when(e.startswith("{"), F.from_json(e, RECORD)).alias("record"))
+    )
+    staged = parsed.select(
         "result_path",
         *carry,
-        F.when(~ok, F.lit("invalid_json")).when(~has_response, F.lit("no_response")).alias("parse_error"),
-        F.explode(F.array(response)).alias("response"),
-    )
-    elements = F.col("response.result.RESULT")
-    records = F.transform(
-        F.filter(elements, lambda e: e.startswith("{")),
-        lambda e: F.transform_values(F.from_json(e, RECORD), lambda k, v: plain_number_notation(v)),
+        name_of(as_written(response["processedDocument"]["name"])).alias("origin_document_name"),
+        marked_int(response["result"]["METADATA"]["pagesProcessed"]).alias("pages_processed"),
+        F.when(F.col("top").isNull(), "invalid_json").when(response.isNull(), "no_response").alias("parse_error"),
+        F.explode(F.array(F.filter(elements, lambda e: e.record.isNotNull()))).alias("kept"),
     )
-    return parsed.select(
+    records = F.transform("kept", lambda e: F.transform_values(e.record, lambda k, v: as_written(v)))
+    return staged.select(
         "result_path",
-        name_of(F.col("response.processedDocument.name")).alias("origin_document_name"),
-        F.col("response.result.METADATA.pagesProcessed").alias("pages_processed"),
+        "origin_document_name",
+        "pages_processed",
         F.explode(F.array(records)).alias("records"),
         "parse_error",
+        F.col("kept.ordinal").alias("ordinals"),
         *carry,
     )
 
@@ -97,7 +97,7 @@ def record_confidence(r: Column) -> Column:
 def flatten_extractions(parsed: DataFrame) -> DataFrame:
     """One typed row per record of every parsed result, repeats included.
 
-    ``ordinal`` is the record's 0-based position; ``OriginDocumentName`` comes
+    ``ordinal`` is the record's 0-based position in the result; ``OriginDocumentName`` comes
     from the envelope and replaces any record field of that name; fields other
     than the typed ones stay in ``extra``.
 
@@ -107,7 +107,8 @@ def flatten_extractions(parsed: DataFrame) -> DataFrame:
     rec = F.col("rec")
     return (
         parsed.filter(F.col("parse_error").isNull())
-        .select("result_path", "origin_document_name", F.posexplode("records").alias("ordinal", "rec"))
+        .select("result_path", "origin_document_name", F.explode(F.arrays_zip("records", "ordinals")).alias("e"))
+        .select("result_path", "origin_document_name", F.col("e.records").alias("rec"), F.col("e.ordinals").alias("ordinal"))
         .select(
             "result_path",
             F.col("ordinal").cast("int").alias("ordinal"),

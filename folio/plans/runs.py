@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from folio.functions.redact import hide_keys
 from folio.operators import audits, bundles, intake, jobs, results
-from folio.operators.joins import join_keys
 from folio.sinks import writers
 from folio.sources import files as src
 
@@ -55,7 +54,7 @@ def post_run(
     planned = intake.plan_submissions(keys, src.index_results(result_files), src.read_ledger(ledger_lines))
     # Fingerprints are taken where the bytes are read; only the narrow request
     # rows meet the plan, so document bytes never cross a shuffle.
-    requests = join_keys(intake.build_requests(documents, locations, **request_options), planned.select("path"), "path", "left_semi")
+    requests = intake.build_requests(documents, locations, planned=planned, **request_options)
     requests.write.mode("errorifexists").parquet(f"{out}/requests")
     return SubmitOutputs(spark.read.parquet(f"{out}/requests"), spark.read.parquet(f"{out}/type_counts"))
 

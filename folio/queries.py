@@ -56,7 +56,7 @@ def _reconciled(t: Tables) -> DataFrame:
 
 def parse_results(spark: SparkSession, folder: str) -> DataFrame:
     """Each result file parsed into document name, page count, records and parse error."""
-    return _parsed(Tables(spark, folder))
+    return _parsed(Tables(spark, folder)).drop("ordinals")
 
 
 def flatten_extractions(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,8 +146,8 @@ def approx_confidence_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_encounters(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct encounters per folder of results."""
-    return audits.approx_distinct_encounters(_extractions(Tables(spark, folder)))
+    """Distinct encounters per folder of results."""
+    return audits.approx_distinct_encounters(_parsed(Tables(spark, folder)))
 
 
 def encounter_label_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -462,10 +462,8 @@ def write_results(spark: SparkSession, folder: str) -> DataFrame:
     return src.index_results(stored, keep=("body",)).select("result_path", "job_id", "state", "body")
 
 
-def _csv_rows(t: Tables, root: str = INTAKE_ROOT) -> DataFrame:
-
-    scoped = src.read_results(t.result_files, root, recursive=True)
-    return writers.csv_rows(results.sort_extractions(results.flatten_extractions(results.parse_results(scoped))))
+def _csv_rows(t: Tables) -> DataFrame:
+    return writers.csv_rows(results.sort_extractions(_extractions(t)))
 
 
 def write_document_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -548,9 +546,9 @@ def run_extraction(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     documents = src.scan_documents(t.scan_files)
     planned = intake.plan_submissions(documents.drop("content"), src.index_results(t.result_files), _ledger(t))
-    requests = intake.build_requests(documents.join(planned.select("path"), "path", "left_semi"), t.upload_locations)
+    requests = intake.build_requests(documents, t.upload_locations, planned=planned, carry=("content",))
     out = work_folder(spark, "extraction")
-    extraction.run_extraction(documents, requests, extraction.page_count_extractor, run_id=out.rsplit("/", 1)[-1]).write.parquet(out)
+    extraction.run_extraction(requests, extraction.page_count_extractor, run_id=out.rsplit("/", 1)[-1]).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from folio.functions.paths import dir_of, name_of, stem_of
 from folio.functions.redact import hide_keys
-from folio.operators.joins import join_keys
 
 CSV_OPTIONS = {
     "header": "true",
@@ -56,15 +55,12 @@ def result_path_for(path_col, job_id_col, state_col):
 def finished_results(reconciled: DataFrame, polls: DataFrame) -> DataFrame:
     """Redacted body of the deciding response of every finished job.
 
-    The deciding poll ids select their bodies with a semi join, so only those
-    bodies leave the scan; repeated deliveries of a poll collapse afterwards.
     Columns: result_path, job_id, state, body.
     """
     finished = reconciled.filter(F.col("finished")).select("job_id", "path", "state", F.col("decided_poll_id").alias("poll_id"))
-    # The deciding poll ids are broadcast when their count allows, so poll
-    # bodies are filtered where they are read instead of being shuffled.
-    bodies = join_keys(polls.select("poll_id", "body"), finished.select("poll_id"), "poll_id", "left_semi").dropDuplicates(["poll_id"])
-    return finished.join(bodies, "poll_id").select(
+    # One join brings the bodies in; only then do repeated deliveries collapse.
+    bodies = polls.select("poll_id", "body")
+    return finished.join(bodies, "poll_id").dropDuplicates(["job_id", "path", "poll_id"]).select(
         result_path_for(F.col("path"), F.col("job_id"), F.col("state")).alias("result_path"),
         "job_id",
         "state",

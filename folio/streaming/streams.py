@@ -41,9 +41,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def _run(writer, trigger: dict | None, timeout_s: float | None):
     query = writer.trigger(**(trigger or {"availableNow": True})).start()
-    query.awaitTermination(timeout_s)
+    ended = query.awaitTermination(timeout_s) if timeout_s is not None else query.awaitTermination()
     if query.isActive:
         query.stop()
+        if ended is False and "availableNow" in (trigger or {"availableNow": True}):
+            raise TimeoutError(f"stream {query.name or query.id} had not read all its input after {timeout_s} s")
     exc = query.exception()
     if exc is not None:
         raise RuntimeError(f"stream {query.name or query.id} failed: {exc}")

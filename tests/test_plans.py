@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -43,9 +44,9 @@ def test_page_audits_need_no_keyed_shuffle(spark, sf_mid):
 
 def test_each_body_is_parsed_once(spark, sf_mid):
     plan = plan_of(Q.flatten_extractions(spark, sf_mid))
-    assert plan.count("from_json(StructField(id,StringType,true)") == 1
+    assert len(re.findall(r"from_json\(\S*StructField\(response,", plan)) == 1
     plan = plan_of(Q.classify_responses(spark, sf_mid))
-    assert plan.count("from_json(StructField(id,StringType,true)") == 1
+    assert len(re.findall(r"from_json\(\S*StructField\(id,", plan)) == 1
 
 
 def test_job_decisions_aggregate_partially(spark, sf_mid):
@@ -71,7 +72,7 @@ def test_request_building_keeps_bytes_local(spark, sf_mid):
     t = Tables(spark, sf_mid)
     documents = src.scan_documents(t.scan_files)
     planned = intake.plan_submissions(documents.drop("content"), src.index_results(t.result_files), src.read_ledger(t.ledger_lines))
-    requests = intake.join_keys(intake.build_requests(documents, t.upload_locations), planned.select("path"), "path", "left_semi")
+    requests = intake.build_requests(documents, t.upload_locations, planned=planned)
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
         requests.explain(mode="formatted")
