@@ -20,7 +20,7 @@ import base64
 import os
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import product
 
@@ -40,7 +40,7 @@ WHITE_SPACE = "\t\n\v\f\r \x85\xa0               
 
 #: Code points of text handled at once.
 BLOCK = 1 << 18
-CACHED_PIECES = 1 << 20
+CACHED_PIECES = 1 << 18
 
 
 def _next_state(state: int, kind: int) -> int:
@@ -208,7 +208,7 @@ def _coder(path: str) -> BytePairs:
     return BytePairs(load_ranks(path))
 
 
-def _blocks(texts: list[str]) -> Iterator[list[str]]:
+def _blocks(texts: Iterable[str]) -> Iterator[list[str]]:
     """Texts in runs of about ``BLOCK`` code points; a longer text is a run of its own."""
     run, size = [], 0
     for text in texts:
@@ -239,7 +239,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
         coder = _coder(ranks_path)
         for batch in batches:
             at = 0
-            for texts in _blocks([t or "" for t in batch.column(1).to_pylist()]):
+            for texts in _blocks(t.as_py() or "" for t in batch.column(1)):
                 ids = [coder.encode(pieces) for pieces in split_pieces(texts)]
                 offsets = [coder.offsets(i).astype("<u4").tobytes() for i in ids]
                 yield pa.RecordBatch.from_arrays(
@@ -257,7 +257,8 @@ def decode_tokens(encoded: DataFrame, ranks_path: str) -> DataFrame:
     @F.arrow_udf("binary")
     def decode(ids: pa.Array, offsets: pa.Array) -> pa.Array:
         coder = _coder(ranks_path)
-        rows = zip(ids.to_pylist(), offsets.to_pylist())
-        return pa.array([None if i is None or o is None else coder.decode(i, o) for i, o in rows], pa.binary())
+        # One row at a time: a batch's ids as Python objects take several times its memory.
+        rows = ((i.as_py(), o.as_py()) for i, o in zip(ids, offsets))
+        return pa.array((None if i is None or o is None else coder.decode(i, o) for i, o in rows), pa.binary())
 
     return encoded.withColumn("decoded", decode("ids", "offsets"))
