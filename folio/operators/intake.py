@@ -298,3 +298,18 @@ def build_requests(
         F.to_json(request, {"ignoreNullFields": "false"}).alias("request_json"),
         *carry,
     )
+
+
+def plan_unique_submissions(status: DataFrame, fingerprints: DataFrame) -> DataFrame:
+    """Plan the documents still to be extracted so that equal bytes are sent only once.
+
+    ``status`` has path and status, ``fingerprints`` path and md5.  The result of a
+    document comes from the first path, in code point order, among its identical
+    twins that are completed, else pending, else any.
+    Columns: path, md5, send, source_path.
+    """
+    known = status.select("path", "status").join(fingerprints.select("path", "md5"), "path")
+    first = lambda *states: F.min(F.when(F.col("status").isin(*states), F.col("path")))
+    sources = known.groupBy("md5").agg(F.coalesce(first("completed"), first("pending"), F.min("path")).alias("source_path"))
+    todo = known.filter(F.col("status").isin("new", "failed")).join(sources, "md5")
+    return todo.select("path", "md5", (F.col("path") == F.col("source_path")).alias("send"), "source_path")

@@ -235,6 +235,13 @@ def document_status(spark: SparkSession, folder: str) -> DataFrame:
     return _status(Tables(spark, folder)).drop("dir", "stem")
 
 
+def plan_unique_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents still to be extracted, each distinct scan to be sent only once."""
+    t = Tables(spark, folder)
+    documents = _documents(t, with_content=True)
+    return intake.plan_unique_submissions(_status(t), documents.select("path", F.md5("content").alias("md5")))
+
+
 def folder_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Documents per folder and status."""
     return intake.folder_progress(_status(Tables(spark, folder)))
@@ -466,6 +473,12 @@ def _csv_rows(t: Tables) -> DataFrame:
     return writers.csv_rows(results.sort_extractions(_extractions(t)))
 
 
+def result_store_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Finished results whose path an earlier run filled with other content."""
+    t = Tables(spark, folder)
+    return writers.result_conflicts(writers.finished_results(_reconciled(t), t.status_polls), t.stored_results)
+
+
 def write_document_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write one sorted CSV per result file; return the rows written."""
     out = work_folder(spark, "document_csv")

@@ -88,10 +88,16 @@ def write_results(results: DataFrame, store: str) -> DataFrame:
     return results
 
 
-def result_conflicts(results: DataFrame, store: str) -> DataFrame:
-    """Stored results whose body differs from the one a run wanted to store."""
-    stored = results.sparkSession.read.parquet(store).select("result_path", F.col("body").alias("stored_body"))
-    return results.join(stored, "result_path").filter(F.col("body") != F.col("stored_body"))
+def result_conflicts(results: DataFrame, stored: DataFrame) -> DataFrame:
+    """Results that can't be stored because their path holds another body already.
+
+    ``stored`` has result_path, stored_at and body.  How a key was masked is no
+    difference, since keys are hidden on both sides before comparing.
+    Columns: result_path, job_id, state, body, stored_at.
+    """
+    earlier = stored.select("result_path", hide_keys(F.col("body")).alias("stored_body"), "stored_at")
+    differs = ~F.col("body").eqNullSafe(F.col("stored_body"))
+    return results.join(earlier, "result_path").filter(differs).select("result_path", "job_id", "state", "body", "stored_at")
 
 
 def read_result_store(spark: SparkSession, store: str) -> DataFrame:

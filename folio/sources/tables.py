@@ -18,6 +18,7 @@ RAW_TABLES = (
     "submission_replies",
     "status_polls",
     "upload_locations",
+    "stored_results",
 )
 
 
