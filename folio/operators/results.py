@@ -94,7 +94,7 @@ def record_confidence(r: Column) -> Column:
     return as_double(r["confidence"])
 
 
-def flatten_extractions(parsed: DataFrame) -> DataFrame:
+def flatten_extractions(parsed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per record of every parsed result, repeats included.
 
     ``ordinal`` is the record's 0-based position in the result; ``OriginDocumentName`` comes
@@ -102,13 +102,13 @@ def flatten_extractions(parsed: DataFrame) -> DataFrame:
     than the typed ones stay in ``extra``.
 
     Columns: result_path, ordinal, OriginDocumentName, OriginDocumentPage, label,
-    confidence, pid, extra.
+    confidence, pid, extra, then the parsed columns named in ``carry``.
     """
     rec = F.col("rec")
     return (
         parsed.filter(F.col("parse_error").isNull())
-        .select("result_path", "origin_document_name", F.explode(F.arrays_zip("records", "ordinals")).alias("e"))
-        .select("result_path", "origin_document_name", F.col("e.records").alias("rec"), F.col("e.ordinals").alias("ordinal"))
+        .select("result_path", *carry, "origin_document_name", F.explode(F.arrays_zip("records", "ordinals")).alias("e"))
+        .select("result_path", *carry, "origin_document_name", F.col("e.records").alias("rec"), F.col("e.ordinals").alias("ordinal"))
         .select(
             "result_path",
             F.col("ordinal").cast("int").alias("ordinal"),
@@ -118,6 +118,7 @@ def flatten_extractions(parsed: DataFrame) -> DataFrame:
             record_confidence(rec).alias("confidence"),
             rec["pid"].alias("pid"),
             F.map_filter(rec, lambda k, v: ~k.isin(TYPED_FIELDS)).alias("extra"),
+            *carry,
         )
     )
 

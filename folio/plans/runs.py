@@ -15,14 +15,15 @@ Each run takes its inputs as DataFrames and its output folders as arguments.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions.redact import hide_keys
-from folio.operators import audits, bundles, intake, jobs, results
-from folio.sinks import writers
+from folio.operators import audits, bundles, extracted, extraction, intake, jobs, results
+from folio.sinks import versions, writers
 from folio.sources import files as src
 
 
@@ -90,7 +91,8 @@ def get_run(ledger_lines: DataFrame, polls: DataFrame, store: str, ledger_out: s
     finished = writers.finished_results(reconciled, polls)
     writers.write_results(finished, store)
     writers.write_ledger(reconciled.filter(~F.col("finished")), ledger_out, replace=replace_ledger)
-    return CollectOutputs(get_run_rows(reconciled), jobs.pending_summary(reconciled), ledger_out, store)
+    jobs.pending_summary(reconciled).write.mode("overwrite").parquet(f"{ledger_out}.pending")
+    return CollectOutputs(get_run_rows(reconciled), spark.read.parquet(f"{ledger_out}.pending"), ledger_out, store)
 
 
 def resume_collection(ledger_lines: DataFrame, polls: DataFrame, store: str, ledger_out: str) -> CollectOutputs:
@@ -110,6 +112,101 @@ def get_run_rows(reconciled: DataFrame) -> DataFrame:
     return reconciled.select("job_id", "path", "state", "finished", F.when(F.col("finished"), path).alias("result_path"))
 
 
+def current_ledger(spark: SparkSession, state: str) -> DataFrame:
+    """Lines of the ledger that the last run under ``state`` left behind."""
+    return src.read_ledger_text(spark, versions.current(spark, f"{state}/ledgers"))
+
+
+def save_ledger(pending: DataFrame, state: str) -> None:
+    """Write (job_id, path) rows as the ledger that the next run under ``state`` starts from."""
+    out = f"{state}/ledgers/{uuid.uuid4().hex}"
+    writers.write_ledger(pending, out)
+    versions.publish(pending.sparkSession, f"{state}/ledgers", out)
+
+
+def collect_next(polls: DataFrame, state: str) -> CollectOutputs:
+    """Collect mode from where the last run under ``state`` stopped.
+
+    The new ledger is published after the results are stored, so a run that stops
+    before is simply repeated from the same ledger.
+    """
+    spark = polls.sparkSession
+    out = f"{state}/ledgers/{uuid.uuid4().hex}"
+    collected = get_run(current_ledger(spark, state), polls, f"{state}/results", out)
+    versions.publish(spark, f"{state}/ledgers", out)
+    return collected
+
+
+def full_run(ledger_lines: DataFrame, replies: DataFrame, polls: DataFrame, state: str, cutoff: Column) -> DataFrame:
+    """Collect what was answered before ``cutoff``, record new submissions, collect again.
+
+    Each step goes on from the ledger that the last one left under ``state``.  A job
+    finished in the first run does not return to the ledger with the submissions.
+    Columns: job_id, path, run, state, result_path; the last three are null while pending.
+    """
+    spark = polls.sparkSession
+    accepted = jobs.accept_submissions(replies)
+    save_ledger(jobs.enqueue_jobs(src.read_ledger(ledger_lines), accepted.filter("false")), state)
+    first = collect_next(polls.filter(F.col("polled_at") < cutoff), state).jobs.filter("finished")
+    added = accepted.join(first.select("job_id"), "job_id", "left_anti")
+    save_ledger(jobs.enqueue_jobs(src.read_ledger(current_ledger(spark, state)), added), state)
+    second = collect_next(polls, state).jobs
+    both = first.withColumn("run", F.lit(1)).unionByName(second.withColumn("run", F.when(F.col("finished"), 2)))
+    return both.select("job_id", "path", "run", F.when(F.col("finished"), F.col("state")).alias("state"), "result_path")
+
+
+def refresh_extractions(result_files: DataFrame, root: str) -> DataFrame:
+    """Bring the table of current extracted values under ``root`` up to date with more results.
+
+    The rows of newly chosen results are appended as a batch of their own.  Which
+    result counts for a document is a narrow table; publishing its next version
+    replaces all rows of a document at once, without rewriting the others.
+    """
+    spark = result_files.sparkSession
+    batch = f"b{uuid.uuid4().hex}"
+    extracted.usable_results(result_files).write.parquet(f"{root}/parsed/{batch}")
+    parsed = spark.read.parquet(f"{root}/parsed/{batch}")
+    before = versions.current(spark, f"{root}/chosen")
+    chosen_at = f"{root}/chosen/{batch}"
+    extracted.choose_results(parsed, batch, before and spark.read.parquet(before)).write.parquet(chosen_at)
+    chosen = spark.read.parquet(chosen_at)
+    fresh = parsed.join(chosen.filter(F.col("batch") == batch).select("result_path"), "result_path", "left_semi")
+    extracted.document_values(fresh).write.parquet(f"{root}/values/batch={batch}")
+    versions.publish(spark, f"{root}/chosen", chosen_at)
+    return current_extractions(spark, root)
+
+
+def current_extractions(spark: SparkSession, root: str) -> DataFrame:
+    """The table that ``refresh_extractions`` keeps: all values of each document's current result."""
+    chosen = spark.read.parquet(versions.current(spark, f"{root}/chosen")).select("result_path", "batch")
+    return spark.read.parquet(f"{root}/values").join(chosen, ["result_path", "batch"], "left_semi").select(
+        "dir", "stem", "result_path", "ordinal", "OriginDocumentPage", "label", "confidence", "pid", "value"
+    )
+
+
+def extraction_outcomes(
+    files: DataFrame, result_files: DataFrame, ledger_lines: DataFrame, locations: DataFrame, extractor: extraction.Extractor, out: str
+) -> DataFrame:
+    """Run a model over every planned document, collect its responses and audit their pages.
+
+    The responses are stored once, then classified, reconciled and stored as results
+    like those of the service.  A document on which the model fails gets state "error".
+    Columns: path, state, pages_processed, records, missing_pages.
+    """
+    spark = files.sparkSession
+    documents = src.scan_documents(files)
+    planned = intake.plan_submissions(documents.drop("content"), src.index_results(result_files), src.read_ledger(ledger_lines))
+    requests = intake.build_requests(documents, locations, planned=planned, carry=("content",))
+    answered = extraction.run_extraction(requests, extractor, run_id=out.rsplit("/", 1)[-1])
+    answered.withColumns({"poll_id": F.monotonically_increasing_id(), "polled_at": F.current_timestamp()}).write.parquet(f"{out}/responses")
+    responses = spark.read.parquet(f"{out}/responses")
+    jobs.reconcile_jobs(responses, jobs.classify_responses(responses)).write.parquet(f"{out}/jobs")
+    reconciled = spark.read.parquet(f"{out}/jobs")
+    writers.write_results(writers.finished_results(reconciled, responses.drop("path")), f"{out}/results")
+    coverage = audits.page_coverage(results.parse_results(writers.read_result_store(spark, f"{out}/results")))
+    return get_run_rows(reconciled).join(coverage, "result_path", "left").select("path", "state", "pages_processed", "records", "missing_pages")
+
+
 def both_run(
     files: DataFrame,
     result_files: DataFrame,
@@ -183,6 +280,19 @@ def convert_results(result_files: DataFrame, root: str, out: str, split_pid: boo
     return ConvertOutputs(rows, split, spark.read.parquet(f"{out}/pages_without_predictions"), spark.read.parquet(f"{out}/pages_without_pid"), spark.read.parquet(f"{out}/malformed"))
 
 
+def convert_all_fields(result_files: DataFrame, out: str) -> DataFrame:
+    """Convert every result to one sorted CSV with all fields its records have.
+
+    Files that cannot be parsed are listed under ``out``/malformed.
+    Columns: result_path, position, columns, fields.
+    """
+    sized = result_files.select("result_path", "body", F.char_length("body").cast("bigint").alias("chars"))
+    results.parse_results(sized, carry=("chars",)).write.parquet(f"{out}/parsed")
+    parsed = result_files.sparkSession.read.parquet(f"{out}/parsed")
+    parsed.filter("parse_error is not null").select("result_path", "parse_error", "chars").write.parquet(f"{out}/malformed")
+    return writers.write_all_fields_csv(writers.all_field_rows(parsed), f"{out}/documents")
+
+
 @dataclass
 class EmbedOutputs:
     bundles: DataFrame

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions.redact import redact
-from folio.operators import audits, bundles, extraction, intake, jobs, results
+from folio.operators import audits, bundles, extracted, extraction, intake, jobs, results
 from folio.plans import runs
 from folio.session import work_folder
 from folio.sinks import writers
@@ -432,10 +432,10 @@ def bundle_results(spark: SparkSession, folder: str) -> DataFrame:
     return bundles.bundle_results(t.result_files, t.scan_files)
 
 
-CATALOG_CUTOFF = "2026-05-01 00:00:00"
+CUTOFF = "2026-05-01 00:00:00Z"
 
 
-def upsert_result_catalog(spark: SparkSession, folder: str, cutoff: str = CATALOG_CUTOFF) -> DataFrame:
+def upsert_result_catalog(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
     """Build a result catalog from files before ``cutoff``, then merge the later ones in.
 
     The catalog and its member list are stored as versions under a work
@@ -536,6 +536,37 @@ def submit_and_enqueue(spark: SparkSession, folder: str) -> DataFrame:
     return runs.submit_and_enqueue(t.ledger_lines, t.submission_replies, work_folder(spark, "submit_and_enqueue"))
 
 
+def full_run(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Collect the responses before ``cutoff``, record new submissions, collect again."""
+    t = Tables(spark, folder)
+    return runs.full_run(t.ledger_lines, t.submission_replies, t.status_polls, work_folder(spark, "full_run"), F.to_timestamp(F.lit(cutoff)))
+
+
+def refresh_extractions(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
+    """Build the table of current extracted values from files before ``cutoff``, then merge the later ones in."""
+    files, at = Tables(spark, folder).result_files, F.to_timestamp(F.lit(cutoff))
+    root = work_folder(spark, "extractions")
+    runs.refresh_extractions(files.filter(F.col("modified_at") < at), root)
+    return runs.refresh_extractions(files.filter(F.col("modified_at") >= at), root)
+
+
+def encounter_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One nested record per encounter of each document's current result."""
+    return extracted.encounter_records(runs.refresh_extractions(Tables(spark, folder).result_files, work_folder(spark, "extractions")))
+
+
+def reprocess_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Extracted values that differ between a document's latest two results."""
+    parsed = f"{work_folder(spark, 'reprocess_changes')}/parsed"
+    extracted.usable_results(Tables(spark, folder).result_files).write.parquet(parsed)
+    return extracted.reprocess_changes(spark.read.parquet(parsed))
+
+
+def convert_results_all_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Convert every result to one sorted CSV with all fields of its records."""
+    return runs.convert_all_fields(Tables(spark, folder).result_files, work_folder(spark, "convert_all_fields")).drop("columns")
+
+
 def convert_results_to_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Convert every result under the intake root to sorted CSV, with page reports."""
     t = Tables(spark, folder)

@@ -15,12 +15,13 @@ Outputs are Spark datasets under an output root, not files beside the inputs:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folio.functions.paths import dir_of, name_of, stem_of
 from folio.functions.redact import hide_keys
+from folio.operators.results import record_confidence, record_page
+from folio.sinks.versions import read_or_none
 
 CSV_OPTIONS = {
     "header": "true",
@@ -35,15 +36,6 @@ CSV_OPTIONS = {
 }
 
 
-def _read_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
-    try:
-        return spark.read.format(fmt).load(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 # --- stored results --------------------------------------------------------------
 
 
@@ -76,7 +68,7 @@ def write_results(results: DataFrame, store: str) -> DataFrame:
     was (see ``result_conflicts``).  Returns the rows that were given.
     """
     spark = results.sparkSession
-    existing = _read_or_none(spark, store)
+    existing = read_or_none(spark, store)
     rows = results.select("result_path", "job_id", "state", "body")
     todo = rows if existing is None else rows.join(existing.select("result_path"), "result_path", "left_anti")
     (
@@ -102,7 +94,7 @@ def result_conflicts(results: DataFrame, stored: DataFrame) -> DataFrame:
 
 def read_result_store(spark: SparkSession, store: str) -> DataFrame:
     """A result store as ``result_files`` rows (result_path, modified_at, body)."""
-    existing = _read_or_none(spark, store)
+    existing = read_or_none(spark, store)
     if existing is None:
         return spark.createDataFrame([], "result_path string, modified_at timestamp, body string")
     return existing.select("result_path", "modified_at", "body")
@@ -166,20 +158,35 @@ def _stage_rows(rows: DataFrame, out: str, keys: dict) -> DataFrame:
     keyed = rows
     for name, expr in keys.items():
         keyed = keyed.withColumn(name, expr)
-    keyed.write.mode("overwrite").parquet(f"{out}/rows")
+    keyed.write.mode("errorifexists").parquet(f"{out}/rows")
     return rows.sparkSession.read.parquet(f"{out}/rows")
 
 
-def _write_csv_files(table: DataFrame, out: str, keys: list[str], file_columns: list[str]) -> None:
-    (
-        table.repartition(_output_partitions(table), *keys)
-        .sortWithinPartitions(*keys, "position")
-        .select(*keys, *file_columns)
-        .write.mode("overwrite")
-        .options(**CSV_OPTIONS)
-        .partitionBy(*keys)
-        .csv(f"{out}/csv")
-    )
+#: Folders that one write may make; Spark's driver holds the names of all folders of a write.
+FOLDERS_PER_WRITE = 500_000
+
+
+def _write_folders(table: DataFrame, out: str, keys: list[str], order: str, columns: list[str], fmt: str, **options: str) -> None:
+    """Write one file per key folder, its rows by ``order``, in as many writes as the folders need.
+
+    The first key is a hexadecimal digest, so equal ranges of it hold about equally
+    many folders.
+    """
+    folders = table.agg(F.approx_count_distinct(F.struct(*keys))).first()[0]
+    writes = 1 + folders // FOLDERS_PER_WRITE
+    starts = [f"{number * 16**6 // writes:06x}" for number in range(writes)]
+    for start, end in zip(starts, [*starts[1:], "g"]):
+        (
+            table.filter((F.col(keys[0]) >= start) & (F.col(keys[0]) < end))
+            .repartition(_output_partitions(table), *keys)
+            .sortWithinPartitions(*keys, order)
+            .select(*keys, *columns)
+            .write.mode("append")
+            .options(**options)
+            .partitionBy(*keys)
+            .format(fmt)
+            .save(f"{out}/csv")
+        )
 
 
 def write_document_csv(rows: DataFrame, out: str) -> DataFrame:
@@ -190,7 +197,7 @@ def write_document_csv(rows: DataFrame, out: str) -> DataFrame:
     Returns the rows as stored in the export's row table.
     """
     table = _stage_rows(rows, out, {"result": F.sha2("result_path", 256)})
-    _write_csv_files(table, out, ["result"], _file_columns(rows))
+    _write_folders(table, out, ["result"], "position", _file_columns(rows), "csv", **CSV_OPTIONS)
     return table.select(*rows.columns)
 
 
@@ -209,7 +216,56 @@ def write_pid_csv(rows: DataFrame, out: str) -> DataFrame:
     """
     keys = {"result": F.sha2("result_path", 256), "encounter": F.concat(F.lit("p"), F.hex("pid"))}
     table = _stage_rows(rows, out, keys)
-    _write_csv_files(table, out, ["result", "encounter"], _file_columns(rows))
+    _write_folders(table, out, ["result", "encounter"], "position", _file_columns(rows), "csv", **CSV_OPTIONS)
+    return table.select(*rows.columns)
+
+
+def all_field_rows(parsed: DataFrame) -> DataFrame:
+    """Each result's records in export order, with every field that any of them has.
+
+    ``columns`` lists the result's fields in order of first appearance;
+    ``OriginDocumentName`` always holds the result's document name.  A result's rows
+    are ordered within its own record array, without a shuffle.
+    Columns: result_path, position, columns, fields.
+    """
+    name = "OriginDocumentName"
+    seen = F.array_distinct(F.concat(F.flatten(F.transform("records", lambda r: F.map_keys(r))), F.array(F.lit(name))))
+
+    def place(record, i):
+        page, label, confidence = record_page(record), record["label"], record_confidence(record)
+        return F.struct(page.isNull(), page, label.isNull(), label, confidence.isNull(), -confidence, i.alias("i"))
+
+    def all_fields(place):
+        record = F.get("records", place["i"])
+        return F.map_from_arrays("columns", F.transform("columns", lambda c: F.when(c == name, F.col("origin_document_name")).otherwise(record[c])))
+
+    # One-row generators keep the column list and the order from being worked out anew per record.
+    listed = parsed.filter("parse_error is null").select(
+        "result_path", "origin_document_name", "records", F.explode(F.array(F.struct(seen.alias("columns"), F.array_sort(F.transform("records", place)).alias("places")))).alias("s")
+    )
+    rows = listed.select("result_path", "origin_document_name", "records", "s.columns", "s.places")
+    return rows.select("result_path", "columns", F.posexplode(F.transform("places", all_fields)).alias("position", "fields")).select("result_path", "position", "columns", "fields")
+
+
+def _csv_line(values):
+    def quoted(value):
+        text = F.coalesce(value, F.lit(""))
+        return F.when(text.rlike('[",\r\n]'), F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
+
+    return F.array_join(F.transform(values, quoted), ",")
+
+
+def write_all_fields_csv(rows: DataFrame, out: str) -> DataFrame:
+    """Write one CSV per result with a header of its own; ``rows`` as from ``all_field_rows``.
+
+    Spark's CSV writer has one header for all files, so the lines are made here and
+    written as text.  Returns the rows as stored in the export's row table.
+    """
+    table = _stage_rows(rows, out, {"result": F.sha2("result_path", 256)})
+    line = F.struct((F.col("position") + 1).alias("number"), _csv_line(F.transform("columns", lambda c: F.col("fields")[c])).alias("value"))
+    header = F.struct(F.lit(0).alias("number"), _csv_line(F.col("columns")).alias("value"))
+    lines = table.select("result", F.explode(F.when(F.col("position") == 0, F.array(header, line)).otherwise(F.array(line))).alias("l"))
+    _write_folders(lines.select("result", "l.number", "l.value"), out, ["result"], "number", ["value"], "text")
     return table.select(*rows.columns)
 
 
