@@ -23,6 +23,8 @@ ROLLING_LINES = 2
 MEAN_LINES = 4
 #: A line of so many words is a passage by itself and always a chunk of its own.
 PASSAGE_WORDS = 50
+#: Parts into which the copies of one chunk are dealt, so that no task gets them all.
+SHARES = 16
 
 
 def chunk_lines(lines: list[str]) -> list[tuple[int, int]]:
@@ -103,7 +105,11 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     compared = _chunk_texts(texts.join(candidates, "id")).withColumn("hash", F.xxhash64("chunk")).checkpoint()
     place = F.struct("id", "first")
     kept = compared.groupBy("hash", "chunk").agg(F.min(place).alias("kept"), F.max(place).alias("other")).filter("kept < other")
-    removed = _by_document(compared.join(kept, ["hash", "chunk"]).filter(place != F.col("kept")).select("id", "first", "size"))
+    # Each copy then looks up the place kept, by digest: no text moves, and a chunk with
+    # very many copies is spread over several tasks.
+    lookup = kept.select(F.sha2("chunk", 256).alias("digest"), "kept", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
+    copies = compared.select("id", "first", "size", F.sha2("chunk", 256).alias("digest"), F.pmod(F.xxhash64("id", "first"), F.lit(SHARES)).cast("int").alias("share"))
+    removed = _by_document(copies.join(lookup, ["digest", "share"]).filter(place != F.col("kept")).select("id", "first", "size"))
     removed = removed.select(F.col("id").alias("_removed_id"), F.col("spans").alias("_removed_spans"))
     joined = docs.join(removed, F.col(id_col) == F.col("_removed_id"), "left")
     count = F.aggregate(F.coalesce("_removed_spans", F.array()), F.lit(0), lambda total, s: total + s.size)
