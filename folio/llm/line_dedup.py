@@ -1,9 +1,10 @@
 """Removal of passages that documents share, by content-defined chunks of lines.
 
 A document's lines are grouped into chunks whose ends depend only on the lines
-nearby, so a shared passage falls into the same chunks wherever it stands.  Chunks
-that occur more than once in the corpus are compared byte for byte, and all but the
-first are removed.
+nearby, so a shared passage falls into the same chunks wherever it stands.  A passage
+of few short lines may hold no whole chunk, so each row of short lines that adds up
+to a passage is a chunk too.  Chunks that occur more than once in the corpus are
+compared byte for byte, and all but the first are removed.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folio.llm.words import mix
+from folio.session import work_folder
 
 #: Lines in the rolling hash, and the mean number of lines between chunk ends.
 ROLLING_LINES = 2
 MEAN_LINES = 4
-#: A line of so many words is a passage by itself and always a chunk of its own.
+#: So many words make a passage.  A line that long is always a chunk of its own.
 PASSAGE_WORDS = 50
 #: Parts into which the copies of one chunk are dealt, so that no task gets them all.
 SHARES = 16
@@ -48,6 +50,27 @@ def chunk_lines(lines: list[str]) -> list[tuple[int, int]]:
     return [(f, n) for f, n in zip(first.tolist(), (last - first + 1).tolist()) if long[f] or n > 1 and any(lines[i].strip() for i in range(f, f + n))]
 
 
+def short_line_passages(lines: list[str]) -> list[tuple[int, int]]:
+    """The shortest passage of short lines from each line on: (first line, number of lines).
+
+    They overlap, so whatever lines surround a shared passage, its own are found.
+    Lines long enough to be a passage by themselves separate them.
+    """
+    words = [len(line.split()) for line in lines]
+    found, end, total = [], 0, 0
+    for start, count in enumerate(words):
+        if count >= PASSAGE_WORDS:
+            end = start + 1
+            continue
+        while end < len(words) and total < PASSAGE_WORDS and words[end] < PASSAGE_WORDS:
+            total += words[end]
+            end += 1
+        if count and total >= PASSAGE_WORDS:
+            found.append((start, end - start))
+        total -= count
+    return found
+
+
 def _chunks(docs: DataFrame) -> DataFrame:
     """(id, first, size, hash) of every chunk of every document."""
 
@@ -56,7 +79,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
             owner, first, size, digest = [], [], [], []
             for row, text in enumerate(batch.column(1)):
                 lines = (text.as_py() or "").split("\n")
-                for start, count in chunk_lines(lines):
+                for start, count in {*chunk_lines(lines), *short_line_passages(lines)}:
                     owner.append(row)
                     first.append(start)
                     size.append(count)
@@ -67,6 +90,13 @@ def _chunks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, first int, size int, hash long")
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared work folder and read them again, each reader its own columns."""
+    path = work_folder(rows.sparkSession, "line-dedup")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _by_document(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy("id").agg(F.collect_set(F.struct("first", "size")).alias("spans"))
 
@@ -92,17 +122,18 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """Take repeated passages out of ``text_col`` and add the number of lines removed.
 
     Of equal chunks, the one in the document with the smallest id, there the first,
-    stays; so of two copies of a document, the later one may end up empty.  Rows
+    stays, but for lines that an even earlier chunk has too: the first copy of every
+    line is kept.  So of two copies of a document, the later one may end up empty.  Rows
     stay: none is dropped or added, and other columns are passed on.  Rows that
     repeat an id count as one document and are treated alike.  Null texts stay
     null.  Rows with a null id can't be told apart and stay as they are.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id is not null and text is not null")
-    chunks = _chunks(texts).checkpoint()
+    chunks = _stored(_chunks(texts))
     repeated = chunks.groupBy("hash").agg(F.count("*").alias("times")).filter("times > 1").select("hash")
     candidates = _by_document(chunks.join(repeated, "hash", "left_semi"))
     # Equal hashes only suggest equal chunks: the texts themselves decide.
-    compared = _chunk_texts(texts.join(candidates, "id")).withColumn("hash", F.xxhash64("chunk")).checkpoint()
+    compared = _stored(_chunk_texts(texts.join(candidates, "id")).withColumn("hash", F.xxhash64("chunk")))
     place = F.struct("id", "first")
     kept = compared.groupBy("hash", "chunk").agg(F.min(place).alias("kept"), F.max(place).alias("other")).filter("kept < other")
     # Each copy then looks up the place kept, by digest: no text moves, and a chunk with
