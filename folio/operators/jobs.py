@@ -177,9 +177,9 @@ def next_ledger(enqueued: DataFrame, classified: DataFrame) -> DataFrame:
     return joined.filter(F.col("first_terminal").isNull()).select("job_id", "path", F.col("last.state").alias("state"))
 
 
-def stuck_jobs(reconciled: DataFrame, classified: DataFrame) -> DataFrame:
+def stuck_jobs(reconciled: DataFrame, polls: DataFrame) -> DataFrame:
     """Jobs the service no longer knows (404error), with their polling cost."""
-    cost = classified.groupBy("job_id").agg(
+    cost = arrivals(polls).groupBy("job_id").agg(
         F.count(F.lit(1)).alias("polls"),
         F.min("polled_at").alias("first_polled_at"),
         F.max("polled_at").alias("last_polled_at"),
@@ -225,28 +225,36 @@ def poll_volume_by_day(polls: DataFrame) -> DataFrame:
     )
 
 
-# Width of the poll_id blocks used to split a job's arrival order into
-# independent pieces; a block holds at most this many responses of one job.
-ARRIVAL_BLOCK = 1_000_000
+def arrivals(polls: DataFrame) -> DataFrame:
+    """When and for which job each response came, without reading its body: poll_id, job_id, polled_at."""
+    return polls.select("poll_id", "job_id", "polled_at").dropDuplicates(["poll_id"])
 
 
-def late_responses(classified: DataFrame, block: int = ARRIVAL_BLOCK) -> DataFrame:
+# Parts of about equal size into which each job's arrival order is cut.
+ARRIVAL_PARTS = 64
+
+
+def late_responses(polls: DataFrame, classified: DataFrame, parts: int = ARRIVAL_PARTS) -> DataFrame:
     """Responses made before a response of the same job that arrived earlier.
 
     ``behind`` is the greatest polled_at among the job's earlier-arrived
     responses.  The running maximum is computed in two levels: a maximum per
-    (job, poll_id block), carried across blocks, then a window inside each
-    block.  A job polled very often is thus spread over many window partitions
-    instead of one.  ``first_terminal_moved`` tells whether ordering by
-    polled_at changes which terminal response comes first.
+    part of the job's arrival order, carried across parts, then a window inside
+    each part.  The parts end at quantiles of the job's own poll ids, so a job
+    polled very often is spread over many window partitions, however far apart
+    its ids lie.  ``first_terminal_moved`` tells whether ordering by polled_at
+    changes which terminal response comes first.
     Columns: poll_id, job_id, polled_at, behind, first_terminal_moved.
     """
-    staged = classified.withColumn("_blk", F.floor(F.col("poll_id") / F.lit(block)))
-    per_block = staged.groupBy("job_id", "_blk").agg(F.max("polled_at").alias("_blk_max"))
-    carry_w = Window.partitionBy("job_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_block.select("job_id", "_blk", F.max("_blk_max").over(carry_w).alias("_before"))
-    inner_w = Window.partitionBy("job_id", "_blk").orderBy("poll_id").rowsBetween(Window.unboundedPreceding, -1)
-    scanned = staged.join(carried, ["job_id", "_blk"]).withColumn("_within", F.max("polled_at").over(inner_w))
+    arrived = arrivals(polls)
+    ends = arrived.groupBy("job_id").agg(F.percentile_approx("poll_id", [i / parts for i in range(1, parts)], 10 * parts).alias("_ends"))
+    part = F.size(F.filter("_ends", lambda end: end < F.col("poll_id")))
+    staged = arrived.join(ends, "job_id").select("poll_id", "job_id", "polled_at", part.alias("_part"))
+    per_part = staged.groupBy("job_id", "_part").agg(F.max("polled_at").alias("_part_max"))
+    carry_w = Window.partitionBy("job_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_part.select("job_id", "_part", F.max("_part_max").over(carry_w).alias("_before"))
+    inner_w = Window.partitionBy("job_id", "_part").orderBy("poll_id").rowsBetween(Window.unboundedPreceding, -1)
+    scanned = staged.join(carried, ["job_id", "_part"]).withColumn("_within", F.max("polled_at").over(inner_w))
     behind = F.greatest(F.col("_before"), F.col("_within"))
     late = scanned.select("poll_id", "job_id", "polled_at", behind.alias("behind")).filter(F.col("behind") > F.col("polled_at"))
 
@@ -303,7 +311,7 @@ def turnaround_quantiles(turnaround: DataFrame) -> DataFrame:
     )
 
 
-def pending_by_pass(ledger: DataFrame, classified: DataFrame) -> DataFrame:
+def pending_by_pass(ledger: DataFrame, classified: DataFrame, polls: DataFrame) -> DataFrame:
     """Replay one collection pass per UTC day: ledger jobs finished and pending after each.
 
     A pair is finished by a day once its first terminal response was made
@@ -314,7 +322,7 @@ def pending_by_pass(ledger: DataFrame, classified: DataFrame) -> DataFrame:
     pairs = ledger.select("job_id", "path").distinct()
     ends = first_terminal(classified).select("job_id", utc_day(F.col("finished_at")).alias("day"))
     daily = pairs.join(ends, "job_id", "left").groupBy("day").agg(F.count(F.lit(1)).alias("n"))
-    span = classified.agg(F.min(utc_day(F.col("polled_at"))).alias("lo"), F.max(utc_day(F.col("polled_at"))).alias("hi"))
+    span = polls.agg(F.min(utc_day(F.col("polled_at"))).alias("lo"), F.max(utc_day(F.col("polled_at"))).alias("hi"))
     calendar = span.filter(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("day"), F.lit(0).cast("bigint").alias("n"))
     merged = calendar.unionByName(daily).groupBy("day").agg(F.sum("n").alias("n"), F.max(F.lit(1)).alias("_one"))
     whole = Window.partitionBy("_one")

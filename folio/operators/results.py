@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.functions.jsonfields import as_double, as_int, as_written, is_json_object, mark_numbers, marked_int, parse_object, with_top_level
+from folio.functions.jsonfields import as_double, as_int, as_written, mark_numbers, marked_int, parse_object
 from folio.functions.paths import name_of
 from folio.operators.partitioning import spread
 from folio.functions.redact import leak_count
@@ -174,17 +174,19 @@ def result_name_body_mismatch(result_files: DataFrame) -> DataFrame:
 
     The name is indexed as in ``index_results`` and the body parsed in the same
     projection, so the check is one pass with no join.  A null on one side
-    counts as a difference; states compare without letter case.
+    counts as a difference; states compare without letter case.  A state that is
+    no string counts as none.
     Columns: result_path, state, body_state, job_id, body_job_id.
     """
-    named = index_results(with_top_level(result_files.select("result_path", "body"), name="top"), keep=("top",))
-    obj = is_json_object(F.col("top"))
+    # One-row generator: the filters below can't be pushed beneath the parse.
+    top = F.explode(F.array(parse_object(F.col("body"), "id: STRING, state: VARIANT")))
+    named = index_results(result_files.select("result_path", top.alias("top")), keep=("top",))
     checked = named.filter(F.col("state").isNotNull()).select(
         "result_path",
         "state",
-        F.when(obj, F.col("top.state")).alias("body_state"),
+        F.when(F.schema_of_variant("top.state") == "STRING", F.col("top.state").cast("string")).alias("body_state"),
         "job_id",
-        F.when(obj, F.col("top.id")).alias("body_job_id"),
+        F.col("top.id").alias("body_job_id"),
     )
     differs = ~F.lower("state").eqNullSafe(F.lower("body_state")) | ~F.col("job_id").eqNullSafe(F.col("body_job_id"))
     return checked.filter(differs)

@@ -365,8 +365,7 @@ def next_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def stuck_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Jobs the service no longer knows, with their polling cost."""
     t = Tables(spark, folder)
-    classified = _classified(t)
-    return jobs.stuck_jobs(jobs.reconcile_jobs(_ledger(t), classified), classified)
+    return jobs.stuck_jobs(_reconciled(t), t.status_polls)
 
 
 def paths_with_several_jobs(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,7 +385,8 @@ def poll_volume_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Responses that arrived after a later-made response of the same job."""
-    return jobs.late_responses(_classified(Tables(spark, folder)))
+    t = Tables(spark, folder)
+    return jobs.late_responses(t.status_polls, _classified(t))
 
 
 def job_turnaround(spark: SparkSession, folder: str) -> DataFrame:
@@ -403,7 +403,7 @@ def turnaround_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 def pending_by_pass(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger jobs finished and pending after each daily collection pass."""
     t = Tables(spark, folder)
-    return jobs.pending_by_pass(_ledger(t), _classified(t))
+    return jobs.pending_by_pass(_ledger(t), _classified(t), t.status_polls)
 
 
 # --- bundles and catalogs ------------------------------------------------------------

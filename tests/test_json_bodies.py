@@ -52,3 +52,11 @@ def test_keys_are_masked_whatever_surrounds_them(spark):
         assert json.loads(found[i].prefix)["metadata"]["apiKey"] == ("hidden" if len(key) <= 15 else key[:15] + "...")
     assert found[5].hidden == '{"apiKey": "hidden", "x": NaN}' and found[6].hidden == '[{"apiKey": "hidden"}]'
     assert found[7].hidden == bodies[7]
+
+
+def test_only_a_string_is_a_state(spark):
+    bodies = ['{"id": 12345678, "state": "Completed", "x": NaN}', '{"id": "12345678", "state": 5}', '{"id": 12345678, "state": true}', '{"id": 12345678, "state": {"a": 1}}', '{"id": 12345678}', '{"state": null}', "[1]"]
+    files = spark.createDataFrame([(f"in/doc{i}_12345678.completed.json", b) for i, b in enumerate(bodies)], "result_path string, body string")
+    found = {r.result_path[6]: (r.body_state, r.body_job_id) for r in results.result_name_body_mismatch(files).collect()}
+    named = (None, "12345678")
+    assert found == {"1": named, "2": named, "3": named, "4": named, "5": (None, None), "6": (None, None)}

@@ -20,20 +20,21 @@ def brute_late(rows):
     return out
 
 
-@pytest.mark.parametrize("block", [1, 3, 7, 1_000_000])
-def test_late_responses_across_blocks(spark, block):
+@pytest.mark.parametrize("parts", [2, 3, 7, 64])
+@pytest.mark.parametrize("gap", [1, 5_000_000])
+def test_late_responses_across_parts(spark, parts, gap):
     rnd = random.Random(7)
     base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     rows = []
     for pid in range(1, 121):
         # Job "hot" gets about 40% of all responses.
         job = "hot" if rnd.random() < 0.4 else rnd.choice(["a", "b", "c", "d"])
-        rows.append((pid, job, base + dt.timedelta(minutes=rnd.randint(0, 90))))
+        rows.append((pid * gap, job, base + dt.timedelta(minutes=rnd.randint(0, 90))))
     df = spark.createDataFrame(
         [(p, j, 200, '{"state": "InProgress"}', a) for p, j, a in rows],
         "poll_id long, job_id string, http_status int, body string, polled_at timestamp",
     )
-    got = {r.poll_id: r.behind for r in jobs.late_responses(jobs.classify_responses(df), block=block).collect()}
+    got = {r.poll_id: r.behind for r in jobs.late_responses(df, jobs.classify_responses(df), parts=parts).collect()}
     # Spark returns naive datetimes in the session time zone, which is UTC.
     want = {p: a.replace(tzinfo=None) for p, a in brute_late(rows).items()}
     assert want and got == want
