@@ -312,3 +312,31 @@ def embed_results_in_pdfs(files: DataFrame, result_files: DataFrame, root: str,
     orphans = bundles.orphan_results(bundles.match_documents(scoped, in_tree))
     orphans.write.mode("overwrite" if overwrite else "errorifexists").parquet(f"{out}/orphans")
     return EmbedOutputs(stored, spark.read.parquet(f"{out}/orphans"))
+
+
+def merge_into_catalog(index: DataFrame, root: str) -> DataFrame:
+    """Merge indexed result files into the result catalog kept under ``root``; return it.
+
+    The catalog and the list of files that it counts are written as a new snapshot
+    and then published, so readers find a whole catalog at all times, by
+    ``read_catalog``.  Merging the same files again changes nothing, and a run that
+    was stopped can be repeated.
+    """
+    spark = index.sparkSession
+    held = versions.current(spark, root)
+    if held:
+        catalog, members = read_catalog(spark, root), spark.read.parquet(f"{held}/members")
+    else:
+        members = index.select("result_path", "dir", "stem", "job_id", "state").limit(0)
+        catalog = bundles.current_results(members)
+    merged, added = bundles.merge_result_catalog(catalog, members, index)
+    out = f"{root}/{uuid.uuid4().hex}"
+    merged.write.parquet(f"{out}/catalog")
+    members.unionByName(added).write.parquet(f"{out}/members")
+    versions.publish(spark, root, out)
+    return read_catalog(spark, root)
+
+
+def read_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The current result catalog under ``root``."""
+    return spark.read.parquet(f"{versions.current(spark, root)}/catalog")

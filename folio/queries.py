@@ -438,23 +438,13 @@ CUTOFF = "2026-05-01 00:00:00Z"
 def upsert_result_catalog(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
     """Build a result catalog from files before ``cutoff``, then merge the later ones in.
 
-    The catalog and its member list are stored as versions under a work
-    folder; the merge writes the next version and returns it.
+    Both steps update the same catalog, which readers find under one root folder.
     """
-    t = Tables(spark, folder)
-    index = src.index_results(t.result_files, keep=("modified_at",))
-    at = F.to_timestamp(F.lit(cutoff))
-    before, after = index.filter(F.col("modified_at") < at), index.filter(F.col("modified_at") >= at)
+    index = src.index_results(Tables(spark, folder).result_files, keep=("modified_at",))
+    earlier = F.coalesce(F.col("modified_at") < F.to_timestamp(F.lit(cutoff)), F.lit(False))
     root = work_folder(spark, "result_catalog")
-    members = before.filter(F.col("stem").isNotNull()).select("result_path", "dir", "stem", "job_id", "state")
-    members.write.parquet(f"{root}/v1/members")
-    bundles.current_results(members).write.parquet(f"{root}/v1/catalog")
-    catalog, added = bundles.merge_result_catalog(
-        spark.read.parquet(f"{root}/v1/catalog"), spark.read.parquet(f"{root}/v1/members"), after
-    )
-    catalog.write.parquet(f"{root}/v2/catalog")
-    spark.read.parquet(f"{root}/v1/members").unionByName(added).write.parquet(f"{root}/v2/members")
-    return spark.read.parquet(f"{root}/v2/catalog")
+    runs.merge_into_catalog(index.filter(earlier), root)
+    return runs.merge_into_catalog(index.filter(~earlier), root)
 
 
 # --- sinks and end-to-end runs -------------------------------------------------------

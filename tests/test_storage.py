@@ -65,3 +65,18 @@ def test_collection_from_ledger_files(spark, scratch):
     collected = runs.get_run(src.read_ledger_text(spark, f"{scratch}/ledger"), polls, f"{scratch}/results", f"{scratch}/ledger2")
     assert [(r.job_id, r.result_path) for r in collected.jobs.collect()] == [("7", "/in/box/a_7.completed.json")]
     assert src.read_ledger_text(spark, f"{scratch}/ledger2").count() == 0
+
+
+def test_result_catalog_stays_under_one_root(spark, scratch):
+    def merge(*names):
+        files = spark.createDataFrame([(f"/in/{name}", "{}") for name in names], "result_path string, body string")
+        return runs.merge_into_catalog(src.index_results(files), scratch)
+
+    def held():
+        return {(r.stem, r.results, r.job_id, r.state) for r in runs.read_catalog(spark, scratch).collect()}
+
+    merge("a_10000001.error.json", "b_10000002.completed.json")
+    assert held() == {("a", 1, "10000001", "error"), ("b", 1, "10000002", "completed")}
+    for _ in range(2):
+        merge("a_10000003.completed.json", "c_10000004.completed.json", "no result.json")
+        assert held() == {("a", 2, "10000003", "completed"), ("b", 1, "10000002", "completed"), ("c", 1, "10000004", "completed")}
