@@ -1,8 +1,11 @@
 """Benchmark passages in documents, exact and with words replaced."""
 
 import random
+from itertools import combinations
 
-from folio.llm.decontamination import find_leaks
+import numpy as np
+
+from folio.llm.decontamination import find_leaks, masks_for, seeds
 
 
 def test_leaks_are_found_and_clean_texts_left_alone(spark):
@@ -37,3 +40,28 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     }
     assert find_leaks(table, benchmark.limit(0)).count() == 0
     assert find_leaks(table.limit(0), benchmark).count() == 0
+
+
+def test_altered_items_are_found_at_every_position(spark):
+    sizes = [1, 4, 5, 9, 10, 12, 15, 16, 40]
+    items = {size: [f"w{size}x{i}" for i in range(size)] for size in sizes}
+    texts, expected = [], set()
+    for size, item in items.items():
+        changes = [{i} for i in range(size)] if size >= 5 else [set()]
+        for changed in [*changes, set(range(4, size, 5))]:
+            expected.add((len(texts), size))
+            texts.append(" ".join(["before", *("other" if i in changed else w for i, w in enumerate(item)), "after"]))
+    texts += [" ".join(items[4][:3]), " ".join(items[9][:7]), " ".join(items[40][:11])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(size, " ".join(item)) for size, item in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == expected
+
+
+def test_a_seed_remains_whichever_words_differ():
+    for size in range(5, 18):
+        item = np.arange(1, size + 1, dtype=np.uint64)
+        own = set(zip(*(a.tolist() for a in seeds(item, masks_for(size)))))
+        for changed in combinations(range(size), size // 5):
+            text = item.copy()
+            text[list(changed)] = 99
+            assert own & set(zip(*(a.tolist() for a in seeds(text, masks_for(size)))))
