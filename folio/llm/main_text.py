@@ -28,12 +28,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SKIPPED = frozenset("script style noscript template head title nav footer aside form button select textarea iframe svg menu dialog".split())
 #: An element opened here ends an open one of the same group.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-#: Words in class, id or role that mark parts around an article.
+#: Words in class, id or role that suggest parts around an article.
 _AROUND = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|sidebar|side|menu|nav\w*|breadcrumbs?|header|masthead|footer|"
     r"comments?|replies|disqus|share|sharing|social|related|recommend\w*|widget|pagination|pager|complementary|contentinfo)(?:$|[\s_-])",
     re.I,
 )
+_COMMENTS = re.compile(r"(?:^|[_-])(?:comments?|replies|disqus)(?:$|[_-])", re.I)
+#: Headers that belong to an article by their name.
+_OWN_HEADER = re.compile(r"(?:^|[_-])(?:entry|post|article|story|content)[_-]+header(?:$|[_-])", re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?。，、！？]")
 
@@ -41,27 +44,65 @@ _PUNCTUATION = re.compile(r"[.,;:!?。，、！？]")
 class Block(NamedTuple):
     path: tuple[str, ...]
     text: str
+    #: For each element around the block that may be no article text, the names that say so.
+    marks: tuple[frozenset[str], ...] = ()
 
 
-def _is_around(name: str, attributes: str, path: tuple[str, ...]) -> bool:
-    """Whether an element holds something other than article text."""
-    if name in SKIPPED or name == "header" and not any(p.startswith("article") for p in path):
-        return True
-    named = " ".join(m.strip("\"'") for m in _NAMED.findall(attributes)) if attributes else ""
-    return name not in ("html", "body", "article", "main") and bool(_AROUND.search(named))
+def _is_around(name: str, path: tuple[str, ...]) -> bool:
+    """Whether an element holds something other than article text, whatever its names."""
+    return name in SKIPPED or name == "header" and not _in_article(path)
+
+
+def _in_article(path: tuple[str, ...]) -> bool:
+    return any(p == "main" or p.startswith("article") for p in path)
+
+
+def _marks(name: str, attributes: str, path: tuple[str, ...]) -> frozenset[str]:
+    """Names of an element that suggest something other than article text."""
+    if not attributes or name in ("html", "body", "article", "main"):
+        return frozenset()
+    named = {part for found in _NAMED.findall(attributes) for part in found.strip("\"'").split() if _AROUND.search(part) and not _OWN_HEADER.search(part)}
+    return frozenset(part for part in named if not (part.lower() == "header" and _in_article(path)))
+
+
+def _without_marked(blocks: list[Block]) -> list[Block]:
+    """Leave out elements by their names, but for names under which most text stands.
+
+    Readers' comments may well be longer than the article, so they only count as
+    the page's text if there is hardly any other.
+    """
+
+    def common(among: list[Block], share: float) -> set[str]:
+        length: dict[str, int] = defaultdict(int)
+        for block in among:
+            for part in frozenset().union(*block.marks):
+                length[part] += len(block.text)
+        least = share * sum(len(b.text) for b in among)
+        return {part for part, size in length.items() if size > least}
+
+    if not any(b.marks for b in blocks):
+        return blocks
+    kept = common(blocks, 0.9)
+    others = [b for b in blocks if all(names & kept or not any(map(_COMMENTS.search, names)) for names in b.marks)]
+    kept |= {part for part in common(others, 0.5) if not _COMMENTS.search(part)}
+    return [b for b in others if all(names & kept for names in b.marks)] or others or blocks
 
 
 def text_blocks(page: str) -> list[Block]:
-    """Blocks of text outside menus, notices and the like, with their tag paths."""
+    """Blocks of text outside menus, notices and the like, with their tag paths.
+
+    Class, id and role only suggest what an element holds: it stays if most of the
+    page's text is in elements of that name.
+    """
     blocks: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...], bool]] = [("", (), False)]
+    stack: list[tuple[str, tuple[str, ...], bool, tuple[frozenset[str], ...]]] = [("", (), False, ())]
     parts: list[str] = []
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            blocks.append(Block(stack[-1][1], text))
+            blocks.append(Block(stack[-1][1], text, stack[-1][3]))
 
     at, size = 0, len(page)
     while at < size:
@@ -90,15 +131,16 @@ def text_blocks(page: str) -> list[Block]:
             stack.pop()
         if name in VOID:
             continue
-        _, path, hidden = stack[-1]
-        hidden = hidden or _is_around(name, found[3], path)
-        stack.append((name, (*path, name), hidden))
+        _, path, hidden, marks = stack[-1]
+        hidden = hidden or _is_around(name, path)
+        named = _marks(name, found[3], path)
+        stack.append((name, (*path, name), hidden, (*marks, named) if named else marks))
         if name in ("script", "style", "textarea", "title", "noscript", "iframe"):
             closing = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
             at = closing.end() if closing else size
             stack.pop()
     end_block()
-    return blocks
+    return _without_marked(blocks)
 
 
 def _smooth(values: np.ndarray) -> np.ndarray:
@@ -117,7 +159,7 @@ def content_blocks(blocks: list[Block]) -> list[Block]:
     if not blocks:
         return []
     length, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
-    for path, text in blocks:
+    for path, text, _ in blocks:
         length[path] += len(text)
         marks[path] += len(_PUNCTUATION.findall(text))
         count[path] += 1

@@ -21,6 +21,18 @@ def test_page_without_an_article_element():
     assert extract(page) == f"Title\n\n{PROSE}\n\n{PROSE}\n\nEnd."
 
 
+def test_names_hide_only_what_holds_little_text():
+    text = "".join(f"<p>{PROSE}</p>" for _ in range(4))
+    expected = "\n\n".join([PROSE] * 4)
+    side = "<div class='sidebar'><p>Buy this, now.</p></div>"
+    for name in ("content-sidebar-wrap", "site has-sidebar", "elementor-widget", "social", "comments-open"):
+        assert extract(f"<body><div class='{name}'><div>{text}</div>{side}</div><div class='footer'>x</div></body>") == expected
+    widgets = "".join(f"<section><div class='elementor-widget w{i}'><p>{PROSE}</p></div></section>" for i in range(4))
+    assert extract(f"<body>{widgets}</body>") == expected
+    comments = f"<div class='comments'>{text}{text}</div>"
+    assert extract(f"<body><article><div class='entry-header'><h1>Title</h1></div>{text}{comments}</article></body>") == f"Title\n\n{expected}"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "plain text, no markup.", "<script>never closed", "<p>" * 3000 + "deep", "<div title='a > b'>ok, fine.</div>", "<!-- open", "a < b, it says."]
     found = {r.page_id: r.main_text for r in main_text(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")).collect()}
