@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,7 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?
 
 #: Elements within a line: they don't end a block of text and are no part of a path.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold article text.
 SKIPPED = frozenset("script style noscript template head title nav footer aside form button select textarea iframe svg menu dialog".split())
@@ -152,9 +154,11 @@ def _smooth(values: np.ndarray) -> np.ndarray:
 def content_blocks(blocks: list[Block]) -> list[Block]:
     """Choose the blocks of the article.
 
-    Paths whose smoothed and fused ratio reaches the threshold hold content.  The
-    article is the element that holds them all, with its headings, lists and short
-    paragraphs, so nothing inside it is dropped for being short.
+    Paths whose smoothed and fused ratio reaches the threshold hold content.  If
+    those in <article> elements weigh more than the others, the article is that
+    element, and else the one that holds all the others.  It is taken with its
+    headings, lists and short paragraphs, so nothing inside it is dropped for being
+    short, and with the headings directly before it.
     """
     if not blocks:
         return []
@@ -171,11 +175,18 @@ def content_blocks(blocks: list[Block]) -> list[Block]:
         by_path[block.path] = max(by_path[block.path], value * length[block.path] / sum(length.values()))
     threshold = max(by_path.values()) * 0.1
     content = [path for path, value in by_path.items() if value >= threshold]
-    article = next((path[: path.index("article") + 1] for path in content if "article" in path), None)
-    if article is None:
-        shared = [steps[0] for steps in zip(*(path[:-1] for path in content)) if len(set(steps)) == 1]
-        article = tuple(shared)
-    return [b for b in blocks if b.path[: len(article)] == article]
+    inside = [path for path in content if "article" in path]
+    outside = [path for path in content if "article" not in path]
+    if sum(by_path[path] for path in inside) > sum(by_path[path] for path in outside):
+        best = max(inside, key=by_path.__getitem__)
+        article = best[: best.index("article") + 1]
+    else:
+        article = tuple(commonprefix([path[:-1] for path in outside]))
+    chosen = [i for i, b in enumerate(blocks) if b.path[: len(article)] == article]
+    first = chosen[0]
+    while first and HEADINGS.intersection(blocks[first - 1].path):
+        first -= 1
+    return blocks[first : chosen[0]] + [blocks[i] for i in chosen]
 
 
 def extract(page: str | None) -> str:

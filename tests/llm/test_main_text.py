@@ -33,6 +33,15 @@ def test_names_hide_only_what_holds_little_text():
     assert extract(f"<body><article><div class='entry-header'><h1>Title</h1></div>{text}{comments}</article></body>") == f"Title\n\n{expected}"
 
 
+def test_most_text_decides_and_headings_before_it_stay():
+    text = "".join(f"<p>{PROSE}</p>" for _ in range(6))
+    expected = "\n\n".join([PROSE] * 6)
+    teasers = f"<section><article><h3>More</h3><p>{PROSE}</p></article><article><p>{PROSE}</p></article></section>"
+    assert extract(f"<body><div>{text}</div>{teasers}</body>") == expected
+    assert extract(f"<body>{teasers}<div>{text}</div></body>") == expected
+    assert extract(f"<body><main><h1>Title</h1><h2>Subtitle</h2><div>{text}</div></main></body>") == f"Title\n\nSubtitle\n\n{expected}"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "plain text, no markup.", "<script>never closed", "<p>" * 3000 + "deep", "<div title='a > b'>ok, fine.</div>", "<!-- open", "a < b, it says."]
     found = {r.page_id: r.main_text for r in main_text(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")).collect()}
