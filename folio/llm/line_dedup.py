@@ -2,9 +2,10 @@
 
 A document's lines are grouped into chunks whose ends depend only on the lines
 nearby, so a shared passage falls into the same chunks wherever it stands.  A passage
-of few short lines may hold no whole chunk, so each row of short lines that adds up
-to a passage is a chunk too.  Chunks that occur more than once in the corpus are
-compared byte for byte, and all but the first are removed.
+of few short lines may hold no whole chunk, so each row of lines that adds up to a
+passage is a chunk too.  Chunks with fewer words repeat by chance and are left alone.
+Those that occur more than once in the corpus are compared, and all but the first are
+removed.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ SHARES = 16
 
 
 def chunk_lines(lines: list[str]) -> list[tuple[int, int]]:
-    """Group lines into chunks that may be removed: (first line, number of lines).
+    """Group lines into chunks: (first line, number of lines).
 
     A chunk ends where the rolling hash over the last lines' hashes says so, and
     around each line long enough to be a passage.  Single short lines and chunks
@@ -71,6 +72,33 @@ def short_line_passages(lines: list[str]) -> list[tuple[int, int]]:
     return found
 
 
+def _up_to_long_lines(words: list[int]) -> list[tuple[int, int]]:
+    """Rows of short lines too few for a passage, each with the long line after it."""
+    found = []
+    for long in (i for i, count in enumerate(words) if count >= PASSAGE_WORDS):
+        start, total = long - 1, 0
+        while start >= 0 and total + words[start] < PASSAGE_WORDS:
+            total += words[start]
+            if words[start]:
+                found.append((start, long - start + 1))
+            start -= 1
+    return found
+
+
+def passages(lines: list[str]) -> set[tuple[int, int]]:
+    """The chunks that may be removed: (first line, number of lines).
+
+    Each has ``PASSAGE_WORDS`` words or more.  Rows of lines are taken from each line
+    on and back from each line, so together they cover all lines of a shared passage,
+    also short ones at its ends.
+    """
+    words = [len(line.split()) for line in lines]
+    before = np.concatenate([[0], np.cumsum(words)]).tolist()
+    back = [*short_line_passages(lines[::-1]), *_up_to_long_lines(words[::-1])]
+    whole = [(first, size) for first, size in chunk_lines(lines) if before[first + size] - before[first] >= PASSAGE_WORDS]
+    return {*whole, *short_line_passages(lines), *_up_to_long_lines(words), *((len(lines) - first - size, size) for first, size in back)}
+
+
 def _chunks(docs: DataFrame) -> DataFrame:
     """(id, first, size, hash) of every chunk of every document."""
 
@@ -79,7 +107,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
             owner, first, size, digest = [], [], [], []
             for row, text in enumerate(batch.column(1)):
                 lines = (text.as_py() or "").split("\n")
-                for start, count in {*chunk_lines(lines), *short_line_passages(lines)}:
+                for start, count in passages(lines):
                     owner.append(row)
                     first.append(start)
                     size.append(count)
@@ -102,9 +130,14 @@ def _by_document(chunks: DataFrame) -> DataFrame:
 
 
 def _chunk_texts(docs: DataFrame) -> DataFrame:
-    """(id, first, size, chunk) for the ``spans`` of each document."""
+    """(id, first, size, chunk) for the ``spans`` of each document.
+
+    Many rows of lines may share one long line, so there its digest stands for it.
+    """
     spans = docs.select("id", F.split("text", "\n").alias("lines"), F.explode("spans").alias("span"))
-    return spans.select("id", "span.first", "span.size", F.array_join(F.slice("lines", F.col("span.first") + 1, F.col("span.size")), "\n").alias("chunk"))
+    lines = F.slice("lines", F.col("span.first") + 1, F.col("span.size"))
+    brief = F.transform(lines, lambda line: F.when(F.length(line) >= 2 * PASSAGE_WORDS - 1, F.sha2(line, 256)).otherwise(line))
+    return spans.select("id", "span.first", "span.size", F.array_join(F.when(F.col("span.size") > 1, brief).otherwise(lines), "\n").alias("chunk"))
 
 
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -132,7 +165,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     chunks = _stored(_chunks(texts))
     repeated = chunks.groupBy("hash").agg(F.count("*").alias("times")).filter("times > 1").select("hash")
     candidates = _by_document(chunks.join(repeated, "hash", "left_semi"))
-    # Equal hashes only suggest equal chunks: the texts themselves decide.
+    # Equal hashes only suggest equal chunks: the texts decide.
     compared = _stored(_chunk_texts(texts.join(candidates, "id")).withColumn("hash", F.xxhash64("chunk")))
     place = F.struct("id", "first")
     kept = compared.groupBy("hash", "chunk").agg(F.min(place).alias("kept"), F.max(place).alias("other")).filter("kept < other")
