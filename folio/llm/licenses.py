@@ -45,9 +45,63 @@ SENTENCES = {
     "cc_by_nc": "Licensed under CC BY-NC 4.0",
     "cc_by_nc_work": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     "cc_by_work": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "gpl_free": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "lgpl_free": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "agpl_free": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    "lgpl21_grant": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+    "as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version",
+    "lgpl3_grant": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License "
+    "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "agpl3_grant": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+    "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "v2_later": "either version 2 of the License, or (at your option) any later version",
+    "v21_later": "either version 2.1 of the License, or (at your option) any later version",
+    "v3_later": "either version 3 of the License, or (at your option) any later version",
+    "v2_only": "version 2 of the License",
+    "v21_only": "version 2.1 of the License",
+    "v3_only": "version 3 of the License",
+    "gpl_title": "GNU General Public License",
+    "lgpl_title": "GNU Lesser General Public License",
+    "agpl_title": "GNU Affero General Public License",
+    "v2_date": "Version 2, June 1991",
+    "v21_date": "Version 2.1, February 1999",
+    "v3_date": "Version 3, 29 June 2007",
+    "agpl_date": "Version 3, 19 November 2007",
+    "unlicense": "This is free and unencumbered software released into the public domain",
+    "cc0_waiver": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+    "cc0_title": "CC0 1.0 Universal",
+    "epl2_title": "Eclipse Public License - v 2.0",
+    "epl1_title": "Eclipse Public License - v 1.0",
     "reserved": "All rights reserved",
 }
 
+#: Names by which notices such as "This project is licensed under the ..." call a licence.
+NAMES = {
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0 License", "Apache 2.0", "Apache License v2.0", "Apache 2 License"),
+    "MIT": ("MIT License", "MIT Licence", "MIT", "MIT License (MIT)"),
+    "ISC": ("ISC License", "ISC"),
+    "BSD-2-Clause": ("BSD-2-Clause", "BSD-2-Clause License", "BSD 2-Clause \"Simplified\" License", "Simplified BSD License", "2-Clause BSD License"),
+    "BSD-3-Clause": ("BSD-3-Clause", "BSD-3-Clause License", "BSD 3-Clause \"New\" or \"Revised\" License", "New BSD License", "Modified BSD License", "3-Clause BSD License"),
+    "MPL-2.0": ("MPL-2.0", "MPL 2.0 License", "Mozilla Public License 2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License, v"),
+    "EPL-1.0": ("EPL-1.0", "Eclipse Public License 1.0", "Eclipse Public License v1.0", "Eclipse Public License, Version 1.0"),
+    "EPL-2.0": ("EPL-2.0", "Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License v. 2.0", "Eclipse Public License, Version 2.0"),
+    "CC0-1.0": ("CC0-1.0", "CC0", "CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal", "CC0 1.0 Universal License"),
+    "Unlicense": ("Unlicense", "Unlicense License"),
+    "CC-BY-4.0": ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License", "Creative Commons Attribution 4.0 International"),
+    "CC-BY-SA-4.0": ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    "CC-BY-NC-4.0": ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License", "Creative Commons Attribution-NonCommercial 4.0 International"),
+} | {
+    f"{short}-{version}-{kind}": tuple(
+        f"{name}{suffix}"
+        for name in (f"{short}-{version}", f"{short}v{brief}", f"{short} v{version}", f"{long} v{version}", f"{long} v{brief}", f"{long}, version {version}", f"{long}, version {brief}", f"{long} {version}")
+        for suffix in suffixes
+    )
+    for short, long, versions in (("GPL", "GNU General Public License", ("2.0", "3.0")), ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")), ("AGPL", "GNU Affero General Public License", ("3.0",)))
+    for version in versions
+    for brief in (version.removesuffix(".0"),)
+    for kind, suffixes in (("only", ("", " only", " License")), ("or-later", (" or later", ", or any later version", " or (at your option) any later version")))
+}
+
 #: A licence and the sentences that state it, one right after the other.
 RULES = (
     ("Apache-2.0", ("apache_notice",)),
@@ -66,9 +120,45 @@ RULES = (
     ("CC-BY-SA-4.0", ("cc_by_sa",)),
     ("CC-BY-NC-4.0", ("cc_by_nc",)),
     ("CC-BY-NC-4.0", ("cc_by_nc_work",)),
+    ("GPL-2.0-or-later", ("gpl_free", "v2_later")),
+    ("GPL-3.0-or-later", ("gpl_free", "v3_later")),
+    ("LGPL-2.1-or-later", ("lgpl_free", "v21_later")),
+    ("LGPL-2.1-or-later", ("lgpl21_grant",)),
+    ("LGPL-3.0-or-later", ("lgpl_free", "v3_later")),
+    ("LGPL-3.0-or-later", ("lgpl3_grant",)),
+    ("AGPL-3.0-or-later", ("agpl_free", "v3_later")),
+    ("AGPL-3.0-or-later", ("agpl3_grant",)),
+    ("GPL-2.0-only", ("gpl_free", "v2_only")),
+    ("GPL-3.0-only", ("gpl_free", "v3_only")),
+    ("LGPL-2.1-only", ("lgpl_free", "v21_only")),
+    ("LGPL-3.0-only", ("lgpl_free", "v3_only")),
+    ("AGPL-3.0-only", ("agpl_free", "v3_only")),
+    ("GPL-2.0-only", ("gpl_title", "v2_date")),
+    ("GPL-3.0-only", ("gpl_title", "v3_date")),
+    ("LGPL-2.1-only", ("lgpl_title", "v21_date")),
+    ("LGPL-3.0-only", ("lgpl_title", "v3_date")),
+    ("AGPL-3.0-only", ("agpl_title", "agpl_date")),
+    ("Unlicense", ("unlicense",)),
+    ("CC0-1.0", ("cc0_waiver",)),
+    ("CC0-1.0", ("cc0_title",)),
+    ("EPL-2.0", ("epl2_title",)),
+    ("EPL-1.0", ("epl1_title",)),
+    *((name, (f"under_{name}",)) for name in NAMES),
     ("all-rights-reserved", ("reserved",)),
 )
 
+#: Sentences that name a holder, by a part they all have, and how they read for any holder.
+HOLDERS = (
+    ("nor the names of", r"^(neither the names? of .*)?nor the names of (its |their |any |other )*contributors", "neither the name of the copyright holder nor the names of its contributors"),
+    ("as is and any express", r"^.*as is and any express", "this software is provided by the copyright holders and contributors as is and any express"),
+    ("waived all copyright", r"^to the extent possible under law .*waived all copyright and related or neighboring rights.*", "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work"),
+)
+#: A notice around the name of a licence.
+_NOTICE = (
+    r"^(?:(?:this|the|our|all)(?: [a-z0-9]+){1,6} (?:is|are) |it is )?(?:free software )?(?:made |open source )?(?:licensed|licenced|released|distributed|available|published|provided) under "
+    r"(?:the )?(?:terms of )?(?:the )?(.+?)(?: (?:see|which|that|as found|for details|license see) .*| for details)?$"
+)
+
 #: What ends a sentence: a mark before white space, or an empty line.
 _MARKS = r"[.;:!?]+(?=\s|$)|\n\s*\n"
 
@@ -80,9 +170,19 @@ def _normal(sentence: str) -> str:
 def _identifiers(text: Column, ends: str) -> Column:
     """Identifiers of the known sentences of a lower-case text, in order."""
     known = F.create_map(*[F.lit(part) for name, sentence in SENTENCES.items() for part in (_normal(sentence), name)])
+    named = F.create_map(*[F.lit(part) for key, name in {_normal(called): name for name, names in NAMES.items() for called in names}.items() for part in (key, f"under_{name}")])
+
+    def identifier(sentence: Column) -> Column:
+        found = F.try_element_at(known, sentence)
+        for part, pattern, reads in HOLDERS:
+            found = F.coalesce(found, F.when(F.contains(sentence, F.lit(part)), F.try_element_at(known, F.regexp_replace(sentence, pattern, reads))))
+        return F.coalesce(found, F.when(F.contains(sentence, F.lit("ed under ")) | F.contains(sentence, F.lit("available under ")), F.try_element_at(named, F.regexp_extract(sentence, _NOTICE, 1))))
+
+    text = F.replace(text, F.lit("spdx-license-identifier:"), F.lit("licensed under "))
+    text = F.regexp_replace(text, r"gpl([-v ]{0,2}[0-9.]+)\+", "gpl$1 or later")
     # Sentence ends become record separators, and all other marks spaces.
     plain = F.regexp_replace(F.regexp_replace(text, ends, "\x1e"), r"[^a-z0-9\x1e]+", " ")
-    return F.array_compact(F.transform(F.split(plain, "\x1e"), lambda s: F.try_element_at(known, F.trim(s))))
+    return F.array_compact(F.transform(F.split(plain, "\x1e"), lambda s: identifier(F.trim(s))))
 
 
 def _stated(identifiers: Column) -> Column:

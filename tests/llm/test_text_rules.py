@@ -52,3 +52,24 @@ def test_licenses_by_sentence_order(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").selectExpr("*", "'x' as sentences")
     found = {r.doc_id: r.licenses for r in find_licenses(docs).collect()}
     assert found == {1: ["MIT"], 2: ["BSD-2-Clause"], 3: ["BSD-3-Clause"], 4: ["Apache-2.0", "all-rights-reserved"], 5: [], 6: [], 7: [], 8: []}
+
+
+def test_common_notices_and_named_holders(spark):
+    bsd = [SENTENCES[k] for k in ("bsd_conditions", "bsd_source", "bsd_binary", "bsd_names", "bsd_as_is")]
+    free = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    named = [f"{bsd[0]}:\n * {bsd[1]}.\n * {bsd[2]}.\n * {bsd[3].replace('the copyright holder', name)}.\n\n{bsd[4]}." for name in ("Example Corp", "Example Inc.")]
+    cases = [
+        ("This project is licensed under the MIT License - see the LICENSE.md file for details.", "MIT"),
+        ("# SPDX-License-Identifier: GPL-2.0-or-later\nimport os", "GPL-2.0-or-later"),
+        ("Released under the GPLv3+.", "GPL-3.0-or-later"),
+        (free.format("General Public License", "2"), "GPL-2.0-or-later"),
+        (free.format("Lesser General Public License", "2.1"), "LGPL-2.1-or-later"),
+        (free.format("Affero General Public License", "3"), "AGPL-3.0-or-later"),
+        ("GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\nCopyright", "GPL-2.0-only"),
+        ("To the extent possible under law, Example Author has waived all copyright and related or neighboring rights to Example.", "CC0-1.0"),
+        ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+        ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at example.org", "EPL-2.0"),
+        *((text, "BSD-3-Clause") for text in named),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    assert {r.doc_id: r.licenses for r in find_licenses(docs).collect()} == {i: [name] for i, (_, name) in enumerate(cases)}
