@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 
+import corpus_pipeline
 from folio.llm.decontamination import find_leaks, masks_for, seeds
 
 
@@ -65,3 +66,11 @@ def test_a_seed_remains_whichever_words_differ():
             text = item.copy()
             text[list(changed)] = 99
             assert own & set(zip(*(a.tolist() for a in seeds(text, masks_for(size)))))
+
+
+def test_documents_without_an_id_are_dropped_by_their_text(spark, scratch):
+    item = " ".join(f"w{i}" for i in range(20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, item), (None, "clean"), (None, None), (1, item), (2, "clean")]
+    kept = corpus_pipeline.decontaminate(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], rows[2], rows[4]], key=str)
