@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import bpe, chat, decontamination, licenses, line_dedup, main_text, quality_model, quality_rules, simhash, warc
+from folio.llm import bpe, centroids, chat, decontamination, fill_in_middle, licenses, line_dedup, main_text, neighbours, quality_model, quality_rules, simhash, warc
 from folio.session import work_folder
 
 
@@ -105,3 +105,21 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     number = lambda column: F.regexp_extract(column, r"(-?\d+)$", 1).cast(pages.schema["page_id"].dataType)
     digest = F.when(F.col("record_type") == "response", F.sha1("payload")).otherwise(F.col("payload_digest"))
     return records.select(number("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type", number("refers_to").alias("refers_to"))
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text: where it is cut, and digests of the output and of the text restored from it."""
+    cut = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    restored = fill_in_middle.restored(F.col("form"), F.col("output"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with its distance from the centroid and the sums of all distances."""
+    clustered = centroids.cluster_vectors(_table(spark, folder, "embeddings"), clusters=16, rounds=3)
+    return clustered.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
