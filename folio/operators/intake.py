@@ -247,9 +247,19 @@ DEFAULT_MODEL = "base-medrec-anesthesia"
 DEFAULT_CONFIDENCE = 0.9
 
 
+def submission_plan(documents: DataFrame, index: DataFrame, ledger: DataFrame, locations: DataFrame) -> DataFrame:
+    """What ``build_requests`` needs of each planned document but its bytes.
+
+    Store it, and then bring in the bytes: unplanned documents are neither read from
+    storage nor hashed.  Columns: path, name, ext, size_bytes, data_key.
+    """
+    planned = plan_submissions(documents.drop("content"), index, ledger)
+    return planned.select("path", "name", "ext", "size_bytes").join(latest_upload_key(locations).select("path", "data_key"), "path", "left")
+
+
 def build_requests(
     documents: DataFrame,
-    locations: DataFrame,
+    locations: DataFrame | None = None,
     service: str = DEFAULT_SERVICE,
     job_name: str = DEFAULT_JOB_NAME,
     model: str = DEFAULT_MODEL,
@@ -260,7 +270,8 @@ def build_requests(
     """One extraction request per document, with its fingerprint and upload data key.
 
     With ``planned``, only for the documents whose ``path`` it lists.  Plan and
-    data keys are joined first, so the bytes meet one narrow table, once.
+    data keys are joined first, so the bytes meet one narrow table, once.  Documents
+    of a ``submission_plan`` have their data keys already and need no ``locations``.
 
     Request constants: ``dataType`` "blob", ``encodingType`` "base64/utf-8",
     ``isPerformOCR`` true; ``mimeType`` is the bare extension.  A missing data
@@ -268,11 +279,13 @@ def build_requests(
     Columns: path, name, mime_type, model, confidence, size_bytes, md5, data_key,
     request_json, then the document columns named in ``carry``.
     """
-    keys = latest_upload_key(locations).select("path", "data_key")
-    if planned is not None:
-        keys = planned.select("path").distinct().join(keys, "path", "left")
-    docs = documents.select("path", "name", "ext", "size_bytes", F.md5("content").alias("md5"), *carry)
-    joined = docs.join(keys, "path", "left" if planned is None else "inner")
+    known = [] if locations is not None else ["data_key"]
+    joined = documents.select("path", "name", "ext", "size_bytes", F.md5("content").alias("md5"), *known, *carry)
+    if locations is not None:
+        keys = latest_upload_key(locations).select("path", "data_key")
+        if planned is not None:
+            keys = planned.select("path").distinct().join(keys, "path", "left")
+        joined = joined.join(keys, "path", "left" if planned is None else "inner")
     document = F.struct(
         F.col("name").alias("name"),
         F.lit("blob").alias("dataType"),

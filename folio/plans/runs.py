@@ -25,6 +25,7 @@ from folio.functions.redact import hide_keys
 from folio.operators import audits, bundles, extracted, extraction, intake, jobs, results
 from folio.sinks import versions, writers
 from folio.sources import files as src
+from folio.sources.contents import with_contents
 
 
 @dataclass
@@ -51,11 +52,9 @@ def post_run(
     spark = files.sparkSession
     documents = src.scan_documents(files, types)
     intake.count_by_type(documents, types).write.mode("errorifexists").parquet(f"{out}/type_counts")
-    keys = documents.drop("content")
-    planned = intake.plan_submissions(keys, src.index_results(result_files), src.read_ledger(ledger_lines))
-    # Fingerprints are taken where the bytes are read; only the narrow request
-    # rows meet the plan, so document bytes never cross a shuffle.
-    requests = intake.build_requests(documents, locations, planned=planned, **request_options)
+    # The plan is stored before any bytes are touched, so only planned documents are read and hashed.
+    intake.submission_plan(documents, src.index_results(result_files), src.read_ledger(ledger_lines), locations).write.parquet(f"{out}/plan")
+    requests = intake.build_requests(with_contents(spark.read.parquet(f"{out}/plan"), documents), **request_options)
     requests.write.mode("errorifexists").parquet(f"{out}/requests")
     return SubmitOutputs(spark.read.parquet(f"{out}/requests"), spark.read.parquet(f"{out}/type_counts"))
 
@@ -189,22 +188,25 @@ def extraction_outcomes(
 ) -> DataFrame:
     """Run a model over every planned document, collect its responses and audit their pages.
 
-    The responses are stored once, then classified, reconciled and stored as results
-    like those of the service.  A document on which the model fails gets state "error".
-    Columns: path, state, pages_processed, records, missing_pages.
+    The answers are classified, reconciled and stored as results like those of the
+    service.  A document on which the model fails gets state "error".  After a stop,
+    run it again with the same ``out``: the model is called only for documents that
+    have no stored answer, and results stored before stay.
+    Columns: path, run, state, pages_processed, records, missing_pages.
     """
     spark = files.sparkSession
     documents = src.scan_documents(files)
-    planned = intake.plan_submissions(documents.drop("content"), src.index_results(result_files), src.read_ledger(ledger_lines))
-    requests = intake.build_requests(documents, locations, planned=planned, carry=("content",))
-    answered = extraction.run_extraction(requests, extractor, run_id=out.rsplit("/", 1)[-1])
-    answered.withColumns({"poll_id": F.monotonically_increasing_id(), "polled_at": F.current_timestamp()}).write.parquet(f"{out}/responses")
-    responses = spark.read.parquet(f"{out}/responses")
-    jobs.reconcile_jobs(responses, jobs.classify_responses(responses)).write.parquet(f"{out}/jobs")
-    reconciled = spark.read.parquet(f"{out}/jobs")
+    plan = intake.submission_plan(documents, src.index_results(result_files), src.read_ledger(ledger_lines), locations)
+    answers = extraction.answer_all(plan, documents, extractor, out)
+    # Each job has one response, so any number that goes with its id will do.
+    responses = answers.withColumns({"poll_id": F.xxhash64("job_id"), "polled_at": F.lit(0).cast("timestamp")})
+    reconciled_at = f"{out}/jobs/{uuid.uuid4().hex}"
+    jobs.reconcile_jobs(responses, jobs.classify_responses(responses)).write.parquet(reconciled_at)
+    reconciled = spark.read.parquet(reconciled_at)
     writers.write_results(writers.finished_results(reconciled, responses.drop("path")), f"{out}/results")
     coverage = audits.page_coverage(results.parse_results(writers.read_result_store(spark, f"{out}/results")))
-    return get_run_rows(reconciled).join(coverage, "result_path", "left").select("path", "state", "pages_processed", "records", "missing_pages")
+    outcomes = get_run_rows(reconciled).join(coverage, "result_path", "left").join(answers.select("path", "run"), "path")
+    return outcomes.select("path", "run", "state", "pages_processed", "records", "missing_pages")
 
 
 def both_run(

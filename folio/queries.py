@@ -579,11 +579,8 @@ def run_extraction(spark: SparkSession, folder: str) -> DataFrame:
     """Run the page-count model over every planned document; return stored responses."""
     t = Tables(spark, folder)
     documents = src.scan_documents(t.scan_files)
-    planned = intake.plan_submissions(documents.drop("content"), src.index_results(t.result_files), _ledger(t))
-    requests = intake.build_requests(documents, t.upload_locations, planned=planned, carry=("content",))
-    out = work_folder(spark, "extraction")
-    extraction.run_extraction(requests, extraction.page_count_extractor, run_id=out.rsplit("/", 1)[-1]).write.parquet(out)
-    return spark.read.parquet(out)
+    plan = intake.submission_plan(documents, src.index_results(t.result_files), _ledger(t), t.upload_locations)
+    return extraction.answer_all(plan, documents, extraction.page_count_extractor, work_folder(spark, "extraction")).drop("run")
 
 
 # --- streams -------------------------------------------------------------------------

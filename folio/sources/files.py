@@ -78,7 +78,7 @@ def scan_documents(files: DataFrame, types: str | list[str] = DEFAULT_TYPES) ->
     zero length and files under a name or folder starting with '_' or '.' are
     left out.  Paths are kept exactly as listed.
 
-    Columns: path, dir, name, stem, ext, size_bytes, content.
+    Columns: path, dir, name, stem, ext, size_bytes, and content if the listing has it.
     """
     wanted = clean_types(types)
     name = name_of("path")
@@ -92,7 +92,7 @@ def scan_documents(files: DataFrame, types: str | list[str] = DEFAULT_TYPES) ->
             stem_of(name).alias("stem"),
             ext.alias("ext"),
             F.col("length").cast("bigint").alias("size_bytes"),
-            "content",
+            *[c for c in files.columns if c == "content"],
         )
         .filter(F.col("ext").isin(wanted) if wanted else F.lit(False))
     )
