@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folio.functions.paths import dir_of, name_of
+from folio.operators.partitioning import spread
+from folio.sources.contents import with_contents
 from folio.sources.files import index_results
 
 
@@ -70,20 +72,29 @@ def current_results(index: DataFrame) -> DataFrame:
 def bundle_results(result_files: DataFrame, files: DataFrame) -> DataFrame:
     """One row per PDF with a result: its bytes and the chosen result's full JSON.
 
-    The choice is made on names alone; only the chosen results' bodies and only
-    the bytes of PDFs are fetched for it.
+    The choice is made on names alone.  Listings without ``content`` or ``body`` name
+    files in storage: only the chosen ones are then opened, each by the task that
+    stores it.  From tables, the chosen results' bodies are joined first, so that the
+    larger PDFs are shuffled once at most.
     Columns: path, result_path, content, result_json.
     """
-    indexed = index_results(result_files).withColumn("pdf_path", pdf_path_of(F.col("result_path")))
+    indexed = index_results(result_files).withColumn("path", pdf_path_of(F.col("result_path")))
+    pdfs = files.filter(F.col("path").endswith(".pdf"))
     chosen = (
-        indexed.filter(F.col("pdf_path").isNotNull())
-        .groupBy("pdf_path")
+        indexed.filter(F.col("path").isNotNull())
+        .groupBy("path")
         .agg(F.max(choice_key()).alias("c"))
-        .select(F.col("pdf_path").alias("path"), F.col("c.result_path").alias("result_path"))
+        .select("path", F.col("c.result_path").alias("result_path"))
     )
-    bodies = result_files.select("result_path", F.col("body").alias("result_json"))
-    pdfs = files.filter(F.col("path").endswith(".pdf")).select("path", "content")
-    return chosen.join(pdfs, "path").join(bodies, "result_path").select("path", "result_path", "content", "result_json")
+    if "content" not in files.columns:
+        chosen = spread(chosen.join(pdfs.select("path"), "path", "left_semi"))
+    if "body" in result_files.columns:
+        answered = chosen.join(result_files.select("result_path", F.col("body").alias("result_json")), "result_path")
+    else:
+        named = chosen.select(F.col("result_path").alias("path"), F.col("path").alias("pdf_path"))
+        bodies = with_contents(named, result_files)
+        answered = bodies.select(F.col("pdf_path").alias("path"), F.col("path").alias("result_path"), F.col("content").cast("string").alias("result_json"))
+    return with_contents(answered, pdfs).select("path", "result_path", "content", "result_json")
 
 
 def merge_result_catalog(catalog: DataFrame, members: DataFrame, new_index: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.operators.intake import build_requests
+from folio.operators.partitioning import spread
 from folio.sinks.versions import read_or_none
 from folio.sources.contents import with_contents
 
@@ -108,7 +109,7 @@ def answer_all(plan: DataFrame, documents: DataFrame, extractor: Extractor, out:
     todo = f"{out}/todo/{uuid.uuid4().hex}"
     (plan if before is None else plan.join(before.select("path"), "path", "left_anti")).write.parquet(todo)
     # Stored first: Spark then knows how small the plan is, and sends it to the bytes rather than the other way round.
-    chosen = with_contents(spark.read.parquet(todo), documents)
+    chosen = with_contents(spread(spark.read.parquet(todo)), documents)
     answered = run_extraction(build_requests(chosen, carry=("content",), **request_options), extractor, run_id=out.rstrip("/").rsplit("/", 1)[-1])
     (
         answered.withColumn("run", F.lit(run))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from folio.functions.redact import hide_keys
 from folio.operators import audits, bundles, extracted, extraction, intake, jobs, results
+from folio.operators.partitioning import spread
 from folio.sinks import versions, writers
 from folio.sources import files as src
 from folio.sources.contents import with_contents
@@ -54,7 +55,7 @@ def post_run(
     intake.count_by_type(documents, types).write.mode("errorifexists").parquet(f"{out}/type_counts")
     # The plan is stored before any bytes are touched, so only planned documents are read and hashed.
     intake.submission_plan(documents, src.index_results(result_files), src.read_ledger(ledger_lines), locations).write.parquet(f"{out}/plan")
-    requests = intake.build_requests(with_contents(spark.read.parquet(f"{out}/plan"), documents), **request_options)
+    requests = intake.build_requests(with_contents(spread(spark.read.parquet(f"{out}/plan")), documents), **request_options)
     requests.write.mode("errorifexists").parquet(f"{out}/requests")
     return SubmitOutputs(spark.read.parquet(f"{out}/requests"), spark.read.parquet(f"{out}/type_counts"))
 

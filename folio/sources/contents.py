@@ -15,8 +15,6 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from folio.operators.partitioning import spread
-
 # Functions of this module run inside Python workers.  Sending them by value
 # means executors need pyarrow, not an installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -65,9 +63,10 @@ def with_contents(chosen: DataFrame, listing: DataFrame) -> DataFrame:
 
     If ``listing`` is a table that holds the bytes, they are joined, once.  If it only
     lists names, each task opens its own files, so no bytes are shuffled and no other
-    file is read.  A file that has gone in the meantime has null content then.
+    file is read.  ``chosen`` then decides how many tasks read at once, and a file that
+    has gone in the meantime has null content.
     """
     if "content" in listing.columns:
         return chosen.join(listing.select("path", "content"), "path")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema)
-    return spread(chosen).mapInArrow(functools.partial(_read, names=chosen.columns), f"{fields}, content binary")
+    return chosen.mapInArrow(functools.partial(_read, names=chosen.columns), f"{fields}, content binary")

@@ -120,13 +120,19 @@ def read_result_files(spark: SparkSession, root: str, recursive: bool = False) -
     )
 
 
+def list_result_files(spark: SparkSession, root: str) -> DataFrame:
+    """Name the ``*.json`` files below ``root`` without reading them: result_path, modified_at."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").load(root)
+    return listed.select(F.col("path").alias("result_path"), F.col("modificationTime").alias("modified_at"))
+
+
 def read_results(result_files: DataFrame, root: str = "/data/intake", recursive: bool = False) -> DataFrame:
     """Result files under ``root``: one row per ``*.json`` file with its full text.
 
     A file is read when its name ends in ".json" (case matters) and its folder is
     ``root`` or, with ``recursive``, below it.  A ``root`` naming one file reads
     that file alone.  Bodies are passed through unparsed, empty and broken
-    files included.  Columns: result_path, dir, body.
+    files included.  Columns: result_path, dir, and body if the listing has it.
     """
     d = dir_of("result_path")
     prefix = root.rstrip("/") + "/"
@@ -134,7 +140,7 @@ def read_results(result_files: DataFrame, root: str = "/data/intake", recursive:
     # because the Parquet reader can prune row groups with it.
     in_scope = F.col("result_path").startswith(prefix) & name_of("result_path").endswith(".json") & under_folder(d, root, recursive)
     in_scope = in_scope | (F.col("result_path") == F.lit(root))
-    return result_files.filter(in_scope).select("result_path", d.alias("dir"), "body")
+    return result_files.filter(in_scope).select("result_path", d.alias("dir"), *[c for c in result_files.columns if c == "body"])
 
 
 RESULT_NAME = r"^(.*)_([^_]+)\.([A-Za-z0-9_]+)\.json$"

@@ -1,13 +1,16 @@
 """Model runs that go on after a stop, and contents read late from storage."""
 
+import contextlib
 import datetime
+import io
 import os
 import pathlib
+import re
 
 import pytest
 
 from folio import queries as Q
-from folio.operators import extraction, intake
+from folio.operators import bundles, extraction, intake
 from folio.plans import runs
 from folio.sources import files as src
 from folio.sources.contents import with_contents
@@ -114,3 +117,34 @@ def test_unplanned_documents_are_not_hashed(spark, sf_small, scratch):
     assert hashed < joined
     assert "Exchange hashpartitioning" not in shown
     assert Q.post_run(spark, sf_small).count() == spark.read.parquet(f"{scratch}/plan").count()
+
+
+def test_bundles_open_only_chosen_files(spark, scratch):
+    # Made-up PDFs and results.  Of two results the completed one counts; b.pdf has none.
+    made = {"a.pdf": "%PDF a", "b.pdf": "%PDF b", "c.pdf": "%PDF c", "a_1.error.json": "{}", "a_2.completed.json": '{"a": "é"}', "c_3.completed.json": "[", "gone_4.completed.json": "{}"}
+    pathlib.Path(scratch, "in").mkdir()
+    for name, content in made.items():
+        pathlib.Path(scratch, "in", name).write_text(content, encoding="utf-8")
+    files, named = src.list_document_files(spark, f"{scratch}/in", "pdf"), src.list_result_files(spark, f"{scratch}/in")
+    late = bundles.bundle_results(named, files.drop("content"))
+    expected = {("a.pdf", b"%PDF a", '{"a": "é"}'), ("c.pdf", b"%PDF c", "[")}
+    assert {(r.path.rsplit("/")[-1], bytes(r.content), r.result_json) for r in late.collect()} == expected
+    shown = plan_of(bundles.bundle_results(named, files.drop("content")))
+    assert "Exchange" not in shown[: shown.rindex("MapInArrow")]
+    written = runs.embed_results_in_pdfs(files.drop("content"), named, f"file:{scratch}/in", f"{scratch}/out")
+    assert written.bundles.count() == 2 and written.orphans.count() == 1
+
+
+def test_bundles_from_tables_shuffle_the_pdfs_once(spark, sf_small):
+    conf = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(conf)
+    spark.conf.set(conf, "-1")
+    try:
+        shown = io.StringIO()
+        with contextlib.redirect_stdout(shown):
+            Q.bundle_results(spark, sf_small).explain("formatted")
+    finally:
+        spark.conf.set(conf, before)
+    lines = shown.getvalue().splitlines()
+    shuffled = [lines[i + 1] for i, line in enumerate(lines[:-1]) if re.match(r"\(\d+\) Exchange", line)]
+    assert sum("content#" in line for line in shuffled) == 1
