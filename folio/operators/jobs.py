@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions.jsonfields import is_json_object, with_top_level
+from folio.functions.redact import hide_keys
 from folio.operators.partitioning import spread
 
 TERMINAL = ("completed", "error")
@@ -102,6 +103,27 @@ def job_decisions(classified: DataFrame) -> DataFrame:
     )
 
 
+def merge_responses(responses: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """Each job's first terminal and its last response, brought up to date with new responses.
+
+    ``before`` is an earlier result of this function: responses that went into it are
+    not needed again, and do no harm if they come again.  API keys are hidden.
+    Columns: job_id, first_terminal STRUCT<polled_at, poll_id, state, body>, last STRUCT<polled_at, poll_id, state>.
+    """
+    cols = ["job_id", "polled_at", "poll_id", "body"]
+    judged = with_top_level(spread(responses.select(*cols, "http_status"))).select(*cols, response_state(F.col("http_status"), F.col("_top")).alias("state"))
+    merged = judged.select(
+        "job_id",
+        F.when(_is_terminal(F.col("state")), F.struct("polled_at", "poll_id", "state", "body")).alias("first_terminal"),
+        F.struct("polled_at", "poll_id", "state").alias("last"),
+    )
+    if before is not None:
+        merged = merged.unionByName(before.select("job_id", "first_terminal", "last"))
+    best = merged.groupBy("job_id").agg(F.min("first_terminal").alias("first_terminal"), F.max("last").alias("last"))
+    hidden = F.col("first_terminal").withField("body", hide_keys(F.col("first_terminal.body")))
+    return best.select("job_id", F.when(F.col("first_terminal").isNotNull(), hidden).alias("first_terminal"), "last")
+
+
 def reconcile_jobs(ledger: DataFrame, classified: DataFrame) -> DataFrame:
     """Give each distinct ledger (job_id, path) its state.
 

@@ -15,6 +15,7 @@ Each run takes its inputs as DataFrames and its output folders as arguments.
 
 from __future__ import annotations
 
+import datetime
 import uuid
 from dataclasses import dataclass
 
@@ -113,28 +114,99 @@ def get_run_rows(reconciled: DataFrame) -> DataFrame:
 
 
 def current_ledger(spark: SparkSession, state: str) -> DataFrame:
-    """Lines of the ledger that the last run under ``state`` left behind."""
-    return src.read_ledger_text(spark, versions.current(spark, f"{state}/ledgers"))
+    """Lines of the ledger that the last run under ``state`` left behind; none before the first."""
+    held = versions.current(spark, f"{state}/ledgers")
+    return src.read_ledger_text(spark, held) if held else spark.createDataFrame([], src.LEDGER_LINE)
 
 
-def save_ledger(pending: DataFrame, state: str) -> None:
-    """Write (job_id, path) rows as the ledger that the next run under ``state`` starts from."""
+def start_ledger(pending: DataFrame, state: str) -> None:
+    """Write (job_id, path) rows as the ledger that the first run under ``state`` starts from."""
+    if versions.current(pending.sparkSession, f"{state}/ledgers"):
+        raise ValueError(f"runs under {state!r} have a ledger already; give new jobs to collect_next as submitted")
     out = f"{state}/ledgers/{uuid.uuid4().hex}"
     writers.write_ledger(pending, out)
     versions.publish(pending.sparkSession, f"{state}/ledgers", out)
 
 
-def collect_next(polls: DataFrame, state: str) -> CollectOutputs:
-    """Collect mode from where the last run under ``state`` stopped.
+def collected_jobs(spark: SparkSession, state: str) -> DataFrame | None:
+    """Jobs that the runs under ``state`` have collected, with their parsed results; None before the first.
 
-    The new ledger is published after the results are stored, so a run that stops
-    before is simply repeated from the same ledger.
+    Columns: those of ``parse_results``, then job_id, path, state, decided_at.
+    ``flatten_extractions`` makes extractions of them.
     """
-    spark = polls.sparkSession
-    out = f"{state}/ledgers/{uuid.uuid4().hex}"
-    collected = get_run(current_ledger(spark, state), polls, f"{state}/results", out)
+    rows, done = versions.read_or_none(spark, f"{state}/collected"), versions.published(spark, f"{state}/ledgers")
+    # One row a run; a run that stopped before it published its ledger does not count.
+    if rows is None or done is None:
+        return None
+    return rows.join(F.broadcast(done.select(F.col("folder").alias("run"))), "run", "left_semi").drop("run")
+
+
+def collect_next(responses: DataFrame, state: str, submitted: DataFrame | None = None) -> CollectOutputs:
+    """Collect mode from where the last run under ``state`` stopped, given what is new.
+
+    ``responses`` are those that arrived since then and ``submitted`` the jobs
+    accepted since then, as (job_id, path).  Earlier responses are not read again:
+    each job's first terminal and last response are kept with the ledger, also for
+    jobs that no ledger names yet.  The first run needs no ledger.
+
+    Everything is stored before the new ledger is published.  A run that stopped is
+    repeated from the same ledger, and a repeated run changes nothing.
+    """
+    spark = responses.sparkSession
+    held, out = versions.current(spark, f"{state}/ledgers"), f"{state}/ledgers/{uuid.uuid4().hex}"
+    before = versions.read_or_none(spark, f"{held}.jobs") if held else None
+    open_jobs = None if before is None else before.filter("path is null or first_terminal is null")
+    ledger = src.read_ledger(current_ledger(spark, state)) if before is None else open_jobs.filter("path is not null")
+    ledger = ledger.select("job_id", "path").distinct()
+    known = jobs.merge_responses(responses, open_jobs)
+    done = collected_jobs(spark, state)
+    if submitted is not None:
+        ledger = ledger.unionByName(submitted.select("job_id", "path").dropDuplicates(["job_id"]).join(ledger, "job_id", "left_anti"))
+    if done is not None:
+        ledger, known = (rows.join(done.select("job_id"), "job_id", "left_anti") for rows in (ledger, known))
+    ledger.join(known, "job_id", "full_outer").write.parquet(f"{out}.jobs")
+
+    rows = spark.read.parquet(f"{out}.jobs").filter("path is not null")
+    finished = F.col("first_terminal").isNotNull()
+    decided = F.when(finished, F.col("first_terminal.state")).otherwise(F.col("last.state"))
+    reconciled = rows.select("job_id", "path", decided.alias("state"), finished.alias("finished"), F.col("first_terminal.polled_at").alias("decided_at"), F.col("first_terminal.body").alias("body"))
+    stored = reconciled.filter("finished").withColumn("result_path", writers.result_path_for(F.col("path"), F.col("job_id"), F.col("state")))
+    writers.write_results(stored, f"{state}/results")
+    parsed = results.parse_results(stored, carry=("job_id", "path", "state", "decided_at"))
+    parsed.withColumn("run", F.lit(out)).write.mode("append").parquet(f"{state}/collected")
+    writers.write_ledger(reconciled.filter("not finished"), out)
+    jobs.pending_summary(reconciled).write.parquet(f"{out}.pending")
     versions.publish(spark, f"{state}/ledgers", out)
-    return collected
+    return CollectOutputs(get_run_rows(reconciled), spark.read.parquet(f"{out}.pending"), out, f"{state}/results")
+
+
+def daily_runs(replies: DataFrame, responses: DataFrame, state: str, ends: list[datetime.datetime]) -> DataFrame:
+    """Record submissions and collect finished jobs in one run after another, from an empty folder.
+
+    A run ends at each of ``ends`` (ascending, in UTC) and is given what came since the
+    one before.  A job's path is that of its first accepted reply.
+    Columns: job_id, path, submitted_on, state, finished_on, records; the last three
+    are null while pending, and ``records`` also if the result cannot be parsed.
+    """
+    spark = replies.sparkSession
+    first = F.min(F.struct("replied_at", "reply_id", "path")).alias("first")
+    accepted_at = f"{state}/accepted"
+    jobs.accept_submissions(replies).groupBy("job_id").agg(first).select("job_id", "first.path", "first.replied_at").write.parquet(accepted_at)
+    accepted = spark.read.parquet(accepted_at)
+    since = None
+    for end in ends:
+        came = lambda at: (F.col(at) < F.lit(end)) & (F.lit(True) if since is None else F.col(at) >= F.lit(since))
+        collect_next(responses.filter(came("polled_at")), state, accepted.filter(came("replied_at")))
+        since = end
+    collected = collected_jobs(spark, state)
+    if collected is None:
+        return accepted.limit(0).selectExpr("job_id", "path", "date(null) submitted_on", "string(null) state", "date(null) finished_on", "bigint(null) records")
+    records = F.when(F.col("parse_error").isNull(), F.coalesce(F.size("records"), F.lit(0)).cast("bigint"))
+    facts = collected.select("job_id", "state", jobs.utc_day(F.col("decided_at")).alias("decided_on"), records.alias("records"))
+    submitted = accepted.filter(F.col("replied_at") < F.lit(ends[-1])).select("job_id", "path", jobs.utc_day(F.col("replied_at")).alias("submitted_on"))
+    return submitted.join(facts, "job_id", "left").select(
+        "job_id", "path", "submitted_on", "state", F.when(F.col("state").isNotNull(), F.greatest("submitted_on", "decided_on")).alias("finished_on"), "records"
+    )
 
 
 def full_run(ledger_lines: DataFrame, replies: DataFrame, polls: DataFrame, state: str, cutoff: Column) -> DataFrame:
@@ -144,13 +216,12 @@ def full_run(ledger_lines: DataFrame, replies: DataFrame, polls: DataFrame, stat
     finished in the first run does not return to the ledger with the submissions.
     Columns: job_id, path, run, state, result_path; the last three are null while pending.
     """
-    spark = polls.sparkSession
     accepted = jobs.accept_submissions(replies)
-    save_ledger(jobs.enqueue_jobs(src.read_ledger(ledger_lines), accepted.filter("false")), state)
+    lines = src.read_ledger(ledger_lines)
+    start_ledger(jobs.enqueue_jobs(lines, accepted.filter("false")), state)
     first = collect_next(polls.filter(F.col("polled_at") < cutoff), state).jobs.filter("finished")
-    added = accepted.join(first.select("job_id"), "job_id", "left_anti")
-    save_ledger(jobs.enqueue_jobs(src.read_ledger(current_ledger(spark, state)), added), state)
-    second = collect_next(polls, state).jobs
+    added = jobs.enqueue_jobs(lines.filter("false"), accepted)
+    second = collect_next(polls.filter(F.col("polled_at") >= cutoff), state, added).jobs
     both = first.withColumn("run", F.lit(1)).unionByName(second.withColumn("run", F.when(F.col("finished"), 2)))
     return both.select("job_id", "path", "run", F.when(F.col("finished"), F.col("state")).alias("state"), "result_path")
 

@@ -8,6 +8,8 @@ folder below the session's checkpoint root (see ``folio.session``).
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -532,6 +534,22 @@ def full_run(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFram
     return runs.full_run(t.ledger_lines, t.submission_replies, t.status_polls, work_folder(spark, "full_run"), F.to_timestamp(F.lit(cutoff)))
 
 
+def daily_runs(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Replay all submissions and responses as a chain of runs, each given only what is new.
+
+    A run covers so many ``days``; a job is dated by its own submission and response, so
+    the rows are those of a run a day.
+    """
+    t = Tables(spark, folder)
+    spans = [t.submission_replies.agg(F.min("replied_at"), F.max("replied_at")).first(), t.status_polls.agg(F.min("polled_at"), F.max("polled_at")).first()]
+    times = [time.astimezone(datetime.timezone.utc) for span in spans for time in span if time]
+    first = min(times, default=datetime.datetime.now(datetime.timezone.utc)).replace(hour=0, minute=0, second=0, microsecond=0)
+    ends = [first + datetime.timedelta(days=days)]
+    while ends[-1] <= max(times, default=first):
+        ends.append(ends[-1] + datetime.timedelta(days=days))
+    return runs.daily_runs(t.submission_replies, t.status_polls, work_folder(spark, "daily_runs"), ends)
+
+
 def refresh_extractions(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
     """Build the table of current extracted values from files before ``cutoff``, then merge the later ones in."""
     files, at = Tables(spark, folder).result_files, F.to_timestamp(F.lit(cutoff))

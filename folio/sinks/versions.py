@@ -38,3 +38,8 @@ def publish(spark: SparkSession, root: str, folder: str) -> None:
     latest = _latest(spark, root)
     row = spark.range(0, 1, 1, 1).select(F.lit(latest.version + 1 if latest else 1).cast("long").alias("version"), F.lit(folder).alias("folder"))
     row.write.mode("append").parquet(f"{root}/versions")
+
+
+def published(spark: SparkSession, root: str) -> DataFrame | None:
+    """Every snapshot folder published under ``root``, one row each; None before the first."""
+    return read_or_none(spark, f"{root}/versions")

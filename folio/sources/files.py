@@ -164,6 +164,7 @@ def index_results(result_files: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
 
 
 _BLANK = r"^\s*$"
+LEDGER_LINE = "ledger_file string, line_no bigint, value string"
 
 
 def _ledger_shape(lines: DataFrame) -> DataFrame:
@@ -212,7 +213,7 @@ def read_ledger_text(spark: SparkSession, path: str) -> DataFrame:
         raw = spark.read.text(path, wholetext=True)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], "ledger_file string, line_no bigint, value string")
+            return spark.createDataFrame([], LEDGER_LINE)
         raise
     return raw.select(
         decoded_path(F.col("_metadata.file_path")).alias("ledger_file"),
