@@ -46,15 +46,23 @@ def is_json_object(parsed: Column) -> Column:
     return parsed.isNotNull()
 
 
+# Limits that a JSON reader sets on single values; a text beyond them is JSON all the same.
+_NO_LIMITS = {"maxNumLen": "2147483647", "maxNestingDepth": "2147483647", "maxStringLen": "2147483647"}
+
+
 def is_json_text(body: Column | str) -> Column:
     """True when the text is exactly one JSON value.
 
     Bare NaN counts as a number, as in parsing, and strings may hold unescaped
-    control characters: what some readers accept must not go unmasked.
+    control characters: what some readers accept must not go unmasked.  The text
+    stands once as a member's value and once in an array: only one whole value
+    fits both.  Nothing is read from either, so neither size nor depth matters.
     """
     b = F.col(body) if isinstance(body, str) else body
-    wrapped = F.from_json(F.concat(F.lit("["), b, F.lit(",0]")), "ARRAY<STRING>", _OPTIONS | {"allowUnquotedControlChars": "true"})
-    return F.coalesce(F.size(wrapped) == 2, F.lit(False))
+    wrapped = F.concat(F.lit('[{"a":'), b, F.lit('},{"a":['), b, F.lit("]},{}]"))
+    found = F.from_json(wrapped, "ARRAY<STRUCT<none: STRING>>", _OPTIONS | _NO_LIMITS | {"allowUnquotedControlChars": "true"})
+    # An empty text would leave an empty array behind.
+    return F.coalesce((F.size(found) == 3) & b.rlike(r"[^ \t\r\n]"), F.lit(False))
 
 
 def member_text(parsed: Column, member: str) -> Column:
@@ -82,19 +90,35 @@ def as_double(text: Column) -> Column:
 # A JSON reader turns numbers into its own notation (0.0005 into 5.0E-4).  To keep
 # them as written, each number is first made a string between two marks, a
 # character of the private use area.  The pattern walks over strings as a whole, so
-# digits within them are left alone.
+# digits within them are left alone.  What is no number, or stands for a name, stays
+# bare, so that the reader rejects it.
 _MARK = "\ue000"
-_NUMBER = r'\G((?:[^"\-0-9NI]|"(?:[^"\\]|\\.)*+")*+)(-?(?:[0-9][0-9.eE+\-]*+|NaN|Infinity))'
+_NUMBER = r'\G((?:[^"\-0-9NI]|"(?:[^"\\]|\\.)*+")*+)(-?(?:(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+\-]?+[0-9]++)?+|NaN|Infinity))(?![0-9.eE+\-]|[ \t\r\n]*+:)'
+
+# Elements read as text no longer show whether they were objects or strings that hold
+# the text of one.  Such strings get a character in front that is no text at all.
+_TEXT = "\ufdd0"
+_BRACED = r'"(?=\{|\\u007[bB])'
+
+
+def mark_values(body: Column) -> Column:
+    """JSON text with every number as a marked string, and strings that begin like an object marked too.
+
+    See ``as_written`` and ``element_object``.
+    """
+    numbers = F.regexp_replace(body, _NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    return F.when(body.contains('"{') | body.contains("\\u007"), F.regexp_replace(numbers, _BRACED, f'"{_TEXT}')).otherwise(numbers)
 
 
-def mark_numbers(body: Column) -> Column:
-    """JSON text with every number as a marked string; see ``as_written``."""
-    return F.regexp_replace(body, _NUMBER, f'$1"{_MARK}$2{_MARK}"')
+def element_object(element: Column) -> Column:
+    """JSON text of an element read as text from marked text, null unless it was an object."""
+    return F.when(element.startswith("{"), F.replace(element, F.lit(_TEXT), F.lit("")))
 
 
 def as_written(value: Column) -> Column:
-    """A value read from marked text, with its numbers as they stood in the body."""
-    return F.when(value.contains(_MARK), F.regexp_replace(value, f'"?{_MARK}([^{_MARK}]*+){_MARK}"?', "$1")).otherwise(value)
+    """A value read from marked text, as it stood in the body."""
+    plain = F.replace(value, F.lit(_TEXT), F.lit(""))
+    return F.when(value.contains(_MARK), F.regexp_replace(plain, f'"?{_MARK}([^{_MARK}]*+){_MARK}"?', "$1")).otherwise(plain)
 
 
 def marked_int(value: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.functions.jsonfields import as_double, as_int, as_written, mark_numbers, marked_int, parse_object
+from folio.functions.jsonfields import as_double, as_int, as_written, element_object, mark_values, marked_int, parse_object
 from folio.functions.paths import name_of
 from folio.operators.partitioning import spread
 from folio.functions.redact import leak_count
@@ -44,11 +44,11 @@ def parse_results(result_files: DataFrame, carry: tuple[str, ...] = ()) -> DataF
     # Each parse stage is produced by a one-row generator.  Filters written
     # downstream (on parse_error, or inferred from exploding the records) can
     # then not be pushed beneath the parse and repeat it once per reference.
-    envelope = parse_object(mark_numbers(F.col("body")), ENVELOPE)
+    envelope = parse_object(mark_values(F.col("body")), ENVELOPE)
     parsed = spread(result_files).select("result_path", *carry, F.explode(F.array(envelope)).alias("top"))
     response = F.col("top.response")
     elements = F.transform(
-        response["result"]["RESULT"], lambda e, i: F.struct(i.alias("ordinal"), F.when(e.startswith("{"), F.from_json(e, RECORD)).alias("record"))
+        response["result"]["RESULT"], lambda e, i: F.struct(i.alias("ordinal"), F.from_json(element_object(e), RECORD).alias("record"))
     )
     staged = parsed.select(
         "result_path",

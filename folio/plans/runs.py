@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.functions.redact import hide_keys
+from folio.functions.redact import hide_keys_in_text
 from folio.operators import audits, bundles, extracted, extraction, intake, jobs, results
 from folio.operators.partitioning import spread
 from folio.sinks import versions, writers
@@ -310,7 +310,7 @@ def submit_and_enqueue(ledger_lines: DataFrame, replies: DataFrame, out: str) ->
     accepted = jobs.accept_submissions(replies)
     enqueued = jobs.enqueue_jobs(src.read_ledger(ledger_lines), accepted)
     writers.write_ledger(enqueued, f"{out}/ledger")
-    rejected = jobs.rejected_submissions(replies).join(replies.select("reply_id", hide_keys(F.col("body")).alias("body")), "reply_id")
+    rejected = jobs.rejected_submissions(replies).join(replies.select("reply_id", hide_keys_in_text(F.col("body")).alias("body")), "reply_id")
     rejected.write.mode("errorifexists").parquet(f"{out}/rejected")
     return src.read_ledger(src.read_ledger_text(spark, f"{out}/ledger")).select("job_id", "path")
 

@@ -7,6 +7,7 @@ import json
 
 from folio.functions.redact import redact
 from folio.operators import jobs, results
+from folio.plans import runs
 from pyspark.sql import functions as F
 
 
@@ -60,3 +61,42 @@ def test_only_a_string_is_a_state(spark):
     found = {r.result_path[6]: (r.body_state, r.body_job_id) for r in results.result_name_body_mismatch(files).collect()}
     named = (None, "12345678")
     assert found == {"1": named, "2": named, "3": named, "4": named, "5": (None, None), "6": (None, None)}
+
+
+def test_numbers_must_be_json(spark):
+    bad = ["01", "1.2.3", "1-2", ".5", "5.", "+1", "1e", "--1", "1 2"]
+    rows = parse(spark, [f'{{"response": {{}}, "a": {n}}}' for n in bad] + ['{5: 1, "response": {}}', '{"a": [1, 5 : 2], "response": {}}'])
+    assert {r.parse_error for r in rows.values()} == {"invalid_json"}
+    good = ["0", "-0", "10.50", "-1e+5", "1E5", "0.0", "NaN", '"01"', '"1": 5, "b"']
+    rows = parse(spark, [f'{{"response": {{}}, "a": {n}}}' for n in good[:-1]] + ['{"1": 5, "response": {}}'])
+    assert {r.parse_error for r in rows.values()} == {None}
+
+
+def test_strings_are_no_records(spark):
+    elements = [{"a": "{x", "{b": "{\"c\": 1}", "d": ["{e"]}, '{"a": "text"}', "{", {"a": 1}]
+    body = json.dumps({"response": {"processedDocument": {"name": "{doc}.pdf"}, "result": {"RESULT": elements}}}).replace('"{\\"a', '"\\u007b\\"a', 1)
+    row = parse(spark, [body])[0]
+    assert row.ordinals == [0, 3] and row.origin_document_name == "{doc}.pdf"
+    assert row.records == [{"a": "{x", "{b": '{"c": 1}', "d": '["{e"]'}, {"a": "1"}]
+
+
+def test_keys_with_escaped_names_and_in_unusual_bodies(spark):
+    def masked(mode, bodies):
+        return [r.b for r in spark.createDataFrame([(b,) for b in bodies], "body string").select(redact(F.col("body"), mode).alias("b")).collect()]
+
+    key = "abcdefghijklmnopqrstuvwxyz"
+    bodies = [f'{{"\\u0061piKey": "{key}"}}', f'{{"api\\u004Bey": "{key}"}}', f'{{"apiKey": "{key}", "n": {"1" * 1100}}}', f'{{"apiKey": "{key}", "n": {"[" * 1100}{"]" * 1100}}}']
+    for mode in ("hidden", "prefix"):
+        assert not any(key in b for b in masked(mode, bodies))
+    untouched = [f'{{"xapiKey": "{key}"}}', f'{{"x\\"apiKey": "{key}"}}', f'{{"apiKey": "{key}"}}, {{}}', f'{{"apiKey": "{key}"}}, "b": 1', json.dumps({"note": f'"apiKey": "{key}"'})]
+    assert masked("hidden", untouched) == untouched
+
+
+def test_rejected_replies_are_masked_wherever_they_break_off(spark, scratch):
+    whole = '{"metadata": {"apiKey": "abcdefghijklmnop\\u00e9qrst"}, "id": null}'
+    replies = [(i, "/in/a.pdf", 500, whole[:end], None) for i, end in enumerate(range(30, len(whole) + 1))]
+    table = spark.createDataFrame(replies, "reply_id long, path string, http_status int, body string, replied_at timestamp")
+    lines = spark.createDataFrame([], "ledger_file string, line_no bigint, value string")
+    runs.submit_and_enqueue(lines, table, scratch)
+    kept = [r.body for r in spark.read.parquet(f"{scratch}/rejected").collect()]
+    assert len(kept) == len(replies) and not any("abc" in b or "qrs" in b for b in kept)
