@@ -22,35 +22,48 @@ def _record_pages(records: Column) -> Column:
     return F.filter(pages, lambda p: p.isNotNull())
 
 
-def _page_range(pages_processed: Column, include_last: bool) -> Column:
-    """Pages 1 .. P-1 (or 1 .. P), an empty array when the range is empty or P is null."""
-    last = pages_processed if include_last else pages_processed - 1
-    return F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+def _covered(records: Column, last: Column) -> Column:
+    """Distinct pages 1 .. ``last`` that records name, ascending."""
+    return F.array_sort(F.array_distinct(F.filter(_record_pages(records), lambda p: (p >= 1) & (p <= last))))
+
+
+#: Pages listed at once when a gap is written out.
+PIECE = 1_000_000
 
 
 def missing_pages(parsed: DataFrame, include_last_page: bool = False) -> DataFrame:
     """Pages of each result's range that no extraction names.
 
     The range is 1 .. pages_processed-1 by default, which leaves the last
-    processed page unchecked, or 1 .. pages_processed with ``include_last_page``.  Computed per row from the
-    result's own records.  Columns: result_path, page.
+    processed page unchecked, or 1 .. pages_processed with ``include_last_page``.  The
+    gaps between the pages named by a result's own records are found first and then
+    written out piece by piece, so an absurd page count needs no long list.
+    Columns: result_path, page.
     """
-    ok = parsed.filter(F.col("parse_error").isNull())
-    gaps = F.array_except(_page_range(F.col("pages_processed"), include_last_page), _record_pages(F.col("records")))
-    return ok.select("result_path", F.explode(gaps).alias("page"))
+    last = F.col("pages_processed").cast("long") - (0 if include_last_page else 1)
+    ok = parsed.filter(F.col("parse_error").isNull() & (last >= 1)).select("result_path", last.alias("last"), _covered(F.col("records"), last).alias("pages"))
+    ends = F.concat(F.array(F.lit(0).cast("long")), F.col("pages").cast("array<long>"), F.array(F.col("last") + 1))
+    # One-row generator: the list is made once, not for each gap.
+    listed = ok.select("result_path", F.explode(F.array(ends)).alias("ends"))
+    pairs = F.transform(F.slice("ends", F.lit(2), F.size("ends") - 1), lambda end, i: F.struct((F.get("ends", i) + 1).alias("start"), (end - 1).alias("end")))
+    gaps = listed.select("result_path", F.explode(F.filter(pairs, lambda gap: gap.start <= gap.end)).alias("gap"))
+    pieces = gaps.select("result_path", "gap.end", F.explode(F.sequence("gap.start", "gap.end", F.lit(PIECE).cast("long"))).alias("start"))
+    # Generated code would hold all pages of a result at once.  A lambda has no generated
+    # code, so Spark passes the pages on one by one.
+    pages = F.transform(F.sequence("start", F.least(F.col("end"), F.col("start") + PIECE - 1)), lambda page: page.cast("int"))
+    return pieces.select("result_path", F.explode(pages).alias("page"))
 
 
 def page_coverage(parsed: DataFrame) -> DataFrame:
     """Per result: pages processed, extraction count, pages covered and pages missing."""
     ok = parsed.filter(F.col("parse_error").isNull())
-    pages = _record_pages(F.col("records"))
-    gaps = F.array_except(_page_range(F.col("pages_processed"), True), pages)
+    processed = F.greatest(F.coalesce("pages_processed", F.lit(0)), F.lit(0))
     return ok.select(
         "result_path",
         "pages_processed",
         F.when(F.col("records").isNull(), F.lit(0)).otherwise(F.size("records")).cast("bigint").alias("records"),
-        F.size(F.array_distinct(pages)).cast("bigint").alias("pages_with_records"),
-        F.size(gaps).cast("bigint").alias("missing_pages"),
+        F.size(F.array_distinct(_record_pages(F.col("records")))).cast("bigint").alias("pages_with_records"),
+        (processed - F.size(_covered(F.col("records"), processed))).cast("bigint").alias("missing_pages"),
     )
 
 

@@ -7,10 +7,10 @@ attached once, to the survivors only, when requests are built.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.functions.paths import name_of
+from folio.functions.paths import dir_of, name_of
 from folio.operators.partitioning import spread
 from folio.sources.files import DEFAULT_TYPES, clean_types
 
@@ -61,31 +61,33 @@ def skip_completed(documents: DataFrame, index: DataFrame) -> DataFrame:
     return documents.join(completed_keys(index), ["dir", "stem"], "left_anti")
 
 
-def _ancestors(dir_col: Column) -> Column:
+def _folders_above(dir_col: Column) -> Column:
     """The folder itself and every folder above it, as path strings."""
     parts = F.split(dir_col, "/")
-    depth = F.size(parts)
-    upper = F.transform(F.sequence(F.lit(2), F.greatest(depth, F.lit(2))), lambda i: F.array_join(F.slice(parts, 1, i), "/"))
-    return F.array_distinct(F.filter(F.concat(upper, F.array(dir_col)), lambda a: a != F.lit("")))
+    upper = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, 1, i), "/"))
+    return F.array_distinct(F.concat(F.filter(upper, lambda folder: folder != ""), F.array(dir_col)))
 
 
-def prefix_completion_keys(result_files: DataFrame, stem_lengths: list[int]) -> DataFrame:
-    """(folder, name prefix) pairs that hide documents under prefix matching.
+def hidden_by_prefix(documents: DataFrame, result_files: DataFrame) -> DataFrame:
+    """(dir, stem) of documents that a completed result hides under the legacy prefix rule.
 
-    A completed result in folder R named N hides a document in R or any folder
-    above it whose stem is a prefix of N.  Only prefix lengths that some
-    document stem actually has are generated, so the fan-out per result is at
-    most (folder depth) x (distinct stem lengths).
+    A result hides a stem if its name starts with it.  Sorted together, such names
+    directly follow the stem, so the next name alone decides, whatever the lengths.
+    Each folder's stems and names are cut into ranges of about equal size, so a folder
+    above very many results is spread over several tasks; a range whose stems have no
+    name after them takes the first name of a later range.
     """
-    name = name_of("result_path")
-    dir_col = F.regexp_extract("result_path", r"^(.*)/[^/]*$", 1)
-    lengths = F.array(*[F.lit(int(n)) for n in sorted(set(stem_lengths))]) if stem_lengths else F.array().cast("array<int>")
-    prefixes = F.transform(F.filter(lengths, lambda n: n <= F.length(name)), lambda n: F.substring(name, 1, n))
-    return (
-        result_files.filter(name.endswith(".completed.json"))
-        .select(F.explode(_ancestors(dir_col)).alias("dir"), prefixes.alias("prefixes"))
-        .select("dir", F.explode("prefixes").alias("stem"))
-    )
+    stems = documents.select("dir", "stem").distinct()
+    completed = result_files.select(dir_of("result_path").alias("at"), name_of("result_path").alias("name")).filter(F.col("name").endswith(".completed.json"))
+    names = completed.select(F.explode(_folders_above(F.col("at"))).alias("dir"), "name").distinct().join(stems.select("dir").distinct(), "dir", "left_semi")
+    both = stems.select("dir", F.col("stem").alias("text"), F.lit(None).cast("string").alias("name")).unionByName(names.select("dir", F.col("name").alias("text"), "name"))
+    # Stored, since the ranges come from a sample and must not be drawn twice.
+    ranged = both.repartitionByRange("dir", "text").withColumn("range", F.spark_partition_id()).checkpoint()
+    following = Window.partitionBy("dir").orderBy("range").rowsBetween(1, Window.unboundedFollowing)
+    later = ranged.groupBy("dir", "range").agg(F.min("name").alias("first")).select("dir", "range", F.min("first").over(following).alias("later"))
+    onwards = Window.partitionBy("dir", "range").orderBy("text").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    next_name = ranged.withColumn("next", F.min("name").over(onwards)).filter("name is null").join(later, ["dir", "range"])
+    return next_name.filter(F.coalesce("next", "later").startswith(F.col("text"))).select("dir", F.col("text").alias("stem"))
 
 
 def skip_completed_prefix(documents: DataFrame, result_files: DataFrame) -> DataFrame:
@@ -95,15 +97,8 @@ def skip_completed_prefix(documents: DataFrame, result_files: DataFrame) -> Data
     The rule is looser than ``skip_completed``: ``scan10_7.completed.json``
     also hides ``scan1.pdf``.  It exists to check parity before switching a
     corpus from the legacy rule to exact matching.
-
-    The set of stem lengths is collected to the driver; it is bounded by the
-    file-name length limit, not by the corpus.
     """
-    lengths = [r[0] for r in documents.select(F.length("stem").alias("n")).distinct().collect() if r[0] is not None and r[0] > 0]
-    # Results in one tree share ancestors and short prefixes; removing repeats
-    # (partially, before the shuffle) keeps the key side near its distinct size.
-    keys = prefix_completion_keys(result_files, lengths).distinct()
-    return documents.join(keys, ["dir", "stem"], "left_anti")
+    return documents.join(hidden_by_prefix(documents, result_files), ["dir", "stem"], "left_anti")
 
 
 def skip_pending(documents: DataFrame, ledger: DataFrame) -> DataFrame:
