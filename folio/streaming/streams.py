@@ -7,8 +7,8 @@
   remembers that a job was emitted, so later responses change nothing, also
   after a restart from the checkpoint.
 * ``stream_results_to_csv``: arriving result files converted per micro-batch;
-  each batch writes into a folder named after its batch id, so a replayed
-  batch overwrites its own output instead of adding to it.
+  each attempt at a batch writes to a folder of its own, and only the one that
+  was completed counts.
 * ``stream_state_counts``: a running count of outcomes over the outcome stream.
 
 Every stream runs with the ``availableNow`` trigger by default: it processes
@@ -20,17 +20,18 @@ from __future__ import annotations
 
 import functools
 import sys
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from folio.functions.jsonfields import with_top_level
 from folio.operators import intake, jobs, results
-from folio.sinks import writers
+from folio.sinks import versions, writers
 from folio.sources import files as src
 
 
@@ -193,38 +194,61 @@ def stream_state_counts(
 # --- results to CSV ----------------------------------------------------------------
 
 
-def convert_batch(batch: DataFrame, out: str, batch_id: int, extra_cols: list[str] | None = None) -> None:
+def convert_batch(batch: DataFrame, out: str, batch_id: int, extra_cols: list[str] | str | None = None) -> None:
     """Convert one micro-batch of result files: per-result CSV with its row table, quarantine list.
 
-    Everything goes to folders named after the batch id and is overwritten, so
-    a batch replayed after a failure replaces its own output.
+    A batch that was stopped is run again by the stream.  Each attempt therefore writes
+    to a folder of its own, which counts once it is complete and published; see
+    ``converted``.
     """
-    tag = f"batch={batch_id}"
+    attempt = f"batch={batch_id}/attempt=a{uuid.uuid4().hex}"
     sized = batch.select("result_path", "body", F.char_length("body").cast("bigint").alias("chars"))
-    parsed_path = f"{out}/parsed/{tag}"
-    results.parse_results(sized, carry=("chars",)).write.mode("overwrite").parquet(parsed_path)
-    parsed = batch.sparkSession.read.parquet(parsed_path)
-    parsed.filter(F.col("parse_error").isNotNull()).select("result_path", "parse_error", "chars").write.mode("overwrite").parquet(
-        f"{out}/malformed/{tag}"
-    )
+    results.parse_results(sized, carry=("chars",)).write.parquet(f"{out}/parsed/{attempt}")
+    parsed = batch.sparkSession.read.parquet(f"{out}/parsed/{attempt}")
+    parsed.filter(F.col("parse_error").isNotNull()).select("result_path", "parse_error", "chars").write.parquet(f"{out}/malformed/{attempt}")
     rows = writers.csv_rows(results.sort_extractions(results.flatten_extractions(parsed)), extra_cols)
-    writers.write_document_csv(rows, f"{out}/documents/{tag}")
+    writers.write_document_csv(rows, f"{out}/documents/{attempt}")
+    versions.publish(batch.sparkSession, out, attempt)
+
+
+def converted(spark: SparkSession, out: str, part: str = "documents") -> DataFrame | None:
+    """Rows that the CSV stream has written under ``out``, or with ``part`` "malformed" what it could not convert.
+
+    None before the first batch.  Column ``attempt`` names the folder with the CSV files.
+    """
+    done = versions.published(spark, out)
+    if done is None:
+        return None
+    last = done.groupBy(F.substring_index("folder", "/", 1).alias("batch")).agg(F.max_by("folder", "version").alias("folder"))
+    attempts = last.select(F.substring_index("folder", "=", -1).alias("attempt"))
+    below = "/rows" if part == "documents" else ""
+    table = spark.read.option("basePath", f"{out}/{part}").option("mergeSchema", "true").parquet(f"{out}/{part}/batch=*/attempt=*{below}")
+    return table.join(attempts, "attempt", "left_semi")
 
 
 def stream_results_to_csv(
     results_stream: DataFrame,
     out: str,
     checkpoint: str,
-    extra_cols: list[str] | None = None,
+    extra_cols: list[str] | str | None = None,
     trigger: dict | None = None,
     timeout_s: float | None = None,
 ) -> DataFrame:
-    """Convert result files to sorted CSV rows as they arrive, each file once; returns all rows."""
+    """Convert result files to sorted CSV rows as they arrive, each file once; returns all rows.
+
+    ``extra_cols`` as for ``csv_rows``; with "all", a batch has the fields of its own records.
+    """
     writer = (
         results_stream.select("result_path", "body")
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, batch_id: convert_batch(batch, out, batch_id, extra_cols))
     )
     _run(writer, trigger, timeout_s)
-    columns = ["result_path", "position", "OriginDocumentPage", "label", "confidence", "pid", "value", "OriginDocumentName"]
-    return results_stream.sparkSession.read.parquet(f"{out}/documents/batch=*/rows").select(*columns)
+    spark = results_stream.sparkSession
+    rows = converted(spark, out)
+    first, last = ["result_path", "position", "OriginDocumentPage", "label", "confidence", "pid"], "OriginDocumentName"
+    if rows is None:
+        nothing = results.flatten_extractions(results.parse_results(spark.createDataFrame([], "result_path string, body string")))
+        return writers.csv_rows(results.sort_extractions(nothing), extra_cols)
+    extra = [c for c in rows.columns if c not in (*first, last, "result", "batch", "attempt")]
+    return rows.select(*first, *extra, last)

@@ -190,3 +190,30 @@ def test_stream_job_outcomes_with_state_timeout(spark, scratch):
         stream, f"{scratch}/out", f"{scratch}/ck", trigger={"processingTime": "1 second"}, timeout_s=40, state_timeout_ms=3_600_000
     ).collect()
     assert sorted((r.job_id, r.state, r.poll_id) for r in emitted) == [("7", "completed", 2), ("9", "error", 4)]
+
+
+@pytest.mark.parametrize("stops_at", ["write_document_csv", "publish"])
+def test_csv_stream_goes_on_after_a_stop_within_a_batch(spark, scratch, monkeypatch, stops_at):
+    # Made-up results: one with two fields beside the usual ones, one that is broken.
+    record = json.dumps({"response": {"result": {"RESULT": [{"label": "a", "value": "x", "unit": "mg"}]}}})
+    files = spark.createDataFrame([("/in/a_1.completed.json", record), ("/in/b_2.completed.json", "{")], "result_path string, body string")
+    files.write.parquet(f"{scratch}/files/1")
+    read = lambda: spark.readStream.schema(files.schema).option("recursiveFileLookup", "true").parquet(f"{scratch}/files")
+    convert = lambda: streams.stream_results_to_csv(read(), f"{scratch}/out", f"{scratch}/ck", extra_cols=["unit", "bbox"])
+    module = streams.writers if stops_at == "write_document_csv" else streams.versions
+    real = getattr(module, stops_at)
+
+    def stop_after(*args):
+        real(*args)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception):
+        patch.setattr(module, stops_at, stop_after)
+        convert()
+    for _ in range(2):
+        rows = convert()
+        assert rows.columns == ["result_path", "position", "OriginDocumentPage", "label", "confidence", "pid", "unit", "bbox", "OriginDocumentName"]
+        assert [(r.result_path, r.label, r.unit, r.bbox) for r in rows.collect()] == [("/in/a_1.completed.json", "a", "mg", None)]
+        assert [r.result_path for r in streams.converted(spark, f"{scratch}/out", "malformed").collect()] == ["/in/b_2.completed.json"]
+    files.limit(1).withColumn("result_path", F.lit("/in/c_3.completed.json")).write.parquet(f"{scratch}/files/2")
+    assert sorted(r.result_path[4] for r in convert().collect()) == ["a", "c"]
