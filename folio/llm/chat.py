@@ -44,6 +44,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     A message stands where its first event stands and has the role of the first
     event that names one.  An event without a message_id is a message of its own.
     Events with equal seq are taken in order of kind and text.  Null texts are empty.
+    An event of a message that is logged twice counts once.
     """
     logs = events.select(
         "conv_id",
@@ -53,7 +54,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     ).repartition("conv_id")
     resets = F.when(F.col("event.kind") != "delta", F.struct("event.seq", "event.kind", "event.text"))
     messages = logs.groupBy("conv_id", "message_id", "single").agg(
-        F.array_sort(F.collect_list("event")).alias("log"), F.max(resets).alias("reset")
+        F.array_sort(F.array_distinct(F.collect_list("event"))).alias("log"), F.max(resets).alias("reset")
     )
     last = F.col("reset")
     current = F.filter(

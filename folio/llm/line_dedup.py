@@ -158,10 +158,12 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     stays, but for lines that an even earlier chunk has too: the first copy of every
     line is kept.  So of two copies of a document, the later one may end up empty.  Rows
     stay: none is dropped or added, and other columns are passed on.  Rows that
-    repeat an id count as one document and are treated alike.  Null texts stay
+    repeat id and text count as one document and are treated alike.  Null texts stay
     null.  Rows with a null id can't be told apart and stay as they are.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id is not null and text is not null")
+    # Rows may share an id but not a text, so both name a document.  Ids still decide which copy is first.
+    document = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    texts = docs.filter(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(document.alias("id"), F.col(text_col).alias("text"))
     chunks = _stored(_chunks(texts))
     repeated = chunks.groupBy("hash").agg(F.count("*").alias("times")).filter("times > 1").select("hash")
     candidates = _by_document(chunks.join(repeated, "hash", "left_semi"))
@@ -175,6 +177,6 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     copies = compared.select("id", "first", "size", F.sha2("chunk", 256).alias("digest"), F.pmod(F.xxhash64("id", "first"), F.lit(SHARES)).cast("int").alias("share"))
     removed = _by_document(copies.join(lookup, ["digest", "share"]).filter(place != F.col("kept")).select("id", "first", "size"))
     removed = removed.select(F.col("id").alias("_removed_id"), F.col("spans").alias("_removed_spans"))
-    joined = docs.join(removed, F.col(id_col) == F.col("_removed_id"), "left")
+    joined = docs.join(removed, document == F.col("_removed_id"), "left")
     count = F.aggregate(F.coalesce("_removed_spans", F.array()), F.lit(0), lambda total, s: total + s.size)
     return joined.withColumns({text_col: F.arrow_udf(_without, "string")(text_col, "_removed_spans"), removed_col: count}).drop("_removed_id", "_removed_spans")

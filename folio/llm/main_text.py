@@ -27,7 +27,9 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold article text.
-SKIPPED = frozenset("script style noscript template head title nav footer aside form button select textarea iframe svg menu dialog".split())
+SKIPPED = frozenset("script style noscript template head title nav footer aside button select textarea iframe svg menu dialog".split())
+#: All that may stand in a head: anything else ends it, as its closing tag may be left out.
+IN_HEAD = frozenset("title meta link base style script noscript template".split())
 #: An element opened here ends an open one of the same group.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Words in class, id or role that suggest parts around an article.
@@ -61,6 +63,9 @@ def _in_article(path: tuple[str, ...]) -> bool:
 
 def _marks(name: str, attributes: str, path: tuple[str, ...]) -> frozenset[str]:
     """Names of an element that suggest something other than article text."""
+    if name == "form":
+        # Some sites put the whole page in one form.
+        return frozenset({"form"})
     if not attributes or name in ("html", "body", "article", "main"):
         return frozenset()
     named = {part for found in _NAMED.findall(attributes) for part in found.strip("\"'").split() if _AROUND.search(part) and not _OWN_HEADER.search(part)}
@@ -110,6 +115,9 @@ def text_blocks(page: str) -> list[Block]:
     while at < size:
         found = _TOKEN.search(page, at)
         until = found.start() if found else size
+        if stack[-1][0] == "head" and (page[at:until].strip() or found and found[2] and not found[1] and found[2].lower() not in IN_HEAD):
+            parts.clear()
+            stack.pop()
         if until > at and not stack[-1][2]:
             parts.append(page[at:until])
         if not found:

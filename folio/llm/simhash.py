@@ -122,15 +122,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     id that can be reached over links of at most ``max_distance`` differing bits,
     the row's own id included.  Texts without words (null, empty, blank) have
     fingerprint 0 and are linked like any other.  Repeated rows come back as often
-    as they went in; a row with a null id gets the component of its fingerprint.
+    as they went in; a row with a null id gets the component of its fingerprint, which
+    is null if no row of the group has an id.
     Other columns of ``docs`` are not read, so their names don't matter.
     """
     marked = fingerprints(docs, shingle_words, id_col, text_col).toDF("id", "fp").checkpoint()
     prints = marked.groupBy("fp").agg(F.min("id").alias("first_id")).checkpoint()
-    links = links_within(prints.select("fp"), max_distance)
-    # Components over first ids, so that the smallest member names the group.
-    ends = prints.select(F.col("fp").alias("hub"), F.col("first_id").alias("hub_id"))
-    by_id = links.join(prints, "fp").join(ends, "hub").select("first_id", "hub_id")
-    groups = connected_components(by_id, "first_id", "hub_id")
-    named = prints.join(groups, F.col("first_id") == F.col("node"), "left").select("fp", F.coalesce("component", "first_id").alias("component_id"))
+    groups = connected_components(links_within(prints.select("fp"), max_distance), "fp", "hub")
+    # Fingerprints make up the groups, so rows without an id link others all the same.
+    placed = prints.join(groups, F.col("fp") == F.col("node"), "left").select("fp", "first_id", F.coalesce("component", "fp").alias("component"))
+    smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = placed.join(smallest, "component").select("fp", "component_id")
     return marked.join(named, "fp", "left").select(F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")

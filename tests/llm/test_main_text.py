@@ -46,3 +46,18 @@ def test_odd_pages(spark):
     pages = [None, "", "<", "plain text, no markup.", "<script>never closed", "<p>" * 3000 + "deep", "<div title='a > b'>ok, fine.</div>", "<!-- open", "a < b, it says."]
     found = {r.page_id: r.main_text for r in main_text(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")).collect()}
     assert found == {0: "", 1: "", 2: "<", 3: "plain text, no markup.", 4: "", 5: "deep", 6: "ok, fine.", 7: "", 8: "a < b, it says."}
+
+
+def test_a_page_inside_one_form():
+    text = "".join(f"<p>{PROSE}</p>" for _ in range(3))
+    search = "<form><p>Search, or sign up.</p></form>"
+    expected = "\n\n".join([PROSE] * 3)
+    assert extract(f"<body><form id='page'><nav>Home</nav><div>{text}</div><button>Send</button></form></body>") == expected
+    assert extract(f"<body>{search}<div>{text}</div></body>") == expected
+
+
+def test_a_head_may_have_no_end():
+    for body in ("<body>", "", "<div>"):
+        assert extract(f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style>{body}<p>{PROSE}</p>") == PROSE
+    assert extract("<head><title>T</title>Hello, you.") == "Hello, you."
+    assert extract("<head><title>T</title>\n</head>\n<b>Hello</b>, you.") == "Hello, you."
