@@ -19,6 +19,8 @@ SENTENCES = {
     "apache_notice": "Licensed under the Apache License, Version 2.0",
     "apache_header": 'Licensed under the Apache License, Version 2.0 (the "License")',
     "apache_comply": "you may not use this file except in compliance with the License",
+    "apache_title": "Apache License",
+    "apache_date": "Version 2.0, January 2004",
     "mit_notice": "Released under the MIT License",
     "mit_licensed": "Licensed under the MIT License",
     "mit_title": "The MIT License (MIT)",
@@ -40,6 +42,10 @@ SENTENCES = {
     "gpl_grant": "you can redistribute it and/or modify it under the terms of the GNU General Public License "
     "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     "mpl_notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v",
+    "mpl_title": "Mozilla Public License Version 2.0",
+    "boost_title": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "zlib_grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+    "and to alter it and redistribute it freely, subject to the following restrictions",
     "cc_by": "Licensed under CC BY 4.0",
     "cc_by_sa": "Licensed under CC BY-SA 4.0",
     "cc_by_nc": "Licensed under CC BY-NC 4.0",
@@ -85,6 +91,8 @@ NAMES = {
     "MPL-2.0": ("MPL-2.0", "MPL 2.0 License", "Mozilla Public License 2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License, v"),
     "EPL-1.0": ("EPL-1.0", "Eclipse Public License 1.0", "Eclipse Public License v1.0", "Eclipse Public License, Version 1.0"),
     "EPL-2.0": ("EPL-2.0", "Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License v. 2.0", "Eclipse Public License, Version 2.0"),
+    "BSL-1.0": ("BSL-1.0", "Boost Software License", "Boost Software License 1.0", "Boost Software License, Version 1.0", "Boost Software License - Version 1.0", "Boost License"),
+    "Zlib": ("Zlib", "zlib License", "zlib/libpng License"),
     "CC0-1.0": ("CC0-1.0", "CC0", "CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal", "CC0 1.0 Universal License"),
     "Unlicense": ("Unlicense", "Unlicense License"),
     "CC-BY-4.0": ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License", "Creative Commons Attribution 4.0 International"),
@@ -106,6 +114,7 @@ NAMES = {
 RULES = (
     ("Apache-2.0", ("apache_notice",)),
     ("Apache-2.0", ("apache_header", "apache_comply")),
+    ("Apache-2.0", ("apache_title", "apache_date")),
     ("MIT", ("mit_notice",)),
     ("MIT", ("mit_licensed",)),
     ("MIT", ("mit_grant", "mit_keep")),
@@ -115,6 +124,9 @@ RULES = (
     ("GPL-3.0-only", ("gpl3_notice",)),
     ("GPL-3.0-or-later", ("gpl_grant",)),
     ("MPL-2.0", ("mpl_notice",)),
+    ("MPL-2.0", ("mpl_title",)),
+    ("BSL-1.0", ("boost_title",)),
+    ("Zlib", ("zlib_grant",)),
     ("CC-BY-4.0", ("cc_by",)),
     ("CC-BY-4.0", ("cc_by_work",)),
     ("CC-BY-SA-4.0", ("cc_by_sa",)),
@@ -156,9 +168,13 @@ HOLDERS = (
 #: A notice around the name of a licence.
 _NOTICE = (
     r"^(?:(?:this|the|our|all)(?: [a-z0-9]+){1,6} (?:is|are) |it is )?(?:free software )?(?:made |open source )?(?:licensed|licenced|released|distributed|available|published|provided) under "
-    r"(?:the )?(?:terms of )?(?:the )?(.+?)(?: (?:see|which|that|as found|for details|license see) .*| for details)?$"
+    r"(?:the )?(?:terms of )?(?:the )?(.+?)(?: (?:see|which|that|as found|for details|license see) .*| for details| at your option)?$"
 )
 
+#: What stands between the names of several licences, and before the first; some names have an "or" of their own.
+_BETWEEN = r" (?:and )?(?:or|and)(?: the)?(?: terms of the)? (?!later|revised|any later|at your)"
+_BEFORE = "^(?:either|both|any)(?: of)?(?: the)? "
+
 #: What ends a sentence: a mark before white space, or an empty line.
 _MARKS = r"[.;:!?]+(?=\s|$)|\n\s*\n"
 
@@ -176,13 +192,19 @@ def _identifiers(text: Column, ends: str) -> Column:
         found = F.try_element_at(known, sentence)
         for part, pattern, reads in HOLDERS:
             found = F.coalesce(found, F.when(F.contains(sentence, F.lit(part)), F.try_element_at(known, F.regexp_replace(sentence, pattern, reads))))
-        return F.coalesce(found, F.when(F.contains(sentence, F.lit("ed under ")) | F.contains(sentence, F.lit("available under ")), F.try_element_at(named, F.regexp_extract(sentence, _NOTICE, 1))))
+        return F.coalesce(found, F.when(F.contains(sentence, F.lit("ed under ")) | F.contains(sentence, F.lit("available under ")), called(F.regexp_extract(sentence, _NOTICE, 1))))
+
+    def called(names: Column) -> Column:
+        """The licence of that name, or several if each of a choice is known."""
+        each = F.transform(F.split(F.regexp_replace(names, _BEFORE, ""), _BETWEEN), lambda name: F.try_element_at(named, name))
+        return F.coalesce(F.try_element_at(named, names), F.when(F.forall(each, lambda name: name.isNotNull()), F.array_join(each, " ")))
 
     text = F.replace(text, F.lit("spdx-license-identifier:"), F.lit("licensed under "))
     text = F.regexp_replace(text, r"gpl([-v ]{0,2}[0-9.]+)\+", "gpl$1 or later")
     # Sentence ends become record separators, and all other marks spaces.
     plain = F.regexp_replace(F.regexp_replace(text, ends, "\x1e"), r"[^a-z0-9\x1e]+", " ")
-    return F.array_compact(F.transform(F.split(plain, "\x1e"), lambda s: identifier(F.trim(s))))
+    found = F.array_compact(F.transform(F.split(plain, "\x1e"), lambda s: identifier(F.trim(s))))
+    return F.flatten(F.transform(found, lambda names: F.split(names, " ")))
 
 
 def _stated(identifiers: Column) -> Column:

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
 #: Odd, so that it has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
+# Punctuation beyond ASCII, and letters of scripts that write words without spaces.
+_PUNCTUATION = re.compile("[\u00a0-\u00a9\u00ab-\u00b1\u00b4\u00b6-\u00b8\u00bb\u00bf\u2000-\u206f\u3000-\u3004\u3008-\u3020\u3030\ufe30-\ufe4f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]+")
+_UNSPACED = re.compile("([\u3041-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff])")
+
 # Letters (lower-cased), digits and all bytes of longer characters are parts of words.
 _NORMAL = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -25,14 +31,20 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def _spaced(text: str) -> str:
+    """A text whose words are apart by ASCII characters."""
+    return text if text.isascii() else _UNSPACED.sub(r" \1 ", _PUNCTUATION.sub(" ", text))
+
+
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Return the hashes of all words of all texts, and where each text's words start.
 
     The second array has one entry more than there are texts.  A word is a run of
-    letters and digits; case and punctuation don't count.  A word's hash is a
+    letters and digits, or a single character where words are written without spaces;
+    case and punctuation, also typographic, don't count.  A word's hash is a
     polynomial over its bytes, taken from running sums over the whole batch.
     """
-    encoded = [t.lower().encode("utf-8", "replace") for t in texts]
+    encoded = [_spaced(t).lower().encode("utf-8", "replace") for t in texts]
     raw = np.frombuffer((b" " + b" ".join(encoded) + b" ").translate(_NORMAL), dtype=np.uint8)
     inside = raw != 32
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1

@@ -74,3 +74,11 @@ def test_documents_without_an_id_are_dropped_by_their_text(spark, scratch):
     rows = [(None, item), (None, "clean"), (None, None), (1, item), (2, "clean")]
     kept = corpus_pipeline.decontaminate(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch)
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], rows[2], rows[4]], key=str)
+
+
+def test_typographic_marks_and_texts_without_spaces(spark):
+    # Made-up items.
+    items = [(1, "The baker's son said \"the bread isn't done\" - and then he left for the old town's market"), (2, "哪一条河流在到达黑海之前流经四个国家的首都")]
+    docs = [(1, "Quiz. The baker’s son said “the bread isn’t done” — and then he left for the old town’s market…"), (2, "问题：哪一条河流在到达黑海之前流经四个国家的首都？请回答。"), (3, "这是一个完全不同的句子，没有任何关系。")]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.n_equal == r.n_words) for r in found) == [(1, 1, True), (2, 2, True)]

@@ -73,3 +73,19 @@ def test_common_notices_and_named_holders(spark):
     ]
     docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
     assert {r.doc_id: r.licenses for r in find_licenses(docs).collect()} == {i: [name] for i, (_, name) in enumerate(cases)}
+
+
+def test_choices_of_licenses_and_openings_of_their_texts(spark):
+    cases = [
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+        ("// SPDX-License-Identifier: MIT OR Apache-2.0\nfn main() {}", ["Apache-2.0", "MIT"]),
+        ("Distributed under the GPL-2.0 or later.", ["GPL-2.0-or-later"]),
+        ("It is licensed under the MIT license or another one.", []),
+        ("Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n", ["Apache-2.0"]),
+        ("Mozilla Public License Version 2.0\n==================================\n\n1. Definitions", ["MPL-2.0"]),
+        ("Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt)", ["BSL-1.0"]),
+        ("This software is provided 'as-is', without any express or implied warranty. Permission is granted to anyone to use this software for any purpose,\n"
+         "including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:", ["Zlib"]),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    assert {r.doc_id: sorted(r.licenses) for r in find_licenses(docs).collect()} == {i: names for i, (_, names) in enumerate(cases)}
