@@ -11,7 +11,7 @@ storage.  Everything after the source is the same relational code.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folio.functions.paths import decoded_path, dir_of, ext_of, has_hidden_part, name_of, stem_of, under_folder
@@ -205,17 +205,25 @@ def read_ledger_text(spark: SparkSession, path: str) -> DataFrame:
     """Ledger lines from text files, with the file each line comes from.
 
     A path that does not exist means no pending jobs: the result is empty.
-    Line numbers are 1-based positions of lines within their file.  A ledger
-    file is read whole so that line numbers are exact; ledgers are kept per
-    host and stay small.
+    Line numbers are 1-based positions of lines within their file.  Large files are
+    read in blocks by several tasks: a line's number is its place in its block, after
+    the lines of all earlier blocks of the file.
     """
     try:
-        raw = spark.read.text(path, wholetext=True)
+        text = spark.read.option("lineSep", "\n").text(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], LEDGER_LINE)
         raise
-    return raw.select(
-        decoded_path(F.col("_metadata.file_path")).alias("ledger_file"),
-        F.posexplode(F.split(F.col("value"), "\n")).alias("line_no", "value"),
-    ).select("ledger_file", (F.col("line_no") + 1).cast("bigint").alias("line_no"), "value")
+    block = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")]
+    # Rows of a task are numbered without gaps, and a block is read by one task.
+    lines = text.select(*block, F.col("_metadata.file_size").alias("size"), F.monotonically_increasing_id().alias("row"), "value")
+    size = F.octet_length("value") + 1
+    blocks = lines.groupBy("file", "start").agg(F.min("row").alias("first"), F.count("*").alias("lines"), F.sum(size).alias("bytes"), F.max("size").alias("size"))
+    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("file", "start", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("offset"))
+    numbered = lines.join(offsets, ["file", "start"]).select("file", (F.col("row") + F.col("offset")).alias("line_no"), "value")
+    # If all lines have a line feed after them, an empty line follows the last one.
+    whole = blocks.groupBy("file").agg(F.sum("lines").alias("lines"), (F.sum("bytes") == F.max("size")).alias("ended")).filter("ended")
+    last = whole.select("file", (F.col("lines") + 1).alias("line_no"), F.lit("").alias("value"))
+    return numbered.unionByName(last).select(decoded_path("file").alias("ledger_file"), "line_no", "value")
