@@ -15,12 +15,13 @@ Outputs are Spark datasets under an output root, not files beside the inputs:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from folio.functions.paths import dir_of, name_of, stem_of
 from folio.functions.redact import hide_keys
 from folio.operators.results import record_confidence, record_page
+from folio.sinks.keyed_files import write_keyed_files
 from folio.sinks.versions import read_or_none
 
 CSV_OPTIONS = {
@@ -162,31 +163,28 @@ def _stage_rows(rows: DataFrame, out: str, keys: dict) -> DataFrame:
     return rows.sparkSession.read.parquet(f"{out}/rows")
 
 
-#: Folders that one write may make; Spark's driver holds the names of all folders of a write.
-FOLDERS_PER_WRITE = 500_000
+def _csv_line(values: Column) -> Column:
+    """Text values as one line of CSV: null and empty text are both empty fields."""
 
+    def quoted(value):
+        text = F.coalesce(value, F.lit(""))
+        return F.when(text.rlike('[",\r\n]'), F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
+
+    return F.array_join(F.transform(values, quoted), ",")
 
-def _write_folders(table: DataFrame, out: str, keys: list[str], order: str, columns: list[str], fmt: str, **options: str) -> None:
-    """Write one file per key folder, its rows by ``order``, in as many writes as the folders need.
 
-    The first key is a hexadecimal digest, so equal ranges of it hold about equally
-    many folders.
-    """
-    folders = table.agg(F.approx_count_distinct(F.struct(*keys))).first()[0]
-    writes = 1 + folders // FOLDERS_PER_WRITE
-    starts = [f"{number * 16**6 // writes:06x}" for number in range(writes)]
-    for start, end in zip(starts, [*starts[1:], "g"]):
-        (
-            table.filter((F.col(keys[0]) >= start) & (F.col(keys[0]) < end))
-            .repartition(_output_partitions(table), *keys)
-            .sortWithinPartitions(*keys, order)
-            .select(*keys, *columns)
-            .write.mode("append")
-            .options(**options)
-            .partitionBy(*keys)
-            .format(fmt)
-            .save(f"{out}/csv")
-        )
+def _write_csv_files(table: DataFrame, out: str, keys: list[str], names: Column, values: Column) -> None:
+    """Write one CSV for each key folder: a header of ``names``, then ``values`` by position."""
+    file = F.concat_ws("/", *[F.concat(F.lit(f"{key}="), F.col(key)) for key in keys], F.lit("part-00000.csv"))
+    line = F.struct((F.col("position") + 1).alias("number"), _csv_line(values).alias("line"))
+    header = F.struct(F.lit(0).alias("number"), _csv_line(names).alias("line"))
+    lines = table.select(file.alias("file"), F.explode(F.when(F.col("position") == 0, F.array(header, line)).otherwise(F.array(line))).alias("l"))
+    write_keyed_files(lines.select("file", "l.number", "l.line"), f"{out}/csv", "number", _output_partitions(table))
+
+
+def _write_columns(table: DataFrame, out: str, keys: list[str], columns: list[str]) -> None:
+    names = F.array(*[F.lit(c) for c in columns])
+    _write_csv_files(table, out, keys, names, F.array(*[F.col(f"`{c}`").cast("string") for c in columns]))
 
 
 def write_document_csv(rows: DataFrame, out: str) -> DataFrame:
@@ -197,7 +195,7 @@ def write_document_csv(rows: DataFrame, out: str) -> DataFrame:
     Returns the rows as stored in the export's row table.
     """
     table = _stage_rows(rows, out, {"result": F.sha2("result_path", 256)})
-    _write_folders(table, out, ["result"], "position", _file_columns(rows), "csv", **CSV_OPTIONS)
+    _write_columns(table, out, ["result"], _file_columns(rows))
     return table.select(*rows.columns)
 
 
@@ -216,7 +214,7 @@ def write_pid_csv(rows: DataFrame, out: str) -> DataFrame:
     """
     keys = {"result": F.sha2("result_path", 256), "encounter": F.concat(F.lit("p"), F.hex("pid"))}
     table = _stage_rows(rows, out, keys)
-    _write_folders(table, out, ["result", "encounter"], "position", _file_columns(rows), "csv", **CSV_OPTIONS)
+    _write_columns(table, out, ["result", "encounter"], _file_columns(rows))
     return table.select(*rows.columns)
 
 
@@ -247,25 +245,13 @@ def all_field_rows(parsed: DataFrame) -> DataFrame:
     return rows.select("result_path", "columns", F.posexplode(F.transform("places", all_fields)).alias("position", "fields")).select("result_path", "position", "columns", "fields")
 
 
-def _csv_line(values):
-    def quoted(value):
-        text = F.coalesce(value, F.lit(""))
-        return F.when(text.rlike('[",\r\n]'), F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
-
-    return F.array_join(F.transform(values, quoted), ",")
-
-
 def write_all_fields_csv(rows: DataFrame, out: str) -> DataFrame:
     """Write one CSV per result with a header of its own; ``rows`` as from ``all_field_rows``.
 
-    Spark's CSV writer has one header for all files, so the lines are made here and
-    written as text.  Returns the rows as stored in the export's row table.
+    Returns the rows as stored in the export's row table.
     """
     table = _stage_rows(rows, out, {"result": F.sha2("result_path", 256)})
-    line = F.struct((F.col("position") + 1).alias("number"), _csv_line(F.transform("columns", lambda c: F.col("fields")[c])).alias("value"))
-    header = F.struct(F.lit(0).alias("number"), _csv_line(F.col("columns")).alias("value"))
-    lines = table.select("result", F.explode(F.when(F.col("position") == 0, F.array(header, line)).otherwise(F.array(line))).alias("l"))
-    _write_folders(lines.select("result", "l.number", "l.value"), out, ["result"], "number", ["value"], "text")
+    _write_csv_files(table, out, ["result"], F.col("columns"), F.transform("columns", lambda c: F.col("fields")[c]))
     return table.select(*rows.columns)
 
 

@@ -23,21 +23,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BYTES_AT_ONCE = 32 << 20
 
 
-def open_file(path: str, stores: dict[str, tuple[fs.FileSystem, str]]) -> bytes | None:
-    """The bytes of a file, null if it is gone.
+def locate(path: str, stores: dict[str, tuple[fs.FileSystem, str]]) -> tuple[fs.FileSystem, str]:
+    """The file system that holds a path, and the path's name there.
 
     ``path`` is written as Spark lists it: unescaped, with or without a scheme.
     ``stores`` remembers the file systems that were opened.
     """
     scheme, colon, rest = path.partition(":")
     if not colon or "/" in scheme or scheme == "file":
-        store, place = fs.LocalFileSystem(), "/" + (rest if scheme == "file" else path).lstrip("/")
-    else:
-        host, _, below = rest.removeprefix("//").partition("/")
-        if host not in stores:
-            stores[host] = fs.FileSystem.from_uri(f"{scheme}://{host}/")
-        store, root = stores[host]
-        place = f"{root.rstrip('/')}/{below}"
+        return fs.LocalFileSystem(), "/" + (rest if scheme == "file" else path).lstrip("/")
+    host, _, below = rest.removeprefix("//").partition("/")
+    if host not in stores:
+        stores[host] = fs.FileSystem.from_uri(f"{scheme}://{host}/")
+    store, root = stores[host]
+    return store, f"{root.rstrip('/')}/{below}"
+
+
+def open_file(path: str, stores: dict[str, tuple[fs.FileSystem, str]]) -> bytes | None:
+    """The bytes of a file, null if it is gone."""
+    store, place = locate(path, stores)
     try:
         with store.open_input_stream(place) as stream:
             return stream.read()

@@ -67,8 +67,7 @@ def test_encounters_keep_all_values_by_confidence(spark):
     assert found == {"1": ([1, 2, 3], {"Name": ["low", "also", "top", "unsure"], "name": ["x"]}), "": ([1], {"Name": ["y"]}), "9": ([], {})}
 
 
-def test_each_csv_has_the_fields_of_its_own_result(spark, scratch, monkeypatch):
-    monkeypatch.setattr(writers, "FOLDERS_PER_WRITE", 1)
+def test_each_csv_has_the_fields_of_its_own_result(spark, scratch):
     first = [{"label": "b", "OriginDocumentPage": 2, "note": 'say "hi", twice\nor more'}, {"label": "a", "OriginDocumentPage": "1", "confidence": 0.50, "box": [1, 2]}]
     files = [("r1", body(*first)), ("r2", body({"OriginDocumentName": "other", "Label": " x "})), ("r3", body()), ("r4", "{")]
     rows = {(r.result_path, r.position): r.fields for r in runs.convert_all_fields(result_files(spark, files), scratch).collect()}

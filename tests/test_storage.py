@@ -3,6 +3,9 @@
 import json
 import os
 
+from pathlib import Path
+
+from folio.sinks.keyed_files import write_keyed_files
 from folio.plans import runs
 from folio.sources import files as src
 from folio.streaming import streams
@@ -80,3 +83,15 @@ def test_result_catalog_stays_under_one_root(spark, scratch):
     for _ in range(2):
         merge("a_10000003.completed.json", "c_10000004.completed.json", "no result.json")
         assert held() == {("a", 2, "10000003", "completed"), ("b", 1, "10000002", "completed"), ("c", 1, "10000004", "completed")}
+
+
+def test_keyed_files_are_replaced_by_a_repeated_run(spark, scratch):
+    rows = [(f"k={i % 7}/part.txt", i, f"é{i}") for i in range(100)]
+    lines = spark.createDataFrame(rows, "file string, at int, line string").repartition(5)
+    for partitions in (3, 2):
+        write_keyed_files(lines, f"{scratch}/out", "at", partitions)
+        files = {str(p.relative_to(f"{scratch}/out")): p.read_text(encoding="utf-8") for p in Path(scratch, "out").rglob("*") if p.is_file()}
+        assert files.pop("_SUCCESS") == ""
+        assert files == {f"k={k}/part.txt": "".join(f"é{i}\n" for i in range(k, 100, 7)) for k in range(7)}
+    write_keyed_files(lines.limit(0), f"{scratch}/none", "at", 2)
+    assert [p.name for p in Path(scratch, "none").iterdir()] == ["_SUCCESS"]
