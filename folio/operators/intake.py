@@ -248,7 +248,11 @@ def submission_plan(documents: DataFrame, index: DataFrame, ledger: DataFrame, l
     Store it, and then bring in the bytes: unplanned documents are neither read from
     storage nor hashed.  Columns: path, name, ext, size_bytes, data_key.
     """
-    planned = plan_submissions(documents.drop("content"), index, ledger)
+    return with_data_keys(plan_submissions(documents.drop("content"), index, ledger), locations)
+
+
+def with_data_keys(planned: DataFrame, locations: DataFrame) -> DataFrame:
+    """Planned documents as ``build_requests`` needs them, without their bytes."""
     return planned.select("path", "name", "ext", "size_bytes").join(latest_upload_key(locations).select("path", "data_key"), "path", "left")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions.redact import hide_keys_in_text
-from folio.operators import audits, bundles, extracted, extraction, intake, jobs, results
+from folio.operators import audits, bundles, extracted, extraction, intake, jobs, repairs, results, search
 from folio.operators.partitioning import spread
 from folio.sinks import versions, writers
 from folio.sources import files as src
@@ -61,6 +61,60 @@ def post_run(
     return SubmitOutputs(spark.read.parquet(f"{out}/requests"), spark.read.parquet(f"{out}/type_counts"))
 
 
+def repair_run(files: DataFrame, result_files: DataFrame, ledger_lines: DataFrame, locations: DataFrame, out: str, types: str = src.DEFAULT_TYPES, **request_options) -> DataFrame:
+    """Requests for documents that count as completed though no completed result can be read.
+
+    A submit run never sends these again.  Result files stay as they are.  The plan is
+    stored before any bytes are touched; requests are written under ``out``.
+    """
+    spark = files.sparkSession
+    documents = src.scan_documents(files, types)
+    chosen = repairs.unreadable_documents(documents.drop("content"), result_files, src.read_ledger(ledger_lines))
+    intake.with_data_keys(chosen, locations).write.parquet(f"{out}/plan")
+    intake.build_requests(with_contents(spread(spark.read.parquet(f"{out}/plan")), documents), **request_options).write.parquet(f"{out}/requests")
+    return spark.read.parquet(f"{out}/requests")
+
+
+def share_results(files: DataFrame, result_files: DataFrame, ledger_lines: DataFrame, out: str, types: str = src.DEFAULT_TYPES) -> DataFrame:
+    """Give each unprocessed copy of a processed scan a result of its own, so that it need not be sent.
+
+    New results go to a result store under ``out``, each path once; existing files are
+    not touched.  Columns: path, source_path, result_path, body.
+    """
+    spark = files.sparkSession
+    documents = src.scan_documents(files, types)
+    names = documents.drop("content")
+    status = intake.document_status(names, src.index_results(result_files), src.read_ledger(ledger_lines))
+    # Without their bytes in the table, documents are opened by the tasks that hash them.
+    contents = documents if "content" in documents.columns else with_contents(spread(names.select("path")), documents)
+    plan = repairs.plan_shared_results(status.select("path", "status").join(names.select("path", "dir", "stem"), "path"), contents.select("path", F.md5("content").alias("md5")), extracted.usable_results(result_files))
+    plan.write.parquet(f"{out}/plan")
+    shared = repairs.shared_results(spark.read.parquet(f"{out}/plan"), result_files)
+    writers.write_results(shared.dropDuplicates(["result_path"]), f"{out}/results")
+    return shared.select("path", "source_path", "result_path", "body")
+
+
+def repair_result_store(stored: DataFrame, finished: DataFrame, root: str) -> DataFrame:
+    """Write a mended copy of a result store and publish it once it is complete.
+
+    A stop while writing loses nothing: ``stored`` is only read, and readers of ``root``
+    see the copy published last.
+    """
+    folder = f"{root}/{uuid.uuid4().hex}"
+    repairs.mended_results(stored, finished).write.parquet(folder)
+    versions.publish(stored.sparkSession, root, folder)
+    return stored.sparkSession.read.parquet(folder)
+
+
+def build_search_index(result_files: DataFrame, out: str) -> DataFrame:
+    """Index the text of every document's current result under ``out``/index (see ``search.find_term``)."""
+    spark = result_files.sparkSession
+    extracted.usable_results(result_files).write.parquet(f"{out}/parsed")
+    parsed = spark.read.parquet(f"{out}/parsed")
+    current = parsed.join(extracted.choose_results(parsed, "all").select("result_path"), "result_path", "left_semi")
+    return search.write_index(search.index_terms(results.flatten_extractions(current)), f"{out}/index")
+
+
 def reprocess_run(files: DataFrame, locations: DataFrame, types: str = src.DEFAULT_TYPES, **request_options) -> DataFrame:
     """Requests for every document of the requested types; results and ledger are ignored."""
     return intake.build_requests(src.scan_documents(files, types), locations, **request_options)

@@ -509,6 +509,29 @@ def reprocess_run(spark: SparkSession, folder: str) -> DataFrame:
     return runs.reprocess_run(t.scan_files, t.upload_locations)
 
 
+def repair_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests for documents whose completed results are all unreadable."""
+    t = Tables(spark, folder)
+    return runs.repair_run(t.scan_files, t.result_files, t.ledger_lines, t.upload_locations, work_folder(spark, "repair_run"))
+
+
+def share_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Results for unprocessed documents, taken over from identical processed ones."""
+    t = Tables(spark, folder)
+    return runs.share_results(t.scan_files, t.result_files, t.ledger_lines, work_folder(spark, "share_results"))
+
+
+def repair_result_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The result store of an earlier, stopped run, with missing and broken results filled in."""
+    t = Tables(spark, folder)
+    return runs.repair_result_store(t.stored_results, writers.finished_results(_reconciled(t), t.status_polls), work_folder(spark, "result_store"))
+
+
+def search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of the current results, with the pages that hold it."""
+    return runs.build_search_index(Tables(spark, folder).result_files, work_folder(spark, "search_index"))
+
+
 def get_run(spark: SparkSession, folder: str) -> DataFrame:
     """Collect mode end to end: store finished results, rewrite the ledger."""
     t = Tables(spark, folder)
