@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions.redact import redact
-from folio.operators import audits, bundles, extracted, extraction, intake, jobs, results
+from folio.operators import audits, bundles, extracted, extraction, history, intake, jobs, results
 from folio.plans import runs
 from folio.session import work_folder
 from folio.sinks import writers
@@ -237,6 +237,21 @@ def document_status(spark: SparkSession, folder: str) -> DataFrame:
     return _status(Tables(spark, folder)).drop("dir", "stem")
 
 
+def document_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything that happened to each document, in order of time."""
+    t = Tables(spark, folder)
+    accepted = jobs.accept_submissions(t.submission_replies)
+    return history.document_history(
+        src.scan_documents(t.scan_files, keep=("modification_time",)).drop("content"),
+        t.upload_locations,
+        t.submission_replies,
+        accepted,
+        jobs.enqueue_jobs(_ledger(t), accepted),
+        _classified(t),
+        src.index_results(t.result_files, keep=("modified_at",)),
+    )
+
+
 def plan_unique_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """Documents still to be extracted, each distinct scan to be sent only once."""
     t = Tables(spark, folder)

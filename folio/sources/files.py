@@ -71,14 +71,15 @@ def stream_document_files(spark: SparkSession, root: str, types: str | list[str]
     )
 
 
-def scan_documents(files: DataFrame, types: str | list[str] = DEFAULT_TYPES) -> DataFrame:
+def scan_documents(files: DataFrame, types: str | list[str] = DEFAULT_TYPES, keep: tuple[str, ...] = ()) -> DataFrame:
     """Documents of the requested types in a listing, with their bytes and path parts.
 
     The extension must equal a type exactly (``B.PDF`` is not ``pdf``).  Files of
     zero length and files under a name or folder starting with '_' or '.' are
     left out.  Paths are kept exactly as listed.
 
-    Columns: path, dir, name, stem, ext, size_bytes, and content if the listing has it.
+    Columns: path, dir, name, stem, ext, size_bytes, content if the listing has it, then
+    the columns in ``keep``.
     """
     wanted = clean_types(types)
     name = name_of("path")
@@ -93,6 +94,7 @@ def scan_documents(files: DataFrame, types: str | list[str] = DEFAULT_TYPES) ->
             ext.alias("ext"),
             F.col("length").cast("bigint").alias("size_bytes"),
             *[c for c in files.columns if c == "content"],
+            *keep,
         )
         .filter(F.col("ext").isin(wanted) if wanted else F.lit(False))
     )
