@@ -3,6 +3,9 @@
 A Bradley-Terry model gives every document a strength so that the better one of a
 pair wins with the logistic function of the difference.  With strengths linear in
 measures of the text, learning is a logistic regression on feature differences.
+
+All pairs of a document labelled 1 and one labelled 0 count.  They are never listed:
+documents of about equal strength are summed up first, and the sums are paired.
 """
 
 from __future__ import annotations
@@ -11,14 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-#: Most labelled documents to learn from, chosen by a hash of their id.
-MAX_LABELLED = 8_000
-#: Preference pairs per document of the smaller class.
-PAIRS_EACH = 200
+from folio.session import work_folder
+
+#: Number of measures that ``text_features`` takes.
+FEATURES = 10
+#: Width of the steps of strength within which documents are summed up for learning.
+STEP = 0.05
 
 _KINDS = {
     "upper": bytes(range(65, 91)),
@@ -34,7 +39,7 @@ def text_features(text: str | None) -> list[float]:
     raw = (text or "").encode("utf-8", "replace")
     words = raw.split()
     if not words:
-        return [0.0] * 10
+        return [0.0] * FEATURES
     count, size = len(words), len(raw)
     shares = [(size - len(raw.translate(None, chars))) / count for chars in _KINDS.values()]
     distinct = len(set(words))
@@ -64,51 +69,106 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip((self.strength(features) - self.cut) / self.spread + shift, -50, 50)))
 
 
-def fit(features: np.ndarray, labels: np.ndarray, score_at_cut: float = 0.3) -> QualityModel:
-    """Learn strengths from pairs of a document labelled 1 and one labelled 0.
+def _strength(weights: np.ndarray) -> Column:
+    """Strength of standardised features.  As a function of Python its plan, and so the compiled code around it, is the same for all weights."""
 
-    The cut is a quantile of the learning documents' strengths: as large a share
-    lies below it as is labelled 0.  With only one class there is nothing to learn
-    from, and every text scores 0.5.
+    @pandas_udf("double")
+    def weigh(*x: pd.Series) -> pd.Series:
+        return sum(column * weight for column, weight in zip(x, weights))
+
+    return weigh(*(F.col(f"x{i}") for i in range(FEATURES)))
+
+
+def _sums(rows: DataFrame, strength: Column) -> pd.DataFrame:
+    """Per label and step of strength: the documents' number, and sums of their features and of the features' products."""
+    x = [F.col(f"x{i}") for i in range(FEATURES)]
+    products = [F.sum(x[i] * x[j]).alias(f"p{i}_{j}") for i in range(FEATURES) for j in range(i, FEATURES)]
+    return rows.groupBy("label", F.floor(strength / STEP).alias("step")).agg(F.count("*").alias("size"), *map(F.sum, x), *products).toPandas()
+
+
+def _unpack(sums: pd.DataFrame, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per step: number, sums of features and of products, mean strength, and sums of features times the distance from that mean."""
+    values = sums.drop(columns=["label", "step"]).to_numpy(dtype=float)
+    size, x, products = values[:, 0], values[:, 1 : 1 + FEATURES], np.zeros((len(values), FEATURES, FEATURES))
+    rows, columns = np.triu_indices(FEATURES)
+    products[:, rows, columns] = products[:, columns, rows] = values[:, 1 + FEATURES :]
+    strength = x @ weights / size
+    return size, x, products, strength, products @ weights - strength[:, None] * x
+
+
+def _newton_step(weights: np.ndarray, sums: pd.DataFrame) -> np.ndarray:
+    """The change of weights that makes better documents win more of all pairs; a small ridge keeps separable classes finite.
+
+    Within a step of strength, the chance to lose is taken as a straight line.
     """
-    centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-6
-    good, bad = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
-    if not len(good) or not len(bad):
-        return QualityModel(centre, scale, np.zeros(features.shape[1]), 0.0, 1.0, 0.5)
-    chance = np.random.default_rng(0)
-    pairs = PAIRS_EACH * min(len(good), len(bad))
-    x = np.clip((features - centre) / scale, -8, 8)
-    gap = x[chance.choice(good, pairs)] - x[chance.choice(bad, pairs)]
-    weights = np.zeros(x.shape[1])
-    for _ in range(30):  # Newton's method; the small ridge keeps separable classes finite
-        wins = 1 / (1 + np.exp(-np.clip(gap @ weights, -50, 50)))
-        gradient = gap.T @ (1 - wins) / pairs - 1e-3 * weights
-        curvature = (gap * (wins * (1 - wins))[:, None]).T @ gap / pairs + 1e-3 * np.eye(len(weights))
-        step = np.linalg.solve(curvature, gradient)
-        weights += step
-        if np.abs(step).max() < 1e-6:
-            break
-    strengths = x @ weights
-    return QualityModel(centre, scale, weights, float(np.quantile(strengths, len(bad) / len(labels))), float(strengths.std()) / 4 + 1e-9, score_at_cut)
+    good = _unpack(sums[sums["label"] == 1], weights)
+    bad_size, bad_x, bad_products, bad_strength, bad_slant = _unpack(sums[sums["label"] == 0], weights)
+    gradient, curvature = np.zeros(FEATURES), np.zeros((FEATURES, FEATURES))
+    for start in range(0, len(good[0]), 256):  # bounds the memory for pairs of steps
+        size, x, products, strength, slant = (part[start : start + 256] for part in good)
+        losses = 1 / (1 + np.exp(np.clip(strength[:, None] - bad_strength, -50, 50)))
+        doubt = losses * (1 - losses)
+        gradient += losses @ bad_size @ x - doubt @ bad_size @ slant - size @ losses @ bad_x - size @ doubt @ bad_slant
+        crossed = x.T @ doubt @ bad_x
+        curvature += np.tensordot(doubt @ bad_size, products, 1) + np.tensordot(size @ doubt, bad_products, 1) - crossed - crossed.T
+    pairs = good[0].sum() * bad_size.sum()
+    return np.linalg.solve(curvature / pairs + 1e-3 * np.eye(FEATURES), gradient / pairs - 1e-3 * weights)
+
+
+def _quantile(rows: DataFrame, column: str, rank: int, total: int, low: float, high: float) -> float:
+    """The quantile that ``rank`` of all ``total`` rows lie below, found by counting rows in ever narrower ranges.
+
+    ``low`` and ``high`` are the column's extremes.  The result lies between two
+    different values, so that rounding can't part equal rows.
+    """
+    below, share = low, rank / total
+    while low < high:
+        part = F.floor((F.col(column) - low) / ((high - low) / 1000))
+        ranges = rows.filter(F.col(column).between(low, high)).groupBy(part.alias("part")).agg(F.count("*"), F.min(column), F.max(column))
+        for _, count, low, high in ranges.orderBy("part").collect():
+            if rank < count:
+                break
+            rank, below = rank - count, high
+    return below + (low - below) * (1 - share)
 
 
-def learn(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text", max_labelled: int = MAX_LABELLED) -> QualityModel:
-    """Fit a model on at most ``max_labelled`` labelled documents.
+def learn(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text", score_at_cut: float = 0.3) -> QualityModel:
+    """Fit a model on all labelled documents.
 
-    Only the chosen documents' features reach the driver: ten numbers each.  Rows
-    with a null label or id teach nothing; a document labelled twice counts twice.
+    The cut is a quantile of the labelled documents' strengths: as large a share
+    lies below it as is labelled 0.  With only one class there is nothing to learn
+    from, and every text scores 0.5.
+
+    Rows with a null label or id teach nothing; a document labelled twice counts
+    twice.  Texts are measured before they meet their labels, so that only ten
+    numbers each are shuffled.  These are written to the session's shared folder;
+    only sums reach the driver.
     """
-    chosen = (
-        labels.select(F.col(id_col), F.col(label_col).alias("label"))
-        .filter("label in (0, 1)")
-        .orderBy(F.xxhash64(id_col), id_col)
-        .limit(max_labelled)
-    )
-    features = pandas_udf(lambda texts: pd.Series([text_features(t) for t in texts]), "array<double>")
-    rows = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).select("label", features(text_col).alias("features")).toPandas()
-    if rows.empty:
-        return fit(np.zeros((1, 10)), np.zeros(1))
-    return fit(np.array(rows["features"].tolist()), rows["label"].to_numpy())
+    spark = docs.sparkSession
+    measure = pandas_udf(lambda texts: pd.Series([text_features(t) for t in texts]), "array<double>")
+    labelled = labels.filter(F.col(label_col).isin(0, 1)).select(id_col, (F.col(label_col) == 1).cast("int").alias("label"))
+    path = f"{work_folder(spark, 'quality')}/features"
+    docs.select(id_col, measure(text_col).alias("features")).join(labelled, id_col).select("label", "features").write.parquet(path)
+    measured = spark.read.parquet(path)
+
+    features = [F.get("features", F.lit(i)) for i in range(FEATURES)]
+    total, good, *moments = measured.agg(F.count("*"), F.count_if(F.col("label") == 1), *map(F.avg, features), *map(F.stddev_pop, features)).first()
+    if good in (0, total):
+        return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), 0.0, 1.0, 0.5)
+    centre, scale = np.array(moments[:FEATURES]), np.array(moments[FEATURES:]) + 1e-6
+    standard = [F.greatest(F.lit(-8.0), F.least(F.lit(8.0), (f - float(c)) / float(s))) for f, c, s in zip(features, centre, scale)]
+    rows = measured.select("label", *(x.alias(f"x{i}") for i, x in enumerate(standard)))
+
+    weights = np.zeros(FEATURES)
+    for _ in range(30):
+        step = _newton_step(weights, _sums(rows, _strength(weights)))
+        weights += step
+        if np.abs(step).max() < 1e-3:
+            break
+    strengths = rows.select(_strength(weights).alias("strength"))
+    low, high, deviation = strengths.agg(F.min("strength"), F.max("strength"), F.stddev_pop("strength")).first()
+    cut = _quantile(strengths, "strength", total - good, total, low, high)
+    return QualityModel(centre, scale, weights, cut, deviation / 4 + 1e-9, score_at_cut)
 
 
 def score(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
@@ -116,6 +176,6 @@ def score(docs: DataFrame, model: QualityModel, text_col: str = "text", score_co
 
     @pandas_udf("double")
     def rate(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.score(np.array([text_features(t) for t in texts]).reshape(-1, 10)))
+        return pd.Series(model.score(np.array([text_features(t) for t in texts]).reshape(-1, FEATURES)))
 
     return docs.withColumn(score_col, rate(F.col(text_col)))
