@@ -23,12 +23,15 @@ from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import product
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
+
+T = TypeVar("T", str, bytes | None)
 
 # Classes of characters.
 LETTER, NUMBER, OTHER, QUOTE, SPACE, BLANK, ENDING, PAIR, BREAK = range(9)
@@ -38,9 +41,10 @@ FRESH, AFTER_SPACE, IN_LETTERS, IN_NUMBERS, IN_OTHER, AFTER_QUOTE, IN_PAIR, CONT
 # Unicode White_Space.
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0                　"
 
-#: Code points of text handled at once.
+#: Code points of text, or decoded bytes, handled at once.
 BLOCK = 1 << 18
-CACHED_PIECES = 1 << 18
+#: Frequent pieces soon come back after the cache is emptied; more of the rare ones cost memory and save little.
+CACHED_PIECES = 1 << 15
 
 
 def _next_state(state: int, kind: int) -> int:
@@ -178,14 +182,14 @@ class BytePairs:
             return b"".join([cache[p] for p in pieces])
         except KeyError:
             pass
-        if len(cache) > CACHED_PIECES:
-            cache.clear()
         out = []
         for piece in pieces:
             ids = cache.get(piece)
             if ids is None:
                 ids = array("I", self.merges.encode_ordinary(piece)).tobytes()
                 if len(piece) <= 64:
+                    if len(cache) >= CACHED_PIECES:
+                        cache.clear()
                     cache[piece] = ids
             out.append(ids)
         return b"".join(out)
@@ -202,21 +206,33 @@ class BytePairs:
         source = np.repeat(self.spelled_at[tokens] - at, sizes)
         return self.spelled[source + np.arange(len(source))].tobytes()
 
+    def decode_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add ``decoded`` to batches with ``ids`` and ``offsets``, handing rows on in runs of about ``BLOCK`` decoded bytes."""
+        for batch in batches:
+            at = 0
+            # One row at a time: a batch's ids as Python objects take several times its memory.
+            rows = ((i.as_py(), o.as_py()) for i, o in zip(batch.column("ids"), batch.column("offsets")))
+            for decoded in _blocks(None if i is None or o is None else self.decode(i, o) for i, o in rows):
+                columns = batch.slice(at, len(decoded)).columns
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(decoded, pa.binary())], names=[*batch.schema.names, "decoded"])
+                at += len(decoded)
+
 
 @lru_cache(maxsize=2)
 def _coder(path: str) -> BytePairs:
     return BytePairs(load_ranks(path))
 
 
-def _blocks(texts: Iterable[str]) -> Iterator[list[str]]:
-    """Texts in runs of about ``BLOCK`` code points; a longer text is a run of its own."""
+def _blocks(texts: Iterable[T]) -> Iterator[list[T]]:
+    """Texts or bytes in runs of about ``BLOCK`` in length; a longer one is a run of its own, a null has no length."""
     run, size = [], 0
     for text in texts:
-        if run and size + len(text) > BLOCK:
+        length = len(text or "")
+        if run and size + length > BLOCK:
             yield run
             run, size = [], 0
         run.append(text)
-        size += len(text)
+        size += length
     if run:
         yield run
 
@@ -252,13 +268,14 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
 
 
 def decode_tokens(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """Add ``decoded``, the bytes behind each row's ``ids`` and ``offsets`` (null if either is)."""
+    """Add ``decoded``, the bytes behind each row's ``ids`` and ``offsets`` (null if either is).
 
-    @F.arrow_udf("binary")
-    def decode(ids: pa.Array, offsets: pa.Array) -> pa.Array:
-        coder = _coder(ranks_path)
-        # One row at a time: a batch's ids as Python objects take several times its memory.
-        rows = ((i.as_py(), o.as_py()) for i, o in zip(ids, offsets))
-        return pa.array((None if i is None or o is None else coder.decode(i, o) for i, o in rows), pa.binary())
+    Whole rows pass through Python. With a function of two columns, Spark would keep
+    a batch of rows, ids and all, in memory until their decoded bytes are back.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _coder(ranks_path).decode_batches(batches)
 
-    return encoded.withColumn("decoded", decode("ids", "offsets"))
+    encoded = encoded.drop("decoded")
+    return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("decoded", BinaryType())]))
